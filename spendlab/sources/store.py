@@ -62,12 +62,19 @@ def publish_table(
     The returned frame reads exactly the version just written, so later
     replacements do not change it.
     """
-    spark = df.sparkSession
+    path = write_version(df, root, name, database)
+    return df.sparkSession.read.parquet(path)
+
+
+def write_version(
+    df: DataFrame, root: str, name: str, database: str | None = DEFAULT_DATABASE
+) -> str:
+    """Write ``df`` as a new version of table ``name``, publish it, return its folder."""
     path = new_version_path(root, name)
     df.write.parquet(path)
     if database:
-        point_table(spark, root, name, path, database)
-    return spark.read.parquet(path)
+        point_table(df.sparkSession, root, name, path, database)
+    return path
 
 
 def current_table(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> DataFrame:
