@@ -126,21 +126,21 @@ def parse_stage_lines(lines: DataFrame, stage: Stage) -> DataFrame:
     raw = F.regexp_extract_all(
         F.concat(F.lit(","), F.col("line")), F.lit(f",({FIELD_PATTERN})"), F.lit(1)
     )
-    splittable = F.regexp_like(F.col("line"), F.lit(LINE_PATTERN))
-    with_raw = data.select(
-        "stage", "file_name", "line_no", "line",
-        F.when(splittable, raw).alias("_raw"),
-    )
+    split = F.when(F.regexp_like(F.col("line"), F.lit(LINE_PATTERN)), F.transform(raw, _field_value))
+    # Exploding a one-element array evaluates the split once per line; a later
+    # filter on the reason cannot be pushed beneath the generator, so the
+    # regular expressions are never re-evaluated inside it.
+    fields = data.select("stage", "file_name", "line_no", "line", F.explode(F.array(split)).alias("_f"))
     n = len(stage.fields)
-    values = {f.name: _field_value(F.col("_raw")[i]) for i, f in enumerate(stage.fields)}
-    reason = F.when(F.col("_raw").isNull() | (F.size("_raw") != F.lit(n)), F.lit("field_count"))
+    complete = F.col("_f").isNotNull() & (F.size("_f") == F.lit(n))
+    values = {f.name: F.col("_f")[i] for i, f in enumerate(stage.fields)}
+    reason = F.when(~complete, F.lit("field_count"))
     for f in stage.fields:
         if f.kind != "text":
             reason = reason.when(~_valid(values[f.name], f.kind), F.lit(REASONS[f.kind]))
-    return with_raw.select(
+    return fields.select(
         "stage", "file_name", "line_no", "line",
-        *[F.when(F.col("_raw").isNotNull() & (F.size("_raw") == F.lit(n)), _typed(values[f.name], f.kind))
-          .alias(f.name) for f in stage.fields],
+        *[F.when(complete, _typed(values[f.name], f.kind)).alias(f.name) for f in stage.fields],
         reason.alias("reason"),
     )
 
