@@ -90,6 +90,21 @@ def _term_columns(inputs: Sequence[str], degree: int, input_scale: float = 1.0)
     return {t: term_column(t, cols) for t in term_names(inputs, degree)}
 
 
+def term_moments(
+    df: DataFrame,
+    inputs: Sequence[str] = LISTED_CHANNELS,
+    label: str = "revenue",
+    degree: int = 2,
+    input_scale: float = 1.0,
+) -> _Scaling:
+    """Row count and the mean and population sd of every term and the label (one aggregate).
+
+    Any fixed centring and scaling leaves a least-squares fit with intercept
+    unchanged, so one set of moments can serve several fits over subsets.
+    """
+    return _scaling(df, _term_columns(inputs, degree, input_scale), label)
+
+
 def _scaling(df: DataFrame, terms: Mapping[str, Column], label: str) -> _Scaling:
     names = list(terms)
     aggs = [F.count(F.lit(1)).alias("n"), F.avg(label).alias("ym"), F.stddev_pop(label).alias("ys")]
@@ -164,19 +179,21 @@ def fit_linear_model(
     label: str = "revenue",
     degree: int = 2,
     input_scale: float = 1.0,
+    scaling: _Scaling | None = None,
 ) -> LinearModel:
     """Least-squares fit with intercept and no penalty of ``label`` on the polynomial terms.
 
-    Two aggregate passes over ``df`` (moments, then sums of products); callers
-    that pass a computed frame should materialize it first.
+    Two aggregate passes over ``df`` (moments, then sums of products), or one
+    when ``scaling`` is given; callers that pass a computed frame should
+    materialize it first.
     """
     terms = _term_columns(inputs, degree, input_scale)
-    sc = _scaling(df, terms, label)
+    sc = scaling or _scaling(df, terms, label)
     n_params = len(terms) + 1
-    if sc.rows < n_params:
-        raise TooFewRowsError(f"{sc.rows} rows cannot fit {n_params} parameters")
     vec = _standardized(terms, label, sc)
-    row = df.agg(*_gram_aggs(vec)).first()
+    row = df.agg(F.count(F.lit(1)).alias("_n"), *_gram_aggs(vec)).first()
+    if int(row["_n"]) < n_params:
+        raise TooFewRowsError(f"{int(row['_n'])} rows cannot fit {n_params} parameters")
     beta = _solve(_gram_from_row(row, len(vec)), n_params)
     coefs, intercept = _to_raw(beta, sc)
     return LinearModel(tuple(inputs), tuple(terms), tuple(coefs), intercept, degree)
@@ -189,14 +206,16 @@ def fold_models(
     inputs: Sequence[str] = LISTED_CHANNELS,
     label: str = "revenue",
     degree: int = 2,
-) -> dict[int, LinearModel]:
-    """For each fold k, the model fitted on the rows of every other fold.
+    scaling: _Scaling | None = None,
+) -> tuple[dict[int, LinearModel], LinearModel]:
+    """Per fold k, the model fitted without fold k; and the model fitted on all rows.
 
     One grouped aggregate returns each fold's sums; the training sums of fold
-    k are the total minus fold k's own.
+    k are the total minus fold k's own, and the total itself gives the fit on
+    every row.
     """
     terms = _term_columns(inputs, degree)
-    sc = _scaling(df, terms, label)
+    sc = scaling or _scaling(df, terms, label)
     n_params = len(terms) + 1
     vec = _standardized(terms, label, sc)
     per_fold = {
@@ -205,19 +224,25 @@ def fold_models(
     }
     grams = {k: _gram_from_row(r, len(vec)) for k, r in per_fold.items()}
     total = sum(grams.values())
+    rows = sum(int(r["_n"]) for r in per_fold.values())
+    if rows < n_params:
+        raise TooFewRowsError(f"{rows} rows cannot fit {n_params} parameters")
+
+    def model_from(gram: np.ndarray) -> LinearModel:
+        coefs, intercept = _to_raw(_solve(gram, n_params), sc)
+        return LinearModel(tuple(inputs), tuple(terms), tuple(coefs), intercept, degree)
+
     out = {}
     for k in folds:
         own = grams.get(k)
         train = total - own if own is not None else total
-        train_rows = sc.rows - (int(per_fold[k]["_n"]) if own is not None else 0)
+        train_rows = rows - (int(per_fold[k]["_n"]) if own is not None else 0)
         if train_rows < n_params:
             raise TooFewRowsError(
                 f"fold {k}: {train_rows} training rows cannot fit {n_params} parameters"
             )
-        beta = _solve(train, n_params)
-        coefs, intercept = _to_raw(beta, sc)
-        out[k] = LinearModel(tuple(inputs), tuple(terms), tuple(coefs), intercept, degree)
-    return out
+        out[k] = model_from(train)
+    return out, model_from(total)
 
 
 def fold_prediction(models: Mapping[int, LinearModel], fold_col: str) -> Column:
@@ -249,6 +274,13 @@ def r2_from(sse: Column, sst: Column) -> Column:
     )
 
 
+def r2_value(sse: float | None, sst: float | None) -> float:
+    """1 - SSE / SST on driver-side sums; NaN when SST is 0 or missing."""
+    if sse is None or not sst:
+        return float("nan")
+    return 1.0 - float(sse) / float(sst)
+
+
 def r2_score(df: DataFrame, label: str, prediction: str | Column) -> float:
     """Coefficient of determination of ``prediction`` over ``df``."""
     row = df.agg(*r2_columns(label, prediction)).select(r2_from(F.col("sse"), F.col("sst")).alias("r2")).first()

@@ -160,13 +160,14 @@ def resubmitted_scenarios(scenarios: DataFrame, within_seconds: int = 60) -> Dat
     repeats the same budgets all day, is spread over many small windows.
     """
     keys = ["planner", *BUDGET_COLUMNS]
-    secs = F.unix_seconds("submitted_at")
-    bucket = F.floor(secs / F.lit(within_seconds))
-    base = scenarios.select(*keys, "scenario_id", "submitted_at", bucket.alias("_bucket"))
-    own = base.withColumn("_own", F.lit(True))
-    carried = base.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_own", F.lit(False))
+    bucket = F.floor(F.unix_seconds("submitted_at") / F.lit(within_seconds))
+    copies = F.array(
+        F.struct(bucket.alias("_bucket"), F.lit(True).alias("_own")),
+        F.struct((bucket + 1).alias("_bucket"), F.lit(False).alias("_own")),
+    )
+    placed = scenarios.select(*keys, "scenario_id", "submitted_at", F.inline(copies))
     w = Window.partitionBy(*keys, "_bucket").orderBy("submitted_at", "scenario_id")
-    both = own.unionByName(carried).select(
+    both = placed.select(
         "*",
         F.lag("scenario_id").over(w).alias("_prev_id"),
         F.lag("submitted_at").over(w).alias("_prev_at"),

@@ -43,9 +43,15 @@ from spendlab.ml.regression import (
     fold_prediction,
     r2_columns,
     r2_from,
-    r2_score as r2_of,
+    r2_value,
+    term_moments,
+)
+from spendlab.ml.split import (
+    assign_folds,
+    holdout_split as holdout,
+    holdout_with_folds,
+    weighted_split as weighted,
 )
-from spendlab.ml.split import assign_folds, holdout_split as holdout, weighted_split as weighted
 from spendlab.operators.ordering import materialize
 from spendlab.plans import monthly
 from spendlab.session import workspace
@@ -132,14 +138,17 @@ def holdout_split(spark: SparkSession, folder: str, seed: int = HOLDOUT_SEED) ->
 
 def cross_validated(
     rows: DataFrame, folds: int = DEFAULT_FOLDS, degree: int = DEFAULT_DEGREE, seed: int = HOLDOUT_SEED
-) -> DataFrame:
-    """Rows with their fold and the prediction of the model fitted without that fold."""
-    n = rows.count()
-    if n < 2 * folds:
-        raise TooFewRowsError(f"{n} rows cannot fill {folds} folds of at least two rows")
-    with_folds = materialize(assign_folds(rows, FEATURE_COLUMNS, folds, seed))
-    models = fold_models(with_folds, "fold", range(1, folds + 1), LISTED_CHANNELS, "revenue", degree)
-    return with_folds.withColumn("cv_prediction", fold_prediction(models, "fold"))
+) -> tuple[DataFrame, LinearModel]:
+    """Rows with their fold and the prediction of the model fitted without that fold.
+
+    Also returns the model fitted on all rows, which the same sums give.
+    """
+    with_folds = assign_folds(rows, FEATURE_COLUMNS, folds, seed)
+    sizes = with_folds.groupBy("fold").count().collect()
+    if len(sizes) < folds or min(r["count"] for r in sizes) < 2:
+        raise TooFewRowsError(f"cannot fill {folds} folds of at least two rows")
+    models, full = fold_models(with_folds, "fold", range(1, folds + 1), LISTED_CHANNELS, "revenue", degree)
+    return with_folds.withColumn("cv_prediction", fold_prediction(models, "fold")), full
 
 
 def fold_r2(cv_rows: DataFrame) -> DataFrame:
@@ -151,7 +160,8 @@ def fold_r2(cv_rows: DataFrame) -> DataFrame:
 
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-fold cross-validated predictions over the training rows."""
-    return cross_validated(_features(spark, folder)).select(*FEATURE_COLUMNS, "fold", "cv_prediction")
+    cv, _ = cross_validated(_features(spark, folder))
+    return cv.select(*FEATURE_COLUMNS, "fold", "cv_prediction")
 
 
 def grid_search(
@@ -172,11 +182,12 @@ def grid_search(
         if unknown:
             raise ValueError(f"unknown parameters {sorted(unknown)}")
         degree = int(params.get("degree", DEFAULT_DEGREE))
-        mean_r2 = fold_r2(cross_validated(rows, folds, degree)).agg(F.avg("r2")).first()[0]
-        results.append((i, json.dumps(dict(params), sort_keys=True), float(mean_r2), degree))
+        cv, full = cross_validated(rows, folds, degree)
+        mean_r2 = fold_r2(cv).agg(F.avg("r2")).first()[0]
+        results.append((i, json.dumps(dict(params), sort_keys=True), float(mean_r2), full))
     best = max(results, key=lambda r: (r[2] if r[2] == r[2] else float("-inf"), -r[0]))
-    best_model = fit_linear_model(rows, LISTED_CHANNELS, "revenue", best[3])
-    reg.save_model(spark, best_model, _root(spark, root), "revenue_model_grid_search")
+    # The sums behind cross-validation also give the refit of the best candidate on all rows.
+    reg.save_model(spark, best[3], _root(spark, root), "revenue_model_grid_search")
     out = [(c, p, r, c == best[0]) for c, p, r, _ in results]
     return spark.createDataFrame(out, "candidate int, params string, mean_cv_r2 double, is_best boolean")
 
@@ -227,25 +238,39 @@ def train_and_gate_rows(
     save: bool = True,
     model_name: str = "revenue_model",
 ) -> TrainingReport:
-    """Split, cross-validate on train, fit on train, score both sets, gate, maybe save."""
-    split = materialize(holdout(features, FEATURE_COLUMNS, DEFAULT_TEST_FRACTION, HOLDOUT_SEED))
-    train = split.where(~F.col("is_test")).drop("is_test")
-    test = split.where(F.col("is_test")).drop("is_test")
+    """Split, cross-validate on train, fit on train, score both sets, gate, maybe save.
+
+    One ranking pass gives the holdout flag and the training folds; one moments
+    pass and one grouped sums pass give every fold model and the final model;
+    one rollup gives the per-fold, train and test scores.
+    """
+    split, n, k = holdout_with_folds(features, FEATURE_COLUMNS, DEFAULT_TEST_FRACTION, folds, HOLDOUT_SEED)
     n_params = len(term_names(LISTED_CHANNELS, degree)) + 1
-    train_rows = train.count()
-    if train_rows < n_params:
-        raise TooFewRowsError(f"{train_rows} training rows cannot fit {n_params} parameters")
-    cv = cross_validated(train, folds, degree)
-    mean_cv = fold_r2(cv).agg(F.avg("r2")).first()[0]
-    model = fit_linear_model(train, LISTED_CHANNELS, "revenue", degree)
-    train_r2 = r2_of(train, "revenue", model.prediction())
-    test_r2 = r2_of(test, "revenue", model.prediction())
+    if n - k < n_params:
+        raise TooFewRowsError(f"{n - k} training rows cannot fit {n_params} parameters")
+    train = split.where(~F.col("is_test"))
+    scaling = term_moments(train, LISTED_CHANNELS, "revenue", degree)
+    models, model = fold_models(train, "fold", range(1, folds + 1), LISTED_CHANNELS, "revenue", degree, scaling)
+    y = F.col("revenue")
+    scored = split.withColumn("_cv", fold_prediction(models, "fold")).withColumn("_fit", model.prediction())
+    stats = scored.rollup("is_test", "fold").agg(
+        F.grouping("fold").alias("_all_folds"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum((y - F.col("_cv")) * (y - F.col("_cv"))).alias("sse_cv"),
+        F.sum((y - F.col("_fit")) * (y - F.col("_fit"))).alias("sse_fit"),
+        (F.var_pop(y) * F.count(F.lit(1))).alias("sst"),
+    ).where(F.col("is_test").isNotNull()).collect()
+    fold_scores = [r2_value(r["sse_cv"], r["sst"]) for r in stats if not r["is_test"] and not r["_all_folds"]]
+    sides = {r["is_test"]: r for r in stats if r["_all_folds"]}
+    train_r2 = r2_value(sides[False]["sse_fit"], sides[False]["sst"]) if False in sides else float("nan")
+    test_r2 = r2_value(sides[True]["sse_fit"], sides[True]["sst"]) if True in sides else float("nan")
+    mean_cv = sum(fold_scores) / len(fold_scores) if fold_scores else float("nan")
     passed = save and _passes(train_r2, train_threshold) and _passes(test_r2, test_threshold)
     if passed:
         reg.save_model(spark, model, root, model_name)
     report = TrainingReport(
         train_r2, float(train_threshold), test_r2, float(test_threshold),
-        "True" if passed else "False", model, float(mean_cv) if mean_cv is not None else float("nan"),
+        "True" if passed else "False", model, mean_cv,
     )
     reports = spark.createDataFrame([(report.to_json(),)], "report string")
     write_version(reports.coalesce(1), f"{root}/reports", "train_and_gate", database=None)
