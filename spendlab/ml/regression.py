@@ -140,6 +140,19 @@ def _gram_aggs(vec: list[Column]) -> list[Column]:
     ]
 
 
+def _gram_sums(df: DataFrame, vec: list[Column], group: str | None = None) -> list:
+    """Rows of ``_n`` and the upper-triangle sums of products, overall or per ``group``.
+
+    The standardized vector is projected once so every product is of two plain
+    columns, which keeps the generated aggregate small.
+    """
+    keep = [F.col(group)] if group else []
+    z = df.select(*keep, *[v.alias(f"_z{i}") for i, v in enumerate(vec)])
+    cols = [F.col(f"_z{i}") for i in range(len(vec))]
+    aggs = [F.count(F.lit(1)).alias("_n"), *_gram_aggs(cols)]
+    return (z.groupBy(group).agg(*aggs) if group else z.agg(*aggs)).collect()
+
+
 def _gram_from_row(row, m: int) -> np.ndarray:
     g = np.zeros((m, m))
     for i in range(m):
@@ -191,7 +204,7 @@ def fit_linear_model(
     sc = scaling or _scaling(df, terms, label)
     n_params = len(terms) + 1
     vec = _standardized(terms, label, sc)
-    row = df.agg(F.count(F.lit(1)).alias("_n"), *_gram_aggs(vec)).first()
+    row = _gram_sums(df, vec)[0]
     if int(row["_n"]) < n_params:
         raise TooFewRowsError(f"{int(row['_n'])} rows cannot fit {n_params} parameters")
     beta = _solve(_gram_from_row(row, len(vec)), n_params)
@@ -218,10 +231,7 @@ def fold_models(
     sc = scaling or _scaling(df, terms, label)
     n_params = len(terms) + 1
     vec = _standardized(terms, label, sc)
-    per_fold = {
-        int(r[fold_col]): r
-        for r in df.groupBy(fold_col).agg(F.count(F.lit(1)).alias("_n"), *_gram_aggs(vec)).collect()
-    }
+    per_fold = {int(r[fold_col]): r for r in _gram_sums(df, vec, fold_col)}
     grams = {k: _gram_from_row(r, len(vec)) for k, r in per_fold.items()}
     total = sum(grams.values())
     rows = sum(int(r["_n"]) for r in per_fold.values())

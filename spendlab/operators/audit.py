@@ -116,8 +116,18 @@ def validate_campaign_spend(
     record, not millions gathered in one task. The passing rows are the other
     distinct rows, once each; an unlisted channel alone does not block a row.
     """
+    return validate_spend_copies(row_copies(spend, SPEND_COLUMNS), channels)
+
+
+def validate_spend_copies(
+    copies: DataFrame, channels: Sequence[str] = LISTED_CHANNELS
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``validate_campaign_spend`` from precomputed distinct rows with their ``copies``.
+
+    Lets a job compute the whole-row grouping once and derive all three
+    outputs from it.
+    """
     checks = spend_checks(channels)
-    copies = row_copies(spend, SPEND_COLUMNS)
     counts = _check_counts(copies, checks)
     blocking = _failed_checks([(n, c) for n, c in checks if n != "unlisted_channel"])
     flagged = copies.withColumn("_failed", blocking)

@@ -72,7 +72,10 @@ def late_arrivals_per_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_campaign_spend(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Count failures per check; publish the quarantined rows and the passing rows."""
-    counts, quarantined, passing = audit.validate_campaign_spend(SourceTables(spark, folder).campaign_spend)
+    spend = SourceTables(spark, folder).campaign_spend
+    # The whole-row grouping is the expensive step; compute it once for all three outputs.
+    copies = materialize(audit.row_copies(spend, audit.SPEND_COLUMNS))
+    counts, quarantined, passing = audit.validate_spend_copies(copies)
     tables = _tables(spark, root)
     publish_table(quarantined, tables, "campaign_spend_quarantine")
     publish_table(passing, tables, "campaign_spend_clean")
@@ -123,14 +126,17 @@ def csv_strict_load_status(spark: SparkSession, folder: str, root: str | None =
     The per-stage status is a two-row aggregate; each stage that passes is
     appended in a single write job, so its rows become visible in one commit.
     """
-    lines = materialize(SourceTables(spark, folder).landed_csv_lines)
-    status = materialize(csv.stage_status(lines))
+    lines = SourceTables(spark, folder).landed_csv_lines
+    stages = list(csv.STAGES.values())
+    # Each stage is parsed once; its status and its rows both come from that parse.
+    parsed = {s.name: materialize(csv.parse_stage_lines(lines, s)) for s in stages}
+    status = materialize(csv.status_of(lines, list(parsed.values())))
     tables = _tables(spark, root)
     for row in status.where(F.col("loaded")).collect():
         stage = csv.STAGES.get(row["stage"])
         if stage is None:
             continue
-        rows = csv.valid_rows(lines, stage).drop("file_name", "line_no")
+        rows = parsed[stage.name].select(*[f.name for f in stage.fields])
         if stage is csv.CAMPAIGN_SPEND_STAGE:
             rows = rows.withColumn("loaded_at", F.current_timestamp())
         append_rows(rows, tables, f"{stage.name}_strict")

@@ -166,9 +166,14 @@ def bad_lines(lines: DataFrame, stages: tuple[Stage, ...] = tuple(STAGES.values(
 
 def stage_status(lines: DataFrame, stages: tuple[Stage, ...] = tuple(STAGES.values())) -> DataFrame:
     """Per stage present: data lines, bad lines, whether it loads, and rows loaded."""
+    return status_of(lines, [parse_stage_lines(lines, stage) for stage in stages])
+
+
+def status_of(lines: DataFrame, parsed: list[DataFrame]) -> DataFrame:
+    """``stage_status`` from already parsed stages (see ``parse_stage_lines``)."""
     out = None
-    for stage in stages:
-        part = parse_stage_lines(lines, stage).groupBy("stage").agg(
+    for frame in parsed:
+        part = frame.groupBy("stage").agg(
             F.count(F.lit(1)).alias("data_lines"),
             F.count("reason").alias("bad_lines"),
         )
