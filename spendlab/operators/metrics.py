@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlab.config import LISTED_CHANNELS
@@ -95,6 +95,44 @@ def approx_cost_quantiles(
     return q.select("channel", "rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
+def revenue_per_spend_dollar(
+    spend_and_revenue: DataFrame, channels: Sequence[str] = LISTED_CHANNELS
+) -> DataFrame:
+    """Per joined month: listed spend (NULL sums count as 0), revenue, and revenue per dollar spent."""
+    filled = [F.coalesce(F.col(c), F.lit(0)) for c in channels]
+    total = sum(filled[1:], filled[0])
+    return spend_and_revenue.select(
+        "year", "month", total.cast("bigint").alias("total_spend"), "revenue",
+        safe_ratio("revenue", total).alias("revenue_per_dollar"),
+    )
+
+
+def channel_spend_trend(spend_monthly: DataFrame, channels: Sequence[str] = LISTED_CHANNELS) -> DataFrame:
+    """Per listed channel and month: spend, the previous calendar month's spend and the % change.
+
+    The wide table is unpivoted to (channel, month) rows and compared with the
+    previous row of the same channel; that row only counts when it is the
+    previous calendar month. Windows are partitioned by channel over month-grain
+    rows, so each holds one row per month.
+    """
+    long = spend_monthly.where(F.col("year").isNotNull() & F.col("month").isNotNull()).unpivot(
+        ["year", "month"], list(channels), "channel", "spend"
+    )
+    index = F.col("year") * 12 + F.col("month") - 1
+    w = Window.partitionBy("channel").orderBy("year", "month")
+    prev_index = F.lag(index).over(w)
+    prev_spend = F.lag("spend").over(w)
+    out = long.select(
+        "year", "month", "channel", "spend",
+        F.when(prev_index == index - 1, prev_spend).alias("previous_spend"),
+    )
+    change = F.try_divide(
+        (F.col("spend") - F.col("previous_spend")).cast("double"),
+        F.when(F.col("previous_spend") != 0, F.col("previous_spend").cast("double")),
+    ) * F.lit(100.0)
+    return out.withColumn("change_pct", change)
+
+
 CAMPAIGN_MONTH_SPEND_SQL = """
 SELECT campaign, CAST(year(date) AS BIGINT) AS year, CAST(month(date) AS BIGINT) AS month,
        count(*) AS rows, CAST(sum(total_cost) AS BIGINT) AS total_cost,
@@ -133,3 +171,40 @@ FROM s
 
 
 CHANNEL_MIX_PER_MONTH_SQL = _channel_mix_sql()
+
+
+def _revenue_per_dollar_sql() -> str:
+    from spendlab.operators.spend import SPEND_AND_REVENUE_PER_MONTH_SQL
+
+    return f"""
+WITH j AS ({SPEND_AND_REVENUE_PER_MONTH_SQL}),
+t AS (SELECT year, month, revenue,
+             coalesce(search_engine, 0) + coalesce(social_media, 0) + coalesce(video, 0) + coalesce(email, 0) AS s
+      FROM j)
+SELECT year, month, CAST(s AS BIGINT) AS total_spend, revenue,
+       CASE WHEN s = 0 THEN NULL ELSE revenue / s END AS revenue_per_dollar
+FROM t
+"""
+
+
+def _channel_trend_sql() -> str:
+    from spendlab.operators.spend import SPEND_PER_MONTH_SQL
+
+    return f"""
+WITH w AS ({SPEND_PER_MONTH_SQL}),
+l AS (UNPIVOT (SELECT * FROM w WHERE year IS NOT NULL AND month IS NOT NULL)
+      ON search_engine, social_media, video, email INTO NAME channel VALUE spend),
+p AS (SELECT year, month, channel, spend,
+             lag(year * 12 + month - 1) OVER (PARTITION BY channel ORDER BY year, month) AS prev_index,
+             lag(spend) OVER (PARTITION BY channel ORDER BY year, month) AS prev_spend
+      FROM l)
+SELECT year, month, channel, spend,
+       CASE WHEN prev_index = year * 12 + month - 2 THEN prev_spend END AS previous_spend,
+       CASE WHEN prev_index = year * 12 + month - 2 AND prev_spend <> 0
+            THEN CAST(spend - prev_spend AS DOUBLE) / prev_spend * 100 END AS change_pct
+FROM p
+"""
+
+
+REVENUE_PER_SPEND_DOLLAR_SQL = _revenue_per_dollar_sql()
+CHANNEL_SPEND_TREND_SQL = _channel_trend_sql()

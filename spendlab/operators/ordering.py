@@ -8,7 +8,10 @@ adds each row's index within its partition to its partition's offset.
 
 The sorted, tagged rows are checkpointed to the shared checkpoint folder once,
 so the counting pass and the numbering pass see the same partitions even if a
-recomputation would sample different range boundaries.
+recomputation would sample different range boundaries. A seeded random value
+breaks ties last, so many rows with equal keys still spread over several range
+partitions; callers make the order total up to identical rows, which are
+interchangeable.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ def materialize(df: DataFrame) -> DataFrame:
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based BIGINT position following ``order`` (make it total for stable ties)."""
     tagged = materialize(
-        df.orderBy(*order)
+        df.orderBy(*order, F.rand(0))
         .withColumn("_pos_part", F.spark_partition_id())
         .withColumn("_pos_id", F.monotonically_increasing_id())
     )

@@ -51,6 +51,17 @@ def approx_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.approx_cost_quantiles(SourceTables(spark, folder).campaign_spend)
 
 
+def revenue_per_spend_dollar(spark: SparkSession, folder: str) -> DataFrame:
+    src = SourceTables(spark, folder)
+    return metrics.revenue_per_spend_dollar(
+        spend_ops.spend_and_revenue_per_month(src.campaign_spend, src.monthly_revenue)
+    )
+
+
+def channel_spend_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.channel_spend_trend(spend_ops.spend_per_month(SourceTables(spark, folder).campaign_spend))
+
+
 # ------------------------------------------------------------ audits
 
 

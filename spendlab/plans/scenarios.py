@@ -95,6 +95,17 @@ def quarantine_scenarios(spark: SparkSession, folder: str, root: str | None = No
     return publish_table(flagged, f"{root or workspace(spark)}/tables", "scenario_quarantine")
 
 
+def score_valid_scenarios(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Quarantine scenarios the sliders could not produce, then score the rest.
+
+    The flagged scenarios are published first; the valid ones are the rows
+    without a reason, so no join is needed.
+    """
+    quarantine_scenarios(spark, folder, root)
+    valid = scored(spark, folder).where(ops.validation_reason().isNull())
+    return valid.select("scenario_id", "predicted_revenue", "predicted_roi", "change_pct")
+
+
 def resubmitted_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     return ops.resubmitted_scenarios(SourceTables(spark, folder).budget_scenarios)
 

@@ -253,3 +253,10 @@ def test_sample_budgets(spark):
     x = {"search_engine": 500000, "social_media": 500000, "video": 500000, "email": 500000}
     want = model.intercept + sum(c * math.prod(x[f] for f in t.split("*")) for t, c in zip(model.terms, model.coefficients))
     assert out[2] == pytest.approx(want, rel=1e-12)
+
+
+def test_valid_scenarios_exclude_quarantined(spark, root):
+    valid = {r["scenario_id"] for r in jobs.score_valid_scenarios(spark, SF, root=root).collect()}
+    flagged = {r["scenario_id"] for r in jobs.validate_scenarios(spark, SF).collect()}
+    every = {r[0] for r in spark.read.parquet(f"{SF}/budget_scenarios.parquet").select("scenario_id").collect()}
+    assert valid == every - flagged and not valid & flagged

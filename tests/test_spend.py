@@ -23,6 +23,8 @@ QUERIES = {
     "unlisted_channel_spend": (quality.unlisted_channel_spend, audit.UNLISTED_CHANNEL_SPEND_SQL),
     "duplicate_spend_rows": (quality.duplicate_spend_rows, audit.DUPLICATE_SPEND_ROWS_SQL),
     "late_arrivals_per_month": (quality.late_arrivals_per_month, audit.LATE_ARRIVALS_PER_MONTH_SQL),
+    "revenue_per_spend_dollar": (quality.revenue_per_spend_dollar, metrics.REVENUE_PER_SPEND_DOLLAR_SQL),
+    "channel_spend_trend": (quality.channel_spend_trend, metrics.CHANNEL_SPEND_TREND_SQL),
 }
 
 WRITING = {
@@ -173,3 +175,14 @@ def test_row_counts(spark):
     con = duck(SF)
     for name, count in got.items():
         assert count == con.execute(f"SELECT count(*) FROM {name}").fetchone()[0]
+
+
+def test_trend_only_compares_consecutive_months(spark):
+    wide = spark.createDataFrame(
+        [(2023, 12, 100, None, 1, 0), (2024, 1, 150, 5, 1, 7), (2024, 3, 30, 5, 2, 7)],
+        "year bigint, month bigint, search_engine bigint, social_media bigint, video bigint, email bigint")
+    got = {(r["channel"], r["year"], r["month"]): r for r in metrics.channel_spend_trend(wide).collect()}
+    assert got[("search_engine", 2024, 1)]["change_pct"] == 50.0
+    assert got[("search_engine", 2024, 3)]["previous_spend"] is None
+    assert got[("social_media", 2024, 1)]["previous_spend"] is None
+    assert got[("email", 2024, 1)]["previous_spend"] == 0 and got[("email", 2024, 1)]["change_pct"] is None
