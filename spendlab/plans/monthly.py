@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spendlab.operators import spend as ops
+from spendlab.operators.ordering import with_positions
 from spendlab.session import workspace
 from spendlab.sources.store import publish_table
 from spendlab.sources.tables import SourceTables
@@ -110,13 +111,12 @@ def preview_spend(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 def sort_spend_per_month(spark: SparkSession, folder: str) -> DataFrame:
     """``spend_per_month`` in calendar order with an explicit 1-based position.
 
-    The table has one row per calendar month, so its size is bounded by the
-    span of dates, not by the volume of spend; numbering it in one ordered
-    window is therefore safe at any input size.
+    Positions come from a distributed sort with per-partition offsets, not a
+    single-task window.
     """
     wide = ops.spend_per_month(SourceTables(spark, folder).campaign_spend)
     order = [F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()]
-    return wide.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
+    return with_positions(wide, order).select(
+        F.col("position").cast("int").alias("position"),
         "year", "month", "search_engine", "social_media", "video", "email",
     )

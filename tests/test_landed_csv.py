@@ -135,3 +135,29 @@ def test_csv_files_read_with_schema_and_failfast(spark, tmp_path):
     (bad / "b.csv").write_text("YEAR,MONTH,REVENUE\n2024,March,1.0\n")
     with pytest.raises(Exception):
         lc.read_csv_files(spark, str(bad), lc.MONTHLY_REVENUE_STAGE).collect()
+
+
+def test_quoted_fields_round_trip(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    import io
+
+    text = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\r\n"), max_size=12)
+    rows_strategy = st.lists(st.tuples(text, text), min_size=1, max_size=40)
+
+    @settings(max_examples=8, deadline=None)
+    @given(rows_strategy)
+    def check(rows):
+        lines = []
+        for i, (campaign, channel) in enumerate(rows, start=2):
+            buf = io.StringIO()
+            csv.writer(buf, lineterminator="").writerow([campaign, channel, "2024-01-31", "1", "-2", "3"])
+            lines.append(("campaign_spend", "f", i, buf.getvalue()))
+        df = spark.createDataFrame(lines, LINES_DDL)
+        got = {r["line_no"]: (r["campaign"], r["channel"]) for r in lc.valid_rows(df, lc.CAMPAIGN_SPEND_STAGE).collect()}
+        assert lc.bad_lines(df).count() == 0
+        # The writer leaves an empty field unquoted, which reads back as NULL.
+        for i, (campaign, channel) in enumerate(rows, start=2):
+            assert got[i] == (campaign or None, channel or None)
+
+    check()

@@ -260,3 +260,15 @@ def test_valid_scenarios_exclude_quarantined(spark, root):
     flagged = {r["scenario_id"] for r in jobs.validate_scenarios(spark, SF).collect()}
     every = {r[0] for r in spark.read.parquet(f"{SF}/budget_scenarios.parquet").select("scenario_id").collect()}
     assert valid == every - flagged and not valid & flagged
+
+
+def test_scoring_binds_budgets_by_name(spark):
+    model = v2(spark)
+    df = spark.createDataFrame([(1, 10, 20, 30, 40)],
+                               "scenario_id bigint, searchengine bigint, socialmedia bigint, video bigint, email bigint")
+    reordered = df.select("email", "video", "scenario_id", "socialmedia", "searchengine")
+    a = scenarios.score(df, model).first()["predicted_revenue"]
+    b = scenarios.score(reordered, model).first()["predicted_revenue"]
+    x = {"search_engine": 10000, "social_media": 20000, "video": 30000, "email": 40000}
+    want = model.intercept + sum(c * math.prod(x[f] for f in t.split("*")) for t, c in zip(model.terms, model.coefficients))
+    assert a == b == pytest.approx(want, rel=1e-12)
