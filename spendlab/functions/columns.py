@@ -54,11 +54,6 @@ def month_number(month_name: str | Column) -> Column:
     return F.when(pos > 0, pos.cast("int"))
 
 
-def is_nan_or_null(c: str | Column) -> Column:
-    expr = col(c)
-    return expr.isNull() | F.isnan(expr)
-
-
 def round_half_away(c: str | Column) -> Column:
     """Round to a whole number, halves away from zero (Spark's ``round``)."""
     return F.round(col(c), 0)

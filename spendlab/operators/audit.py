@@ -10,7 +10,6 @@ materialized one by one in a single task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -177,9 +176,6 @@ def late_arrivals_per_month(spend: DataFrame, late_after_days: int = 7) -> DataF
     )
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
 
 CHANNEL_SPELLING_AUDIT_SQL = """
 SELECT channel, upper(replace(channel, ' ', '')) AS code, count(*) AS rows,

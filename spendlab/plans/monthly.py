@@ -34,7 +34,10 @@ def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def spend_per_month(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rebuild and publish ``spend_per_month``."""
     src = SourceTables(spark, folder)
-    return publish_table(ops.spend_per_month(src.campaign_spend), _root(spark, root), "spend_per_month")
+    return publish_table(
+        ops.spend_per_month(src.campaign_spend), _root(spark, root), "spend_per_month",
+        comment="Monthly spend per listed channel",
+    )
 
 
 def spend_and_revenue_per_month(
@@ -49,7 +52,10 @@ def spend_and_revenue_per_month(
     if spend_monthly is None:
         spend_monthly = ops.spend_per_month(src.campaign_spend)
     table = ops.spend_and_revenue_from_monthly(spend_monthly, ops.revenue_by_month(src.monthly_revenue))
-    return publish_table(table, _root(spark, root), "spend_and_revenue_per_month")
+    return publish_table(
+        table, _root(spark, root), "spend_and_revenue_per_month",
+        comment="Monthly spend per listed channel with the month's revenue",
+    )
 
 
 def budget_features(
@@ -60,7 +66,8 @@ def budget_features(
         src = SourceTables(spark, folder)
         spend_and_revenue = ops.spend_and_revenue_per_month(src.campaign_spend, src.monthly_revenue)
     return publish_table(
-        ops.budget_features(spend_and_revenue), _root(spark, root), "marketing_budgets_features"
+        ops.budget_features(spend_and_revenue), _root(spark, root), "marketing_budgets_features",
+        comment="Complete months of channel spend and revenue for training the revenue model",
     )
 
 

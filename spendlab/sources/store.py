@@ -37,7 +37,12 @@ def ensure_database(spark: SparkSession, root: str, database: str = DEFAULT_DATA
 
 
 def point_table(
-    spark: SparkSession, root: str, name: str, path: str, database: str = DEFAULT_DATABASE
+    spark: SparkSession,
+    root: str,
+    name: str,
+    path: str,
+    database: str = DEFAULT_DATABASE,
+    comment: str | None = None,
 ) -> None:
     """Make catalog table ``database.name`` read the Parquet folder ``path``."""
     ensure_database(spark, root, database)
@@ -47,33 +52,44 @@ def point_table(
         fresh = spark.read.parquet(path).schema
         if current.simpleString() == fresh.simpleString():
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_quote(path)}")
+            if comment is not None:
+                spark.sql(f"COMMENT ON TABLE {qualified} IS {_quote(comment)}")
             spark.catalog.refreshTable(qualified)
             return
         # A changed schema cannot be swapped by location alone.
         spark.sql(f"DROP TABLE {qualified}")
-    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION {_quote(path)}")
+    described = f" COMMENT {_quote(comment)}" if comment is not None else ""
+    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION {_quote(path)}{described}")
 
 
 def publish_table(
-    df: DataFrame, root: str, name: str, database: str | None = DEFAULT_DATABASE
+    df: DataFrame,
+    root: str,
+    name: str,
+    database: str | None = DEFAULT_DATABASE,
+    comment: str | None = None,
 ) -> DataFrame:
     """Replace table ``name`` with the rows of ``df``; return the written version.
 
     The returned frame reads exactly the version just written, so later
     replacements do not change it.
     """
-    path = write_version(df, root, name, database)
+    path = write_version(df, root, name, database, comment)
     return df.sparkSession.read.parquet(path)
 
 
 def write_version(
-    df: DataFrame, root: str, name: str, database: str | None = DEFAULT_DATABASE
+    df: DataFrame,
+    root: str,
+    name: str,
+    database: str | None = DEFAULT_DATABASE,
+    comment: str | None = None,
 ) -> str:
     """Write ``df`` as a new version of table ``name``, publish it, return its folder."""
     path = new_version_path(root, name)
     df.write.parquet(path)
     if database:
-        point_table(df.sparkSession, root, name, path, database)
+        point_table(df.sparkSession, root, name, path, database, comment)
     return path
 
 
@@ -111,3 +127,34 @@ def append_rows(
     aligned.write.mode("append").parquet(location)
     spark.catalog.refreshTable(f"{database}.{name}")
     return spark.read.parquet(location)
+
+
+def insert_values(
+    spark: SparkSession,
+    name: str,
+    columns: list[str],
+    rows: list[tuple],
+    database: str = DEFAULT_DATABASE,
+) -> DataFrame:
+    """``INSERT INTO database.name (columns) VALUES ...`` with every value bound as a parameter.
+
+    Values never become SQL text, so quotes in them are plain characters; the
+    column list matches values to columns by name.
+    """
+    if not rows:
+        return current_table(spark, name, database)
+    args = {}
+    tuples = []
+    for i, row in enumerate(rows):
+        if len(row) != len(columns):
+            raise ValueError(f"row {i} has {len(row)} values for {len(columns)} columns")
+        marks = []
+        for j, value in enumerate(row):
+            key = f"v{i}_{j}"
+            args[key] = value
+            marks.append(f":{key}")
+        tuples.append("(" + ", ".join(marks) + ")")
+    spark.sql(
+        f"INSERT INTO {database}.{name} ({', '.join(columns)}) VALUES {', '.join(tuples)}", args=args
+    )
+    return current_table(spark, name, database)

@@ -4,7 +4,6 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import ODD, SF
 from spendlab.plans import quality

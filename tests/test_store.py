@@ -1,6 +1,6 @@
 from spendlab.ml import registry as reg
 from spendlab.ml.regression import LinearModel
-from spendlab.sources.store import append_rows, current_location, current_table, publish_table
+from spendlab.sources.store import append_rows, current_location, current_table, insert_values, publish_table
 
 
 def test_publish_swaps_versions_and_pins_readers(spark, root):
@@ -26,3 +26,14 @@ def test_model_artifact_round_trip(spark, root):
     assert reg.load_current_model(spark, "round_trip") == newer
     removed = reg.remove_artifacts_written(spark, root, "round_trip")
     assert len(removed) == 2
+
+
+def test_comment_and_parameterized_insert(spark, root):
+    # Made-up history rows for the test; one value carries a quote.
+    publish_table(spark.createDataFrame([("June", 35, 8.22)], "month string, searchengine bigint, roi double"),
+                  root, "store_insert", comment="budget history")
+    out = insert_values(spark, "store_insert", ["roi", "month", "searchengine"], [(9.5, "Ju'ly", 40), (1.0, "May", None)])
+    assert sorted((r["month"], r["searchengine"], r["roi"]) for r in out.collect()) == sorted([
+        ("June", 35, 8.22), ("Ju'ly", 40, 9.5), ("May", None, 1.0)])
+    comment = spark.sql("DESCRIBE TABLE EXTENDED spendlab.store_insert").where("col_name = 'Comment'").first()
+    assert comment["data_type"] == "budget history"
