@@ -109,7 +109,11 @@ def upsert_months(spark: SparkSession, changed: DataFrame, root: str, table: str
 def run_spend_per_month(
     spark: SparkSession, run: StreamRun, root: str, table: str = "streaming_spend_per_month"
 ):
-    """Maintain ``table`` as spend_per_month over every spend row landed so far."""
+    """Maintain ``table`` as spend_per_month over every spend row landed so far.
+
+    ``table`` names the result in the catalog; a stream and its checkpoint own
+    that name, so a new stream over other files needs a new name.
+    """
     monthly = spend_ops.spend_per_month(_read(spark, run, SPEND_SCHEMA))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
