@@ -112,7 +112,7 @@ def preview_spend(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
         "year", "month", "channel", "total_cost",
-    )
+    ).orderBy("position")
 
 
 def sort_spend_per_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,4 +126,4 @@ def sort_spend_per_month(spark: SparkSession, folder: str) -> DataFrame:
     return with_positions(wide, order).select(
         F.col("position").cast("int").alias("position"),
         "year", "month", "search_engine", "social_media", "video", "email",
-    )
+    ).orderBy("position")
