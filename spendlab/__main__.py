@@ -1,6 +1,6 @@
 """Command-line entry point for scheduled runs.
 
-    spark-submit --master yarn -m spendlab refresh --data /warehouse/marketing
+    spark-submit --master yarn spendlab/__main__.py refresh --data /warehouse/marketing
     python -m spendlab score --data /warehouse/marketing --output /warehouse/scores
 
 ``refresh`` rebuilds the monthly tables, retrains and gates the model, and
