@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spendlab.config import LISTED_CHANNELS
 from spendlab.operators import spend as ops
 from spendlab.operators.ordering import with_positions
 from spendlab.session import workspace
@@ -23,6 +24,28 @@ def _root(spark: SparkSession, root: str | None) -> str:
     return root or f"{workspace(spark)}/tables"
 
 
+def table_scan(spark: SparkSession, folder: str, name: str = "campaign_spend") -> DataFrame:
+    """A source table as it is stored (lazy; later projections and filters reach the scan)."""
+    return SourceTables(spark, folder).get(name)
+
+
+def pivot_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide monthly spend table through Spark's own ``pivot`` with the listed values.
+
+    Same rows as ``spend_per_month``; it costs one more shuffle than the
+    conditional-sum form the jobs use, because the pivot aggregates the
+    (month, channel) sums again.
+    """
+    by_channel = ops.spend_by_month_channel(SourceTables(spark, folder).campaign_spend)
+    return by_channel.groupBy("year", "month").pivot("channel", list(LISTED_CHANNELS)).sum("total_cost")
+
+
+def join_on_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly spend joined with monthly revenue on (year, month), without publishing."""
+    src = SourceTables(spark, folder)
+    return ops.join_on_month(ops.spend_per_month(src.campaign_spend), ops.revenue_by_month(src.monthly_revenue))
+
+
 def spend_by_month_channel(spark: SparkSession, folder: str) -> DataFrame:
     return ops.spend_by_month_channel(SourceTables(spark, folder).campaign_spend)
 

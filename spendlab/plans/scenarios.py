@@ -27,6 +27,12 @@ def long_history(spark: SparkSession, folder: str, scenario_month: str = SCENARI
     return hist.budget_history(SourceTables(spark, folder).budget_allocations_and_roi, scenario_month)
 
 
+def unpivot_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every history row's budgets as (month, channel, budget, roi) rows; NULL budgets give none."""
+    wide = SourceTables(spark, folder).budget_allocations_and_roi
+    return hist.unpivot_budgets(wide, ["month", "roi"]).select("month", "channel", "budget", "roi")
+
+
 def budget_history(spark: SparkSession, folder: str) -> DataFrame:
     """Budget history in long form without the scenario month."""
     return long_history(spark, folder)

@@ -98,6 +98,15 @@ def linear_regression_fit(spark: SparkSession, folder: str, degree: int = DEFAUL
     return rows.select("year", "month", "revenue", model.prediction().alias("fitted_revenue"))
 
 
+def fit_pipeline(spark: SparkSession, folder: str, degree: int = DEFAULT_DEGREE) -> DataFrame:
+    """Fitted revenue per complete month from the Spark ML pipeline fitted on all of them."""
+    from spendlab.ml.spark_ml import fit_pipeline as fit_ml
+
+    rows = _complete(spark, folder)
+    fitted = fit_ml(rows, LISTED_CHANNELS, "revenue", degree)
+    return fitted.transform(rows).select("year", "month", "revenue", F.col("prediction").alias("fitted_revenue"))
+
+
 def coefficient_rows(spark: SparkSession, model: LinearModel) -> DataFrame:
     rows = [("intercept", float(model.intercept))] + [
         (t, float(c)) for t, c in zip(model.terms, model.coefficients)

@@ -174,3 +174,34 @@ def test_saved_model_scores_like_the_fit(spark, root):
     fitted = {(r["year"], r["month"]): r["fitted_revenue"] for r in training.linear_regression_fit(spark, SF).collect()}
     assert saved.keys() == fitted.keys()
     assert all(saved[k] == pytest.approx(fitted[k], rel=1e-9) for k in saved)
+
+
+def test_spark_ml_pipeline_matches_and_converts(spark):
+    from spendlab.ml.spark_ml import fit_pipeline, to_linear_model
+
+    rows = training._complete(spark, SF)
+    fitted = fit_pipeline(rows)
+    via_ml = {(r["year"], r["month"]): r["prediction"] for r in fitted.transform(rows).collect()}
+    mine = fit_linear_model(rows)
+    direct = {(r["year"], r["month"]): r["p"] for r in rows.select("year", "month", mine.prediction().alias("p")).collect()}
+    assert via_ml.keys() == direct.keys()
+    assert all(via_ml[k] == pytest.approx(direct[k], rel=1e-8) for k in via_ml)
+    converted = to_linear_model(spark, fitted)
+    assert converted.terms == tuple(term_names(INPUTS, 2))
+    again = {(r["year"], r["month"]): r["p"] for r in rows.select("year", "month", converted.prediction().alias("p")).collect()}
+    assert all(again[k] == pytest.approx(via_ml[k], rel=1e-9) for k in via_ml)
+
+
+def test_cross_validator_agrees_with_fold_sums(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    from spendlab.ml.spark_ml import revenue_pipeline
+
+    cv_rows, _ = training.cross_validated(features(spark))
+    mine = training.fold_r2(cv_rows).agg(F.avg("r2")).first()[0]
+    data = cv_rows.withColumn("fold0", F.col("fold") - 1).drop("cv_prediction")
+    validator = CrossValidator(
+        estimator=revenue_pipeline(), estimatorParamMaps=ParamGridBuilder().build(),
+        evaluator=RegressionEvaluator(labelCol="revenue", metricName="r2"), numFolds=10, foldCol="fold0")
+    assert validator.fit(data).avgMetrics[0] == pytest.approx(mine, rel=1e-7)
