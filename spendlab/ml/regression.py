@@ -220,39 +220,42 @@ def fold_models(
     label: str = "revenue",
     degree: int = 2,
     scaling: _Scaling | None = None,
-) -> tuple[dict[int, LinearModel], LinearModel]:
-    """Per fold k, the model fitted without fold k; and the model fitted on all rows.
-
-    One grouped aggregate returns each fold's sums; the training sums of fold
-    k are the total minus fold k's own, and the total itself gives the fit on
-    every row.
+) -> tuple[dict[int, LinearModel], LinearModel, LinearModel]:
+    """Models from one grouped pass of sums over ``df`` grouped by ``fold_col``.
+
+    Returns (per fold k the model fitted on the other listed folds, the model
+    fitted on all listed folds, the model fitted on every row of ``df``). Rows
+    whose fold is not listed (for example a NULL fold for held-out rows) only
+    enter the last model. Each training set's sums are the listed folds' total
+    minus fold k's own.
     """
     terms = _term_columns(inputs, degree)
     sc = scaling or _scaling(df, terms, label)
     n_params = len(terms) + 1
     vec = _standardized(terms, label, sc)
-    per_fold = {int(r[fold_col]): r for r in _gram_sums(df, vec, fold_col)}
+    groups = _gram_sums(df, vec, fold_col)
+    listed = set(folds)
+    per_fold = {int(r[fold_col]): r for r in groups if r[fold_col] is not None and int(r[fold_col]) in listed}
     grams = {k: _gram_from_row(r, len(vec)) for k, r in per_fold.items()}
-    total = sum(grams.values())
+    size = np.zeros((len(vec), len(vec)))
+    train_total = sum(grams.values(), size)
+    every = sum((_gram_from_row(r, len(vec)) for r in groups), size)
     rows = sum(int(r["_n"]) for r in per_fold.values())
-    if rows < n_params:
-        raise TooFewRowsError(f"{rows} rows cannot fit {n_params} parameters")
 
-    def model_from(gram: np.ndarray) -> LinearModel:
+    def model_from(gram: np.ndarray, n: int, what: str) -> LinearModel:
+        if n < n_params:
+            raise TooFewRowsError(f"{what}: {n} rows cannot fit {n_params} parameters")
         coefs, intercept = _to_raw(_solve(gram, n_params), sc)
         return LinearModel(tuple(inputs), tuple(terms), tuple(coefs), intercept, degree)
 
     out = {}
     for k in folds:
         own = grams.get(k)
-        train = total - own if own is not None else total
+        train = train_total - own if own is not None else train_total
         train_rows = rows - (int(per_fold[k]["_n"]) if own is not None else 0)
-        if train_rows < n_params:
-            raise TooFewRowsError(
-                f"fold {k}: {train_rows} training rows cannot fit {n_params} parameters"
-            )
-        out[k] = model_from(train)
-    return out, model_from(total)
+        out[k] = model_from(train, train_rows, f"fold {k}")
+    everyone = sum(int(r["_n"]) for r in groups)
+    return out, model_from(train_total, rows, "training folds"), model_from(every, everyone, "all rows")
 
 
 def fold_prediction(models: Mapping[int, LinearModel], fold_col: str) -> Column:

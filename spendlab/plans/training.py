@@ -156,7 +156,7 @@ def cross_validated(
     sizes = with_folds.groupBy("fold").count().collect()
     if len(sizes) < folds or min(r["count"] for r in sizes) < 2:
         raise TooFewRowsError(f"cannot fill {folds} folds of at least two rows")
-    models, full = fold_models(with_folds, "fold", range(1, folds + 1), LISTED_CHANNELS, "revenue", degree)
+    models, full, _ = fold_models(with_folds, "fold", range(1, folds + 1), LISTED_CHANNELS, "revenue", degree)
     return with_folds.withColumn("cv_prediction", fold_prediction(models, "fold")), full
 
 
@@ -211,8 +211,9 @@ class TrainingReport:
     test_r2: float
     test_r2_threshold: float
     model_saved: str
-    model: LinearModel
+    model: LinearModel  # fitted on the training rows; the one that is gated and saved
     mean_cv_r2: float
+    all_rows_model: LinearModel  # fitted on every row, as fit_revenue_model does
 
     def as_dict(self) -> dict:
         def num(x: float):
@@ -259,7 +260,10 @@ def train_and_gate_rows(
         raise TooFewRowsError(f"{n - k} training rows cannot fit {n_params} parameters")
     train = split.where(~F.col("is_test"))
     scaling = term_moments(train, LISTED_CHANNELS, "revenue", degree)
-    models, model = fold_models(train, "fold", range(1, folds + 1), LISTED_CHANNELS, "revenue", degree, scaling)
+    # Held-out rows have no fold: they enter only the all-rows fit of the same pass.
+    models, model, everything = fold_models(
+        split, "fold", range(1, folds + 1), LISTED_CHANNELS, "revenue", degree, scaling
+    )
     y = F.col("revenue")
     scored = split.withColumn("_cv", fold_prediction(models, "fold")).withColumn("_fit", model.prediction())
     stats = scored.rollup("is_test", "fold").agg(
@@ -279,7 +283,7 @@ def train_and_gate_rows(
         reg.save_model(spark, model, root, model_name)
     report = TrainingReport(
         train_r2, float(train_threshold), test_r2, float(test_threshold),
-        "True" if passed else "False", model, mean_cv,
+        "True" if passed else "False", model, mean_cv, everything,
     )
     reports = spark.createDataFrame([(report.to_json(),)], "report string")
     write_version(reports.coalesce(1), f"{root}/reports", "train_and_gate", database=None)
@@ -379,8 +383,8 @@ def log_model_version(
     if reg.version_exists(registry, model_name, version_name):
         raise reg.ModelVersionExists(f"{model_name} {version_name} is already registered")
     features = _features(spark, folder)
-    model = fit_linear_model(features, LISTED_CHANNELS, "revenue", DEFAULT_DEGREE)
     report = train_and_gate_rows(spark, features, base, save=False)
+    model = report.all_rows_model
     reg.save_version_artifact(spark, model, base, model_name, version_name)
     row = reg.registry_row(spark, model, model_name, version_name, report.train_r2, report.test_r2, comment)
     return append_rows(row, f"{base}/tables", "model_versions")

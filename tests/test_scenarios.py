@@ -225,6 +225,10 @@ def test_log_and_delete_versions(spark, root):
     assert logged.count() == registry.count() + 1
     new = logged.where("version_name = 'v6'").first()
     assert new["model_name"] == "revenue_model" and len(new["coefficients"]) == 14 and new["logged_at"] is not None
+    fitted = {r["term"]: r["coefficient"] for r in training.fit_revenue_model(spark, SF, root=root).collect()}
+    assert new["intercept"] == pytest.approx(fitted["intercept"], rel=1e-6)
+    for term, coef in zip(new["terms"], new["coefficients"]):
+        assert coef == pytest.approx(fitted[term], rel=1e-6, abs=1e-12)
     with pytest.raises(reg.ModelVersionExists):
         training.log_model_version(spark, SF, root=root, version_name="v2")
     kept = training.delete_model(spark, SF, root=root)
