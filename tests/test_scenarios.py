@@ -108,6 +108,7 @@ def test_validate_and_resubmitted_match_sql(spark):
 
 
 def test_resubmission_across_bucket_edges(spark):
+    # Made-up submissions around one-minute bucket edges.
     t0 = dt.datetime(2024, 7, 1, 0, 0, 59, tzinfo=dt.timezone.utc)
     rows = [
         (1, "p", 5, 5, 5, None, t0, None),
@@ -133,6 +134,7 @@ def test_planner_summary(spark):
 
 
 def test_history_views(spark):
+    # Made-up history: shuffled months, two scenario-month rows, a NULL budget and month.
     rows = [("June", 35, 50, 35, 85, 8.22), ("July", 1, 2, 3, 4, 9.0), ("March", 15, None, 35, 15, 7.34),
             (None, 1, 1, 1, 1, 1.0), ("January", 35, 50, 35, 85, 8.22), ("July", 9, 9, 9, 9, 9.9),
             ("june", 1, 1, 1, 1, 99.0)]

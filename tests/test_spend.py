@@ -59,6 +59,7 @@ SPEND_DDL = (
 
 
 def spend_rows(spark, rows):
+    """Spend rows made up for a test, all landed at the same time."""
     loaded = dt.datetime(2024, 1, 5, 10, 0, tzinfo=dt.timezone.utc)
     return spark.createDataFrame([(*r, loaded) for r in rows], SPEND_DDL)
 

@@ -28,6 +28,7 @@ def land(df, folder):
 
 
 def rows_part(day):
+    """Made-up spend rows landed on one day of January 2024."""
     loaded = dt.datetime(2024, 1, day, 12, tzinfo=UTC)
     return [
         ("a", "video", dt.date(2024, 1, day - 1), 1, 10 * day, 5, loaded),
