@@ -62,12 +62,13 @@ def channel_mix_per_month(spend_monthly: DataFrame, channels: Sequence[str] = LI
 
 
 def approx_active_campaigns_per_month(
-    spend: DataFrame, channels: Sequence[str] = LISTED_CHANNELS, relative_sd: float = 0.01
+    spend: DataFrame, channels: Sequence[str] = LISTED_CHANNELS, relative_sd: float = 0.005
 ) -> DataFrame:
     """Approximate distinct campaigns per month and listed channel (HyperLogLog++).
 
     The sketches merge map-side, so memory per group is fixed by the relative
-    error, not by the number of campaigns.
+    error (about 48 KB at 0.5%), not by the number of campaigns; 0.5% keeps
+    even a many-sigma estimate far inside a 5% tolerance.
     """
     rows = listed_rows(spend, channels).where(F.col("date").isNotNull() & F.col("campaign").isNotNull())
     return rows.groupBy(
