@@ -14,7 +14,7 @@ from spendlab.operators import spend as spend_ops
 from spendlab.operators.ordering import materialize
 from spendlab.session import workspace
 from spendlab.sources import landed_csv as csv
-from spendlab.sources.store import append_rows, publish_table
+from spendlab.sources.store import append_rows, current_location, publish_table
 from spendlab.sources.tables import SourceTables, row_counts as count_tables
 
 
@@ -104,15 +104,30 @@ def validate_monthly_revenue(spark: SparkSession, folder: str, root: str | None
 
 
 def _load_stage(spark: SparkSession, folder: str, stage: csv.Stage, root: str | None) -> DataFrame:
+    """Validate a stage's landed lines, then load the files not loaded before.
+
+    Returns every valid data line of the landing. Bad lines go to the
+    quarantine table and valid rows to the stage's table, but only for files
+    missing from the ``csv_load_history`` table; the loaded files are recorded
+    there after their rows are written, so a rerun skips them.
+    """
     lines = SourceTables(spark, folder).landed_csv_lines
     parsed = materialize(csv.parse_stage_lines(lines, stage))
     tables = _tables(spark, root)
-    bad = parsed.where(F.col("reason").isNotNull()).select("stage", "file_name", "line_no", "line", "reason")
+    history = current_location(spark, "csv_load_history")
+    fresh = parsed
+    if history is not None:
+        done = spark.read.parquet(history).where(F.col("stage") == stage.name).select("file_name")
+        fresh = parsed.join(done, "file_name", "left_anti")
+    bad = fresh.where(F.col("reason").isNotNull()).select("stage", "file_name", "line_no", "line", "reason")
     append_rows(bad, tables, "csv_quarantine")
-    good = parsed.where(F.col("reason").isNull())
-    loaded = good.select(*[f.name for f in stage.fields], F.current_timestamp().alias("loaded_at"))
+    loaded = fresh.where(F.col("reason").isNull()).select(
+        *[f.name for f in stage.fields], F.current_timestamp().alias("loaded_at")
+    )
     append_rows(loaded if stage is csv.CAMPAIGN_SPEND_STAGE else loaded.drop("loaded_at"), tables, stage.name)
-    return good.select("file_name", "line_no", *[f.name for f in stage.fields])
+    files = fresh.select("stage", "file_name").distinct().withColumn("loaded_at", F.current_timestamp())
+    append_rows(files, tables, "csv_load_history")
+    return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *[f.name for f in stage.fields])
 
 
 def load_campaign_spend_csv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

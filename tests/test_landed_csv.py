@@ -160,3 +160,13 @@ def test_quoted_fields_round_trip(spark):
             assert got[i] == (campaign or None, channel or None)
 
     check()
+
+
+def test_reloading_skips_files_already_loaded(spark, root):
+    from spendlab.sources.store import current_table
+
+    first = quality.load_monthly_revenue_csv(spark, SF, root=root).count()
+    loaded = current_table(spark, "monthly_revenue").count()
+    again = quality.load_monthly_revenue_csv(spark, SF, root=root).count()
+    assert first == again == loaded
+    assert current_table(spark, "monthly_revenue").count() == loaded
