@@ -314,6 +314,42 @@ def score_versions(
     return out
 
 
+def version_residuals(
+    rows: DataFrame,
+    versions: Sequence[tuple[str, str, LinearModel, float | None]],
+    keys: Sequence[str] = ("year", "month"),
+    label: str = "revenue",
+) -> DataFrame:
+    """Per row and version: actual, predicted and residual (actual - predicted).
+
+    Each chunk of versions is one projection of prediction columns whose
+    results are unfolded into rows with ``inline``; the output has one row per
+    input row and version.
+    """
+    spark = rows.sparkSession
+    out = None
+    for start in range(0, len(versions), VERSIONS_PER_PASS):
+        chunk = versions[start:start + VERSIONS_PER_PASS]
+        y = F.col(label).cast("double")
+        structs = [
+            F.struct(
+                F.lit(name).alias("model_name"), F.lit(version).alias("version_name"),
+                m.prediction().alias("predicted_revenue"),
+            )
+            for name, version, m, _ in chunk
+        ]
+        part = rows.select(*keys, y.alias(label), F.inline(F.array(*structs))).withColumn(
+            "residual", F.col(label) - F.col("predicted_revenue")
+        )
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return spark.createDataFrame(
+            [], "year bigint, month bigint, revenue double, model_name string, version_name string, "
+            "predicted_revenue double, residual double"
+        )
+    return out.select(*keys, "model_name", "version_name", label, "predicted_revenue", "residual")
+
+
 def registered_models(registry: DataFrame) -> list[tuple[str, str, LinearModel, float | None]]:
     """Every distinct version with its model; the registry holds one row per version."""
     rows = distinct_versions(registry).collect()

@@ -178,6 +178,27 @@ def resubmitted_scenarios(scenarios: DataFrame, within_seconds: int = 60) -> Dat
     ).select("scenario_id", F.col("_prev_id").alias("repeats_scenario_id"))
 
 
+def best_scenario_per_planner(scored_with_planner: DataFrame) -> DataFrame:
+    """Each planner's valid scenario with the highest predicted revenue (ties: smallest id).
+
+    One aggregate keeps, per planner, the maximum of (prediction, -scenario_id);
+    a planner submitting a large share of all rows is folded map-side first.
+    """
+    valid = scored_with_planner.where(validation_reason().isNull())
+    best = valid.groupBy("planner").agg(
+        F.max(F.struct(F.col("predicted_revenue"), (-F.col("scenario_id")).alias("_neg_id"),
+                       *[F.col(c) for c in BUDGET_COLUMNS], F.col("predicted_roi"), F.col("change_pct")))
+        .alias("_best")
+    )
+    return best.select(
+        "planner", (-F.col("_best._neg_id")).alias("scenario_id"),
+        *[F.col(f"_best.{c}").alias(c) for c in BUDGET_COLUMNS],
+        F.col("_best.predicted_revenue").alias("predicted_revenue"),
+        F.col("_best.predicted_roi").alias("predicted_roi"),
+        F.col("_best.change_pct").alias("change_pct"),
+    )
+
+
 def planner_scenario_summary(scored_with_planner: DataFrame) -> DataFrame:
     """Per planner: scenarios, how many scored, mean prediction, and how many beat the baseline."""
     return scored_with_planner.groupBy("planner").agg(

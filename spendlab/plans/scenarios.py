@@ -91,6 +91,10 @@ def planner_scenario_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.planner_scenario_summary(scored(spark, folder))
 
 
+def best_scenario_per_planner(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.best_scenario_per_planner(scored(spark, folder))
+
+
 def validate_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     return ops.validate_scenarios(SourceTables(spark, folder).budget_scenarios)
 

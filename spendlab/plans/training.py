@@ -344,6 +344,12 @@ def rescore_registered_models(
     )
 
 
+def model_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual minus predicted revenue of every registered version for every complete month."""
+    versions = reg.registered_models(_registry(spark, folder))
+    return reg.version_residuals(monthly.complete_spend_and_revenue(spark, folder), versions)
+
+
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     return reg.quality_gate(_registry(spark, folder))
 

@@ -278,3 +278,29 @@ def test_scoring_binds_budgets_by_name(spark):
     x = {"search_engine": 10000, "social_media": 20000, "video": 30000, "email": 40000}
     want = model.intercept + sum(c * math.prod(x[f] for f in t.split("*")) for t, c in zip(model.terms, model.coefficients))
     assert a == b == pytest.approx(want, rel=1e-12)
+
+
+def test_best_scenario_per_planner_against_brute_force(spark):
+    got = {r["planner"]: r for r in jobs.best_scenario_per_planner(spark, SF).collect()}
+    pdf = jobs.scored(spark, SF).toPandas()
+    cols = ["searchengine", "socialmedia", "video", "email"]
+    ok = pdf[cols].notna().all(axis=1) & pdf[cols].ge(0).all(axis=1) & pdf[cols].le(100).all(axis=1) \
+        & (pdf[cols].fillna(1) % 5 == 0).all(axis=1)
+    valid = pdf[ok]
+    assert set(got) == set(valid.planner)
+    for planner, g in valid.groupby("planner"):
+        top = g.sort_values(["predicted_revenue", "scenario_id"], ascending=[False, True]).iloc[0]
+        assert got[planner]["scenario_id"] == top.scenario_id
+
+
+def test_model_residuals(spark):
+    rows = {(r["year"], r["month"], r["model_name"], r["version_name"]): r for r in training.model_residuals(spark, SF).collect()}
+    months = training._complete(spark, SF).count()
+    versions = spark.read.parquet(f"{SF}/model_versions.parquet").dropDuplicates(["model_name", "version_name"]).count()
+    assert len(rows) == months * versions
+    model = v2(spark)
+    sample = next(r for k, r in rows.items() if k[2:] == ("revenue_model", "v2"))
+    assert sample["residual"] == pytest.approx(sample["revenue"] - sample["predicted_revenue"])
+    ss = sum(r["residual"] ** 2 for k, r in rows.items() if k[2:] == ("revenue_model", "v2"))
+    r2 = training.r2_score(spark, SF).first()
+    assert model.terms and ss > 0 and r2["rows"] == months
