@@ -62,13 +62,14 @@ def channel_mix_per_month(spend_monthly: DataFrame, channels: Sequence[str] = LI
 
 
 def approx_active_campaigns_per_month(
-    spend: DataFrame, channels: Sequence[str] = LISTED_CHANNELS, relative_sd: float = 0.005
+    spend: DataFrame, channels: Sequence[str] = LISTED_CHANNELS, relative_sd: float = 0.01
 ) -> DataFrame:
     """Approximate distinct campaigns per month and listed channel (HyperLogLog++).
 
     The sketches merge map-side, so memory per group is fixed by the relative
-    error (about 48 KB at 0.5%), not by the number of campaigns; 0.5% keeps
-    even a many-sigma estimate far inside a 5% tolerance.
+    error, not by the number of campaigns. Spark keeps the registers dense, so
+    each map task ships about 12 KB per group at 1%; halving the error
+    quadruples that shuffle. At 1% a 5% miss is a five-sigma event.
     """
     rows = listed_rows(spend, channels).where(F.col("date").isNotNull() & F.col("campaign").isNotNull())
     return rows.groupBy(
