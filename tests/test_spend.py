@@ -187,3 +187,30 @@ def test_trend_only_compares_consecutive_months(spark):
     assert got[("search_engine", 2024, 3)]["previous_spend"] is None
     assert got[("social_media", 2024, 1)]["previous_spend"] is None
     assert got[("email", 2024, 1)]["previous_spend"] == 0 and got[("email", 2024, 1)]["change_pct"] is None
+
+
+def test_monthly_pivot_matches_brute_force_on_random_rows(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    channels = st.sampled_from(["search_engine", "social_media", "video", "email", "Video", " email", "display", None])
+    dates = st.one_of(st.none(), st.dates(min_value=dt.date(2023, 11, 1), max_value=dt.date(2024, 2, 28)))
+    costs = st.one_of(st.none(), st.integers(min_value=-50, max_value=500))
+    row = st.tuples(st.sampled_from(["a", "b", None]), channels, dates, costs)
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=60))
+    def check(rows):
+        df = spend_rows(spark, [(c, ch, d, 1, cost, 1) for c, ch, d, cost in rows])
+        got = {(r["year"], r["month"]): tuple(r[c] for c in ("search_engine", "social_media", "video", "email"))
+               for r in spend.spend_per_month(df).collect()}
+        want = {}
+        for _, ch, d, cost in rows:
+            key = (d.year, d.month) if d else (None, None)
+            sums = want.setdefault(key, [None] * 4)
+            if ch in ("search_engine", "social_media", "video", "email") and cost is not None:
+                i = ("search_engine", "social_media", "video", "email").index(ch)
+                sums[i] = (sums[i] or 0) + cost
+        assert got == {k: tuple(v) for k, v in want.items()}
+
+    check()
