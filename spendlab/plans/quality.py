@@ -1,4 +1,4 @@
-"""Data-quality, metric and loading jobs over the source tables.
+"""Data-quality jobs: audits of the spend and revenue inputs and their quarantines.
 
 Jobs that set rows aside publish them as quarantine tables next to the other
 derived tables and return the report the caller asked for.
@@ -7,64 +7,18 @@ derived tables and return the report the caller asked for.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spendlab.operators import audit, metrics
-from spendlab.operators import spend as spend_ops
+from spendlab.operators import audit
 from spendlab.operators.ordering import materialize
 from spendlab.session import workspace
-from spendlab.sources import landed_csv as csv
-from spendlab.sources.store import append_rows, current_location, publish_table
-from spendlab.sources.tables import SourceTables, row_counts as count_tables
+from spendlab.sources.store import publish_table
+from spendlab.sources.tables import SourceTables
 
 
 def _tables(spark: SparkSession, root: str | None) -> str:
     return f"{root or workspace(spark)}/tables"
 
 
-def row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count of every source table of the project."""
-    return count_tables(spark, folder)
-
-
-# ------------------------------------------------------------ spend metrics
-
-
-def campaign_month_spend(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.campaign_month_spend(SourceTables(spark, folder).campaign_spend)
-
-
-def channel_efficiency_per_month(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.channel_efficiency_per_month(SourceTables(spark, folder).campaign_spend)
-
-
-def channel_mix_per_month(spark: SparkSession, folder: str) -> DataFrame:
-    spend = SourceTables(spark, folder).campaign_spend
-    return metrics.channel_mix_per_month(spend_ops.spend_per_month(spend))
-
-
-def approx_active_campaigns_per_month(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.approx_active_campaigns_per_month(SourceTables(spark, folder).campaign_spend)
-
-
-def approx_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.approx_cost_quantiles(SourceTables(spark, folder).campaign_spend)
-
-
-def revenue_per_spend_dollar(spark: SparkSession, folder: str) -> DataFrame:
-    src = SourceTables(spark, folder)
-    return metrics.revenue_per_spend_dollar(
-        spend_ops.spend_and_revenue_per_month(src.campaign_spend, src.monthly_revenue)
-    )
-
-
-def channel_spend_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.channel_spend_trend(spend_ops.spend_per_month(SourceTables(spark, folder).campaign_spend))
-
-
-# ------------------------------------------------------------ audits
-
-
 def channel_spelling_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.channel_spelling_audit(SourceTables(spark, folder).campaign_spend)
 
@@ -98,92 +52,3 @@ def validate_monthly_revenue(spark: SparkSession, folder: str, root: str | None
     counts, quarantined, _ = audit.validate_monthly_revenue(SourceTables(spark, folder).monthly_revenue)
     publish_table(quarantined, _tables(spark, root), "monthly_revenue_quarantine")
     return counts
-
-
-# ------------------------------------------------------------ landed CSV loads
-
-
-def _load_stage(spark: SparkSession, folder: str, stage: csv.Stage, root: str | None) -> DataFrame:
-    """Validate a stage's landed lines, then load the files not loaded before.
-
-    Returns every valid data line of the landing. Bad lines go to the
-    quarantine table and valid rows to the stage's table, but only for files
-    missing from the ``csv_load_history`` table; the loaded files are recorded
-    there after their rows are written, so a rerun skips them.
-    """
-    lines = SourceTables(spark, folder).landed_csv_lines
-    parsed = materialize(csv.parse_stage_lines(lines, stage))
-    tables = _tables(spark, root)
-    history = current_location(spark, "csv_load_history")
-    fresh = parsed
-    if history is not None:
-        done = spark.read.parquet(history).where(F.col("stage") == stage.name).select("file_name")
-        fresh = parsed.join(done, "file_name", "left_anti")
-    bad = fresh.where(F.col("reason").isNotNull()).select("stage", "file_name", "line_no", "line", "reason")
-    append_rows(bad, tables, "csv_quarantine")
-    loaded = fresh.where(F.col("reason").isNull()).select(
-        *[f.name for f in stage.fields], F.current_timestamp().alias("loaded_at")
-    )
-    append_rows(loaded if stage is csv.CAMPAIGN_SPEND_STAGE else loaded.drop("loaded_at"), tables, stage.name)
-    files = fresh.select("stage", "file_name").distinct().withColumn("loaded_at", F.current_timestamp())
-    append_rows(files, tables, "csv_load_history")
-    return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *[f.name for f in stage.fields])
-
-
-def load_campaign_spend_csv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Validate landed campaign-spend lines, quarantine the bad ones, append the valid rows."""
-    return _load_stage(spark, folder, csv.CAMPAIGN_SPEND_STAGE, root)
-
-
-def load_monthly_revenue_csv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Validate landed revenue lines, quarantine the bad ones, append the valid rows."""
-    return _load_stage(spark, folder, csv.MONTHLY_REVENUE_STAGE, root)
-
-
-def csv_bad_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Every bad landed data line with its reason, published as the quarantine table."""
-    bad = csv.bad_lines(SourceTables(spark, folder).landed_csv_lines)
-    return publish_table(bad, _tables(spark, root), "csv_bad_lines")
-
-
-def csv_strict_load_status(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Load each stage all-or-nothing: a stage with any bad line leaves its table untouched.
-
-    The per-stage status is a two-row aggregate; each stage that passes is
-    appended in a single write job, so its rows become visible in one commit.
-    """
-    lines = SourceTables(spark, folder).landed_csv_lines
-    stages = list(csv.STAGES.values())
-    # Each stage is parsed once; its status and its rows both come from that parse.
-    parsed = {s.name: materialize(csv.parse_stage_lines(lines, s)) for s in stages}
-    status = materialize(csv.status_of(lines, list(parsed.values())))
-    tables = _tables(spark, root)
-    for row in status.where(F.col("loaded")).collect():
-        stage = csv.STAGES.get(row["stage"])
-        if stage is None:
-            continue
-        rows = parsed[stage.name].select(*[f.name for f in stage.fields])
-        if stage is csv.CAMPAIGN_SPEND_STAGE:
-            rows = rows.withColumn("loaded_at", F.current_timestamp())
-        append_rows(rows, tables, f"{stage.name}_strict")
-    return status
-
-
-# ------------------------------------------------------------ export and merge
-
-
-def export_features_parquet(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Publish the training rows as a Parquet export and read the export back.
-
-    Each export is a new folder under ``<root>/exports``; the catalog table
-    ``spendlab_exports.marketing_budgets_features`` points at the latest one.
-    """
-    src = SourceTables(spark, folder)
-    features = spend_ops.budget_features(
-        spend_ops.spend_and_revenue_per_month(src.campaign_spend, src.monthly_revenue)
-    ).select(
-        F.col("search_engine").cast("bigint"), F.col("social_media").cast("bigint"),
-        F.col("video").cast("bigint"), F.col("email").cast("bigint"), F.col("revenue").cast("double"),
-    )
-    base = root or workspace(spark)
-    return publish_table(features, f"{base}/exports", "marketing_budgets_features", database="spendlab_exports")

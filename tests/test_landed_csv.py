@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import ODD, SF
-from spendlab.plans import quality
+from spendlab.plans import loads
 from spendlab.sources import landed_csv as lc
 from spendlab.sources.store import current_location
 
@@ -60,10 +60,10 @@ def test_loads_and_quarantine_match_brute_force(spark, folder, root):
             want_bad[key] = reason
         else:
             want_good[key] = values
-    got_bad = {(r["file_name"], r["line_no"]): r["reason"] for r in quality.csv_bad_lines(spark, folder, root=root).collect()}
+    got_bad = {(r["file_name"], r["line_no"]): r["reason"] for r in loads.csv_bad_lines(spark, folder, root=root).collect()}
     assert got_bad == want_bad
     got_good = {}
-    for job in (quality.load_campaign_spend_csv, quality.load_monthly_revenue_csv):
+    for job in (loads.load_campaign_spend_csv, loads.load_monthly_revenue_csv):
         for r in job(spark, folder, root=root).collect():
             values = tuple(r)[2:]
             got_good[(r["file_name"], r["line_no"])] = values
@@ -113,7 +113,7 @@ def test_edge_lines(spark):
 
 
 def test_strict_load_leaves_tables_unchanged_on_abort(spark, root):
-    status = {r["stage"]: r for r in quality.csv_strict_load_status(spark, SF, root=root).collect()}
+    status = {r["stage"]: r for r in loads.csv_strict_load_status(spark, SF, root=root).collect()}
     for stage, r in status.items():
         location = current_location(spark, f"{stage}_strict")
         if r["loaded"]:
@@ -165,8 +165,8 @@ def test_quoted_fields_round_trip(spark):
 def test_reloading_skips_files_already_loaded(spark, root):
     from spendlab.sources.store import current_table
 
-    first = quality.load_monthly_revenue_csv(spark, SF, root=root).count()
+    first = loads.load_monthly_revenue_csv(spark, SF, root=root).count()
     loaded = current_table(spark, "monthly_revenue").count()
-    again = quality.load_monthly_revenue_csv(spark, SF, root=root).count()
+    again = loads.load_monthly_revenue_csv(spark, SF, root=root).count()
     assert first == again == loaded
     assert current_table(spark, "monthly_revenue").count() == loaded

@@ -6,7 +6,8 @@ import re
 
 from conftest import SF
 from spendlab.operators import spend
-from spendlab.plans import monthly, quality, scenarios
+from spendlab.plans import metrics as metrics_jobs
+from spendlab.plans import monthly, scenarios
 from spendlab.sources import landed_csv as lc
 
 
@@ -33,7 +34,7 @@ def test_monthly_pivot_reads_three_columns_and_shuffles_once(spark):
 
 
 def test_listed_channel_filter_reaches_the_scan(spark):
-    plan = plan_of(quality.channel_efficiency_per_month(spark, SF))
+    plan = plan_of(metrics_jobs.channel_efficiency_per_month(spark, SF))
     assert re.search(r"PushedFilters: \[.*In\(channel, \[", plan)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from oracle import assert_same_rows, canonical, duck
 from conftest import ODD, SF
 from spendlab.operators import audit, metrics, spend
-from spendlab.plans import incremental, monthly, quality
+from spendlab.plans import incremental, loads, monthly, quality
+from spendlab.plans import metrics as metrics_jobs
 
 FOLDERS = [SF, ODD]
 
@@ -16,15 +17,15 @@ QUERIES = {
     "spend_and_revenue_sql": (monthly.spend_and_revenue_sql, spend.SPEND_AND_REVENUE_PER_MONTH_SQL),
     "incomplete_months": (monthly.incomplete_months, spend.INCOMPLETE_MONTHS_SQL),
     "unmatched_months": (monthly.unmatched_months, spend.UNMATCHED_MONTHS_SQL),
-    "campaign_month_spend": (quality.campaign_month_spend, metrics.CAMPAIGN_MONTH_SPEND_SQL),
-    "channel_efficiency_per_month": (quality.channel_efficiency_per_month, metrics.CHANNEL_EFFICIENCY_PER_MONTH_SQL),
-    "channel_mix_per_month": (quality.channel_mix_per_month, metrics.CHANNEL_MIX_PER_MONTH_SQL),
+    "campaign_month_spend": (metrics_jobs.campaign_month_spend, metrics.CAMPAIGN_MONTH_SPEND_SQL),
+    "channel_efficiency_per_month": (metrics_jobs.channel_efficiency_per_month, metrics.CHANNEL_EFFICIENCY_PER_MONTH_SQL),
+    "channel_mix_per_month": (metrics_jobs.channel_mix_per_month, metrics.CHANNEL_MIX_PER_MONTH_SQL),
     "channel_spelling_audit": (quality.channel_spelling_audit, audit.CHANNEL_SPELLING_AUDIT_SQL),
     "unlisted_channel_spend": (quality.unlisted_channel_spend, audit.UNLISTED_CHANNEL_SPEND_SQL),
     "duplicate_spend_rows": (quality.duplicate_spend_rows, audit.DUPLICATE_SPEND_ROWS_SQL),
     "late_arrivals_per_month": (quality.late_arrivals_per_month, audit.LATE_ARRIVALS_PER_MONTH_SQL),
-    "revenue_per_spend_dollar": (quality.revenue_per_spend_dollar, metrics.REVENUE_PER_SPEND_DOLLAR_SQL),
-    "channel_spend_trend": (quality.channel_spend_trend, metrics.CHANNEL_SPEND_TREND_SQL),
+    "revenue_per_spend_dollar": (metrics_jobs.revenue_per_spend_dollar, metrics.REVENUE_PER_SPEND_DOLLAR_SQL),
+    "channel_spend_trend": (metrics_jobs.channel_spend_trend, metrics.CHANNEL_SPEND_TREND_SQL),
 }
 
 WRITING = {
@@ -33,7 +34,7 @@ WRITING = {
     "budget_features": (monthly.budget_features, spend.BUDGET_FEATURES_SQL),
     "validate_campaign_spend": (quality.validate_campaign_spend, audit.VALIDATE_CAMPAIGN_SPEND_SQL),
     "validate_monthly_revenue": (quality.validate_monthly_revenue, audit.VALIDATE_MONTHLY_REVENUE_SQL),
-    "export_features_parquet": (quality.export_features_parquet, spend.BUDGET_FEATURES_SQL),
+    "export_features_parquet": (loads.export_features_parquet, spend.BUDGET_FEATURES_SQL),
     "upsert_spend_and_revenue": (incremental.upsert_spend_and_revenue, spend.SPEND_AND_REVENUE_PER_MONTH_SQL),
 }
 
@@ -156,13 +157,13 @@ def test_approximate_metrics_stay_within_bounds(spark):
         for r in listed.where(F.col("date").isNotNull() & F.col("campaign").isNotNull())
         .groupBy(F.year("date"), F.month("date"), "channel").agg(F.countDistinct("campaign")).collect()
     }
-    for r in quality.approx_active_campaigns_per_month(spark, SF).collect():
+    for r in metrics_jobs.approx_active_campaigns_per_month(spark, SF).collect():
         e = exact[(r["year"], r["month"], r["channel"])]
         assert abs(r["campaigns"] - e) <= 0.05 * e
     costs = {}
     for r in listed.where(F.col("total_cost").isNotNull()).select("channel", "total_cost").collect():
         costs.setdefault(r[0], []).append(r[1])
-    for r in quality.approx_cost_quantiles(spark, SF).collect():
+    for r in metrics_jobs.approx_cost_quantiles(spark, SF).collect():
         values = sorted(costs[r["channel"]])
         n = len(values)
         assert r["rows"] == n
@@ -172,7 +173,7 @@ def test_approximate_metrics_stay_within_bounds(spark):
 
 
 def test_row_counts(spark):
-    got = {r["table_name"]: r["row_count"] for r in quality.row_counts(spark, SF).collect()}
+    got = {r["table_name"]: r["row_count"] for r in metrics_jobs.row_counts(spark, SF).collect()}
     con = duck(SF)
     for name, count in got.items():
         assert count == con.execute(f"SELECT count(*) FROM {name}").fetchone()[0]
