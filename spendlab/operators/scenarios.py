@@ -52,7 +52,9 @@ def score(scenarios: DataFrame, model: LinearModel, baseline_roi: Column | None
     out = scenarios.withColumn("predicted_revenue", predicted_revenue(model))
     out = out.withColumn("predicted_roi", predicted_roi("predicted_revenue"))
     if baseline_roi is not None:
-        out = out.withColumn("change_pct", percent_change("predicted_roi", baseline_roi))
+        # Bound once, so a scalar-subquery baseline is evaluated once.
+        out = out.withColumn("_baseline", baseline_roi)
+        out = out.withColumn("change_pct", percent_change("predicted_roi", "_baseline")).drop("_baseline")
     return out
 
 
