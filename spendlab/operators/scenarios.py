@@ -17,6 +17,7 @@ from spendlab.config import (
     BUDGET_COLUMNS,
     BUDGET_UNIT,
     CHANNELS,
+    ROI_UNIT,
     SLIDER_MAX,
     SLIDER_MIN,
     SLIDER_STEP,
@@ -47,10 +48,20 @@ def predicted_revenue(model: LinearModel, unit: float = BUDGET_UNIT) -> Column:
     return F.when(all_budgets_present(), pred)
 
 
-def score(scenarios: DataFrame, model: LinearModel, baseline_roi: Column | None = None) -> DataFrame:
-    """Add predicted_revenue, predicted_roi and change_pct (against ``baseline_roi``)."""
-    out = scenarios.withColumn("predicted_revenue", predicted_revenue(model))
-    out = out.withColumn("predicted_roi", predicted_roi("predicted_revenue"))
+def score(
+    scenarios: DataFrame,
+    model: LinearModel,
+    baseline_roi: Column | None = None,
+    roi_unit: int = ROI_UNIT,
+    budget_unit: float = BUDGET_UNIT,
+) -> DataFrame:
+    """Add predicted_revenue (signed), predicted_roi and change_pct (against ``baseline_roi``).
+
+    Budgets are multiplied by ``budget_unit`` to give dollars; the ROI is the
+    absolute rounded prediction in units of ``roi_unit`` dollars.
+    """
+    out = scenarios.withColumn("predicted_revenue", predicted_revenue(model, budget_unit))
+    out = out.withColumn("predicted_roi", predicted_roi("predicted_revenue", roi_unit))
     if baseline_roi is not None:
         # Bound once, so a scalar-subquery baseline is evaluated once.
         out = out.withColumn("_baseline", baseline_roi)

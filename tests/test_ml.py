@@ -205,3 +205,12 @@ def test_cross_validator_agrees_with_fold_sums(spark):
         estimator=revenue_pipeline(), estimatorParamMaps=ParamGridBuilder().build(),
         evaluator=RegressionEvaluator(labelCol="revenue", metricName="r2"), numFolds=10, foldCol="fold0")
     assert validator.fit(data).avgMetrics[0] == pytest.approx(mine, rel=1e-7)
+
+
+def test_contiguous_folds_follow_the_given_order(spark):
+    rows = training._complete(spark, SF)
+    folded = assign_folds(rows, COLS, 10, contiguous_by=[F.col("year"), F.col("month")]).orderBy("year", "month").collect()
+    folds = [r["fold"] for r in folded]
+    assert folds == sorted(folds) and set(folds) == set(range(1, 11))
+    sizes = [folds.count(k) for k in range(1, 11)]
+    assert max(sizes) - min(sizes) <= 1

@@ -304,3 +304,12 @@ def test_model_residuals(spark):
     ss = sum(r["residual"] ** 2 for k, r in rows.items() if k[2:] == ("revenue_model", "v2"))
     r2 = training.r2_score(spark, SF).first()
     assert model.terms and ss > 0 and r2["rows"] == months
+
+
+def test_latest_roi_with_an_order_column(spark):
+    # Made-up two-year history where calendar order alone would pick the wrong June.
+    rows = [("June", 1, 1, 1, 1, 3.0, 202306), ("January", 1, 1, 1, 1, 5.0, 202401)]
+    wide = spark.createDataFrame(rows, HISTORY_DDL + ", period int")
+    long = history.unpivot_budgets(wide, ["month", "roi", "period"])
+    assert history.latest_roi(long).first()["roi"] == 3.0
+    assert history.latest_roi(long, "period").first()["roi"] == 5.0
