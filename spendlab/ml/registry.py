@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from spendlab.config import DEFAULT_TEST_THRESHOLD, DEFAULT_TRAIN_THRESHOLD
 from spendlab.functions.columns import nan_to_null, passes_gate
+from spendlab.ml.features import term_column
 from spendlab.ml.regression import LinearModel, r2_columns, r2_from
 from spendlab.sources.store import new_version_path, write_version
 
@@ -42,10 +43,6 @@ REGISTRY_SCHEMA = T.StructType(
     ]
 )
 
-# Versions scored per pass when a job evaluates many versions at once.
-VERSIONS_PER_PASS = 64
-
-
 class ModelVersionNotFound(KeyError):
     pass
 
@@ -276,83 +273,83 @@ def register_sql_function(spark: SparkSession, model: LinearModel, function_name
     return function_name
 
 
-def score_versions(
+def version_predictions(
     rows: DataFrame,
-    versions: Sequence[tuple[str, str, LinearModel, float | None]],
+    registry: DataFrame,
+    keys: Sequence[str] = ("year", "month"),
     label: str = "revenue",
 ) -> DataFrame:
-    """R² and row count of several versions over the same rows, in one pass per chunk.
+    """Prediction of every registered version for every row, one output row per pair.
 
-    ``versions`` holds (model_name, version_name, model, recorded_test_r2).
-    Each chunk of versions becomes one projection of prediction columns and
-    one aggregate; the per-version results are unfolded with ``inline``.
+    The registry stays distributed: each version becomes one row per term
+    (term, coefficient). Each input row becomes one row per distinct term with
+    the term's value, a month-grain table that is broadcast; the two are joined
+    on the term and summed per (version, row). Only the distinct term names,
+    bounded by the number of monomials of the inputs, reach the driver.
     """
-    spark = rows.sparkSession
-    out = None
-    for start in range(0, len(versions), VERSIONS_PER_PASS):
-        chunk = versions[start:start + VERSIONS_PER_PASS]
-        preds = [m.prediction().alias(f"_p{i}") for i, (_, _, m, _) in enumerate(chunk)]
-        scored = rows.select(F.col(label).cast("double").alias("_y"), *preds)
-        aggs = []
-        for i in range(len(chunk)):
-            cols = r2_columns("_y", f"_p{i}")
-            aggs += [c.alias(f"{name}{i}") for c, name in zip(cols, ("rows", "sse", "sst"))]
-        agg = scored.agg(*aggs)
-        structs = [
-            F.struct(
-                F.lit(name).alias("model_name"), F.lit(version).alias("version_name"),
-                F.col(f"rows{i}").cast("bigint").alias("rows"),
-                r2_from(F.col(f"sse{i}"), F.col(f"sst{i}")).alias("r2"),
-                F.lit(recorded).cast("double").alias("recorded_test_r2"),
-            )
-            for i, (name, version, _, recorded) in enumerate(chunk)
-        ]
-        part = agg.select(F.inline(F.array(*structs)))
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return spark.createDataFrame([], "model_name string, version_name string, rows bigint, r2 double, recorded_test_r2 double")
-    return out
-
-
-def version_residuals(
+    versions = distinct_versions(registry)
+    version_terms = versions.select(
+        *VERSION_KEYS, "intercept",
+        F.explode(F.arrays_zip(F.col("terms").alias("term"), F.col("coefficients").alias("coefficient"))).alias("_tc"),
+    ).select(*VERSION_KEYS, "intercept", F.col("_tc.term").alias("term"), F.col("_tc.coefficient").alias("coefficient"))
+    names = sorted(r["term"] for r in version_terms.select("term").distinct().collect())
+    inputs = sorted({f for t in names for f in t.split("*")})
+    missing = [i for i in inputs if i not in rows.columns]
+    if missing:
+        raise ValueError(f"registered terms use inputs {missing} that the rows do not have")
+    values = {i: F.col(i).cast("double") for i in inputs}
+    per_term = F.array(*[F.struct(F.lit(t).alias("term"), term_column(t, values).alias("value")) for t in names])
+    row_terms = rows.select(*keys, F.col(label).cast("double").alias(label), F.explode(per_term).alias("_rt")).select(
+        *keys, label, F.col("_rt.term").alias("term"), F.col("_rt.value").alias("value")
+    )
+    pairs = version_terms.join(F.broadcast(row_terms), "term")
+    return pairs.groupBy(*VERSION_KEYS, *keys).agg(
+        (F.first("intercept") + F.sum(F.col("coefficient") * F.col("value"))).alias("predicted_revenue"),
+        F.first(label).alias(label),
+    )
+
+
+def score_registry(rows: DataFrame, registry: DataFrame, label: str = "revenue") -> DataFrame:
+    """Rows used, R² and recorded test R² of every registered version over ``rows``."""
+    preds = version_predictions(rows, registry, label=label)
+    scored = preds.groupBy(*VERSION_KEYS).agg(*r2_columns(label, "predicted_revenue")).select(
+        *VERSION_KEYS, F.col("rows").cast("bigint").alias("rows"), r2_from(F.col("sse"), F.col("sst")).alias("r2")
+    )
+    recorded = distinct_versions(registry).select(*VERSION_KEYS, F.col("test_r2").alias("recorded_test_r2"))
+    return recorded.join(scored, VERSION_KEYS, "left").select(
+        *VERSION_KEYS, F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.col("r2"), F.lit(float("nan"))).alias("r2"), "recorded_test_r2",
+    )
+
+
+def score_versions(
     rows: DataFrame,
     versions: Sequence[tuple[str, str, LinearModel, float | None]],
-    keys: Sequence[str] = ("year", "month"),
     label: str = "revenue",
 ) -> DataFrame:
-    """Per row and version: actual, predicted and residual (actual - predicted).
+    """R² and row count of a few named versions over the same rows, in one pass.
 
-    Each chunk of versions is one projection of prediction columns whose
-    results are unfolded into rows with ``inline``; the output has one row per
-    input row and version.
+    For scoring every registered version use ``score_registry``, which keeps the
+    registry distributed.
     """
     spark = rows.sparkSession
-    out = None
-    for start in range(0, len(versions), VERSIONS_PER_PASS):
-        chunk = versions[start:start + VERSIONS_PER_PASS]
-        y = F.col(label).cast("double")
-        structs = [
-            F.struct(
-                F.lit(name).alias("model_name"), F.lit(version).alias("version_name"),
-                m.prediction().alias("predicted_revenue"),
-            )
-            for name, version, m, _ in chunk
-        ]
-        part = rows.select(*keys, y.alias(label), F.inline(F.array(*structs))).withColumn(
-            "residual", F.col(label) - F.col("predicted_revenue")
-        )
-        out = part if out is None else out.unionByName(part)
-    if out is None:
+    if not versions:
         return spark.createDataFrame(
-            [], "year bigint, month bigint, revenue double, model_name string, version_name string, "
-            "predicted_revenue double, residual double"
+            [], "model_name string, version_name string, rows bigint, r2 double, recorded_test_r2 double"
         )
-    return out.select(*keys, "model_name", "version_name", label, "predicted_revenue", "residual")
-
-
-def registered_models(registry: DataFrame) -> list[tuple[str, str, LinearModel, float | None]]:
-    """Every distinct version with its model; the registry holds one row per version."""
-    rows = distinct_versions(registry).collect()
-    return [
-        (r["model_name"], r["version_name"], model_from_row(r), r["test_r2"]) for r in rows
+    preds = [m.prediction().alias(f"_p{i}") for i, (_, _, m, _) in enumerate(versions)]
+    scored = rows.select(F.col(label).cast("double").alias("_y"), *preds)
+    aggs = []
+    for i in range(len(versions)):
+        cols = r2_columns("_y", f"_p{i}")
+        aggs += [c.alias(f"{name}{i}") for c, name in zip(cols, ("rows", "sse", "sst"))]
+    structs = [
+        F.struct(
+            F.lit(name).alias("model_name"), F.lit(version).alias("version_name"),
+            F.col(f"rows{i}").cast("bigint").alias("rows"),
+            r2_from(F.col(f"sse{i}"), F.col(f"sst{i}")).alias("r2"),
+            F.lit(recorded).cast("double").alias("recorded_test_r2"),
+        )
+        for i, (name, version, _, recorded) in enumerate(versions)
     ]
+    return scored.agg(*aggs).select(F.inline(F.array(*structs)))

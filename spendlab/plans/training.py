@@ -336,8 +336,7 @@ def rescore_registered_models(
     spark: SparkSession, folder: str, threshold: float = DEFAULT_TEST_THRESHOLD
 ) -> DataFrame:
     """Every registered version scored on the current complete months."""
-    versions = reg.registered_models(_registry(spark, folder))
-    scored = reg.score_versions(_complete(spark, folder), versions)
+    scored = reg.score_registry(_complete(spark, folder), _registry(spark, folder))
     return scored.select(
         "model_name", "version_name", "rows", "r2", "recorded_test_r2",
         passes_gate("r2", threshold).alias("still_passes"),
@@ -346,8 +345,11 @@ def rescore_registered_models(
 
 def model_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Actual minus predicted revenue of every registered version for every complete month."""
-    versions = reg.registered_models(_registry(spark, folder))
-    return reg.version_residuals(monthly.complete_spend_and_revenue(spark, folder), versions)
+    preds = reg.version_predictions(monthly.complete_spend_and_revenue(spark, folder), _registry(spark, folder))
+    return preds.select(
+        "year", "month", "model_name", "version_name", "revenue", "predicted_revenue",
+        (F.col("revenue") - F.col("predicted_revenue")).alias("residual"),
+    )
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:

@@ -313,3 +313,16 @@ def test_latest_roi_with_an_order_column(spark):
     long = history.unpivot_budgets(wide, ["month", "roi", "period"])
     assert history.latest_roi(long).first()["roi"] == 3.0
     assert history.latest_roi(long, "period").first()["roi"] == 5.0
+
+
+def test_distributed_registry_scoring_matches_expressions(spark):
+    registry = spark.read.parquet(f"{SF}/model_versions.parquet")
+    rows = training._complete(spark, SF)
+    versions = [(r["model_name"], r["version_name"], reg.model_from_row(r), r["test_r2"])
+                for r in reg.distinct_versions(registry).collect()]
+    direct = {(r[0], r[1]): r for r in reg.score_versions(rows, versions).collect()}
+    joined = {(r[0], r[1]): r for r in reg.score_registry(rows, registry).collect()}
+    assert direct.keys() == joined.keys()
+    for key, r in direct.items():
+        assert joined[key]["rows"] == r["rows"]
+        assert joined[key]["r2"] == pytest.approx(r["r2"], rel=1e-9)
