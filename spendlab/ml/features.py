@@ -92,7 +92,7 @@ def standard_scale(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 # Reference SQL (DuckDB dialect): the expansion over the complete months.
 def _poly_sql() -> str:
-    from spendlab.operators.spend import SPEND_AND_REVENUE_PER_MONTH_SQL
+    from spendlab.operators.spend import SPEND_AND_REVENUE_PER_MONTH_SQL, sql_is_nan
 
     cols = ", ".join(
         f"CAST({a} AS DOUBLE) * CAST({b} AS DOUBLE) AS p_{a}_{b}"
@@ -103,7 +103,7 @@ def _poly_sql() -> str:
 SELECT year, month, revenue, {inputs}, {cols}
 FROM ({SPEND_AND_REVENUE_PER_MONTH_SQL}) j
 WHERE search_engine IS NOT NULL AND social_media IS NOT NULL AND video IS NOT NULL
-  AND email IS NOT NULL AND revenue IS NOT NULL AND NOT isnan(revenue)
+  AND email IS NOT NULL AND revenue IS NOT NULL AND NOT {sql_is_nan("revenue")}
 """
 
 

@@ -353,3 +353,32 @@ def score_versions(
         for i, (name, version, _, recorded) in enumerate(versions)
     ]
     return scored.agg(*aggs).select(F.inline(F.array(*structs)))
+
+
+# Reference SQL (DuckDB dialect) over the source registry, used by the tests.
+def _passes_sql(column: str, threshold: float = DEFAULT_TRAIN_THRESHOLD) -> str:
+    from spendlab.operators.spend import sql_is_nan
+
+    return f"coalesce({column} IS NOT NULL AND NOT {sql_is_nan(column)} AND {column} >= {threshold}, false)"
+
+
+QUALITY_GATE_SQL = f"""
+SELECT model_name, version_name, any_value(train_r2) AS train_r2, any_value(test_r2) AS test_r2,
+       bool_and({_passes_sql("train_r2")} AND {_passes_sql("test_r2", DEFAULT_TEST_THRESHOLD)}) AS passes
+FROM model_versions GROUP BY model_name, version_name
+"""
+
+CURRENT_MODEL_VERSION_SQL = f"""
+SELECT model_name, arg_max(version_name, (logged_at, version_name)) AS version_name, max(logged_at) AS logged_at
+FROM model_versions
+WHERE {_passes_sql("train_r2")} AND {_passes_sql("test_r2", DEFAULT_TEST_THRESHOLD)}
+GROUP BY model_name
+"""
+
+LIST_MODELS_SQL = """
+SELECT model_name, count(DISTINCT version_name) AS versions,
+       arg_max(version_name, (logged_at, version_name)) AS latest_version, max(logged_at) AS latest_logged_at
+FROM model_versions GROUP BY model_name
+"""
+
+DELETE_MODEL_SQL = "SELECT * FROM model_versions WHERE model_name IS DISTINCT FROM 'mix_model'"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spendlab.config import LISTED_CHANNELS
 from spendlab.functions.columns import channel_code, is_listed, month_of, year_of
+from spendlab.operators.spend import sql_is_nan
 
 SPEND_COLUMNS = ["campaign", "channel", "date", "total_clicks", "total_cost", "ads_served", "loaded_at"]
 REVENUE_COLUMNS = ["year", "month", "revenue"]
@@ -224,14 +225,14 @@ SELECT check_name, CAST(failing_rows AS BIGINT) AS failing_rows FROM (
   UNION ALL SELECT 'repeated_row', coalesce(sum(copies - 1), 0) FROM c) t
 """
 
-VALIDATE_MONTHLY_REVENUE_SQL = """
+VALIDATE_MONTHLY_REVENUE_SQL = f"""
 WITH c AS (SELECT *, count(*) AS copies FROM monthly_revenue GROUP BY ALL)
 SELECT check_name, CAST(failing_rows AS BIGINT) AS failing_rows FROM (
   SELECT 'null_year' AS check_name, coalesce(sum(copies) FILTER (WHERE year IS NULL), 0) AS failing_rows FROM c
   UNION ALL SELECT 'null_month', coalesce(sum(copies) FILTER (WHERE month IS NULL), 0) FROM c
   UNION ALL SELECT 'month_out_of_range', coalesce(sum(copies) FILTER (WHERE month < 1 OR month > 12), 0) FROM c
   UNION ALL SELECT 'null_revenue', coalesce(sum(copies) FILTER (WHERE revenue IS NULL), 0) FROM c
-  UNION ALL SELECT 'nan_revenue', coalesce(sum(copies) FILTER (WHERE isnan(revenue)), 0) FROM c
+  UNION ALL SELECT 'nan_revenue', coalesce(sum(copies) FILTER (WHERE {sql_is_nan("revenue")}), 0) FROM c
   UNION ALL SELECT 'negative_revenue', coalesce(sum(copies) FILTER (WHERE revenue < 0), 0) FROM c
   UNION ALL SELECT 'repeated_row', coalesce(sum(copies - 1), 0) FROM c) t
 """

@@ -158,6 +158,14 @@ def spend_and_revenue_sql(
 
 
 # Reference SQL (DuckDB dialect) over the source tables, used by the tests.
+
+
+def sql_is_nan(column: str) -> str:
+    """NaN test for the reference SQL that DuckDB cannot fold away from Parquet
+    statistics, which leave NaN out of a column's min and max."""
+    return f"(lower(CAST({column} AS VARCHAR)) = 'nan')"
+
+
 SPEND_BY_MONTH_CHANNEL_SQL = """
 SELECT CAST(year(date) AS BIGINT) AS year, CAST(month(date) AS BIGINT) AS month, channel,
        CAST(SUM(total_cost) AS BIGINT) AS total_cost
@@ -173,9 +181,9 @@ SELECT CAST(year(date) AS BIGINT) AS year, CAST(month(date) AS BIGINT) AS month,
 FROM campaign_spend GROUP BY 1, 2
 """
 
-REVENUE_BY_MONTH_SQL = """
+REVENUE_BY_MONTH_SQL = f"""
 SELECT year, month,
-       CASE WHEN bool_or(isnan(revenue)) THEN CAST('NaN' AS DOUBLE) ELSE SUM(revenue) END AS revenue
+       CASE WHEN bool_or({sql_is_nan("revenue")}) THEN CAST('NaN' AS DOUBLE) ELSE SUM(revenue) END AS revenue
 FROM monthly_revenue GROUP BY 1, 2
 """
 
@@ -189,7 +197,7 @@ BUDGET_FEATURES_SQL = f"""
 SELECT search_engine, social_media, video, email, revenue
 FROM ({SPEND_AND_REVENUE_PER_MONTH_SQL}) j
 WHERE search_engine IS NOT NULL AND social_media IS NOT NULL AND video IS NOT NULL
-  AND email IS NOT NULL AND revenue IS NOT NULL AND NOT isnan(revenue)
+  AND email IS NOT NULL AND revenue IS NOT NULL AND NOT {sql_is_nan("revenue")}
 """
 
 INCOMPLETE_MONTHS_SQL = f"""
@@ -198,10 +206,10 @@ SELECT year, month,
                     CASE WHEN social_media IS NULL THEN 'social_media' END,
                     CASE WHEN video IS NULL THEN 'video' END,
                     CASE WHEN email IS NULL THEN 'email' END,
-                    CASE WHEN revenue IS NULL OR isnan(revenue) THEN 'revenue' END], lambda x: x IS NOT NULL) AS missing
+                    CASE WHEN revenue IS NULL OR {sql_is_nan("revenue")} THEN 'revenue' END], lambda x: x IS NOT NULL) AS missing
 FROM ({SPEND_AND_REVENUE_PER_MONTH_SQL}) j
 WHERE search_engine IS NULL OR social_media IS NULL OR video IS NULL OR email IS NULL
-   OR revenue IS NULL OR isnan(revenue)
+   OR revenue IS NULL OR {sql_is_nan("revenue")}
 """
 
 UNMATCHED_MONTHS_SQL = f"""

@@ -150,3 +150,20 @@ def sort_spend_per_month(spark: SparkSession, folder: str) -> DataFrame:
         F.col("position").cast("int").alias("position"),
         "year", "month", "search_engine", "social_media", "video", "email",
     ).orderBy("position")
+
+
+# Reference SQL (DuckDB dialect) for the ordered views, used by the tests.
+PREVIEW_SPEND_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY year NULLS FIRST, month NULLS FIRST, channel NULLS FIRST) AS INTEGER)
+         AS position, year, month, channel, total_cost
+FROM (SELECT CAST(year(date) AS BIGINT) AS year, CAST(month(date) AS BIGINT) AS month, channel,
+             CAST(SUM(total_cost) AS BIGINT) AS total_cost
+      FROM campaign_spend GROUP BY 1, 2, 3) s
+ORDER BY position LIMIT 10
+"""
+
+SORT_SPEND_PER_MONTH_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY year NULLS FIRST, month NULLS FIRST) AS INTEGER) AS position,
+       year, month, search_engine, social_media, video, email
+FROM ({ops.SPEND_PER_MONTH_SQL}) w
+"""

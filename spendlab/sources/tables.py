@@ -58,3 +58,9 @@ def row_counts(spark: SparkSession, folder: str, names: tuple[str, ...] = SOURCE
 def row_count(df: DataFrame) -> DataFrame:
     """Row count as a one-row frame (lazy, unlike ``DataFrame.count``)."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# Reference SQL (DuckDB dialect): the same counts, used by the tests.
+ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SOURCE_TABLES
+)

@@ -326,3 +326,13 @@ def test_distributed_registry_scoring_matches_expressions(spark):
     for key, r in direct.items():
         assert joined[key]["rows"] == r["rows"]
         assert joined[key]["r2"] == pytest.approx(r["r2"], rel=1e-9)
+
+
+@pytest.mark.parametrize("folder", [SF, ODD])
+def test_registry_views_match_sql(spark, folder, root):
+    con = duck(folder)
+    registry = spark.read.parquet(f"{folder}/model_versions.parquet")
+    assert_same_rows(reg.quality_gate(registry), con, reg.QUALITY_GATE_SQL)
+    assert_same_rows(reg.current_model_version(registry), con, reg.CURRENT_MODEL_VERSION_SQL)
+    assert_same_rows(reg.list_models(registry), con, reg.LIST_MODELS_SQL)
+    assert_same_rows(training.delete_model(spark, folder, root=root), con, reg.DELETE_MODEL_SQL)

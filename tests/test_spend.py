@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same_rows, canonical, duck
 from conftest import ODD, SF
 from spendlab.operators import audit, metrics, spend
+from spendlab.sources import tables
 from spendlab.plans import incremental, loads, monthly, quality
 from spendlab.plans import metrics as metrics_jobs
 
@@ -26,6 +27,9 @@ QUERIES = {
     "late_arrivals_per_month": (quality.late_arrivals_per_month, audit.LATE_ARRIVALS_PER_MONTH_SQL),
     "revenue_per_spend_dollar": (metrics_jobs.revenue_per_spend_dollar, metrics.REVENUE_PER_SPEND_DOLLAR_SQL),
     "channel_spend_trend": (metrics_jobs.channel_spend_trend, metrics.CHANNEL_SPEND_TREND_SQL),
+    "row_counts": (metrics_jobs.row_counts, tables.ROW_COUNTS_SQL),
+    "preview_spend": (monthly.preview_spend, monthly.PREVIEW_SPEND_SQL),
+    "sort_spend_per_month": (monthly.sort_spend_per_month, monthly.SORT_SPEND_PER_MONTH_SQL),
 }
 
 WRITING = {
