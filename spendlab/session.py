@@ -7,6 +7,8 @@ it from the session and never invents a machine-local one.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -43,22 +45,33 @@ def build_session(
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder: ``spark.checkpoint.dir``, else the context's.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder: ``spark.checkpoint.dir``, else the context's checkpoint folder.
 
-    Raises when neither is set, rather than falling back to a local folder.
+    A session in local mode with neither set gets a private temporary folder,
+    since its one machine is the whole cluster. On a real cluster a missing
+    setting is an error rather than a silent fallback to a local disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="spendlab-"))
+        return context.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder (see ``ensure_checkpoint_dir``)."""
+    return ensure_checkpoint_dir(spark)
+
+
 def workspace(spark: SparkSession, name: str = "spendlab") -> str:
     """Folder under the shared directory where jobs keep tables and models."""
     return f"{shared_dir(spark)}/{name}"
