@@ -95,8 +95,9 @@ def best_scenario_per_planner(spark: SparkSession, folder: str) -> DataFrame:
     return ops.best_scenario_per_planner(scored(spark, folder))
 
 
-def validate_scenarios(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.validate_scenarios(SourceTables(spark, folder).budget_scenarios)
+def validate_scenarios(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Flag scenarios the sliders could not produce and quarantine them; return the flags."""
+    return quarantine_scenarios(spark, folder, root)
 
 
 def quarantine_scenarios(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
