@@ -10,7 +10,7 @@ scalar subquery, evaluated once and inlined, never a join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlab.config import (
@@ -29,6 +29,7 @@ from spendlab.functions.columns import (
     predicted_roi,
 )
 from spendlab.ml.registry import budget_inputs
+from spendlab.operators.ordering import with_positions
 from spendlab.ml.regression import LinearModel
 
 # Model input name for each budget column, bound by channel name.
@@ -165,29 +166,29 @@ def validate_scenarios(scenarios: DataFrame) -> DataFrame:
 def resubmitted_scenarios(scenarios: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Scenarios repeating the latest earlier submission with the same planner and budgets.
 
-    Rows are ordered by (submitted_at, scenario_id). A match within
-    ``within_seconds`` can only lie in the same time bucket of that width or in
-    the previous one, so each row is placed in its own bucket and, as a
-    candidate only, in the next. Windows are then partitioned by planner,
-    budgets and bucket: a planner that submits a large share of all rows, or
-    repeats the same budgets all day, is spread over many small windows.
+    Submissions are ranked in the total order (planner, budgets, submitted_at,
+    scenario_id) with a distributed sort; a row's latest earlier match, if any,
+    is the row ranked just before it, so an equi-join on the rank finds it.
+    Ranks are unique, so neither a planner with a large share of all rows nor
+    many identical submissions in the same second can gather in one task.
     """
     keys = ["planner", *BUDGET_COLUMNS]
-    bucket = F.floor(F.unix_seconds("submitted_at") / F.lit(within_seconds))
-    copies = F.array(
-        F.struct(bucket.alias("_bucket"), F.lit(True).alias("_own")),
-        F.struct((bucket + 1).alias("_bucket"), F.lit(False).alias("_own")),
-    )
-    placed = scenarios.select(*keys, "scenario_id", "submitted_at", F.inline(copies))
-    w = Window.partitionBy(*keys, "_bucket").orderBy("submitted_at", "scenario_id")
-    both = placed.select(
-        "*",
-        F.lag("scenario_id").over(w).alias("_prev_id"),
-        F.lag("submitted_at").over(w).alias("_prev_at"),
+    order = [F.col(k).asc_nulls_first() for k in keys] + [
+        F.col("submitted_at").asc(), F.col("scenario_id").asc()
+    ]
+    ranked = with_positions(scenarios.select(*keys, "submitted_at", "scenario_id"), order, "_rank")
+    previous = ranked.select(
+        (F.col("_rank") + 1).alias("_rank"),
+        *[F.col(k).alias(f"_prev_{k}") for k in keys],
+        F.col("scenario_id").alias("_prev_id"),
+        F.col("submitted_at").alias("_prev_at"),
     )
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_prev_{k}"))
     gap = F.unix_micros(F.col("submitted_at")) - F.unix_micros(F.col("_prev_at"))
-    return both.where(
-        F.col("_own") & F.col("_prev_id").isNotNull() & (gap <= F.lit(within_seconds * 1_000_000))
+    return ranked.join(previous, "_rank").where(
+        same_key & (gap <= F.lit(within_seconds * 1_000_000))
     ).select("scenario_id", F.col("_prev_id").alias("repeats_scenario_id"))
 
 

@@ -336,3 +336,18 @@ def test_registry_views_match_sql(spark, folder, root):
     assert_same_rows(reg.current_model_version(registry), con, reg.CURRENT_MODEL_VERSION_SQL)
     assert_same_rows(reg.list_models(registry), con, reg.LIST_MODELS_SQL)
     assert_same_rows(training.delete_model(spark, folder, root=root), con, reg.DELETE_MODEL_SQL)
+
+
+def test_resubmissions_with_one_heavy_group_of_copies(spark):
+    # Made-up submissions: one planner repeats the same budgets 3000 times within two seconds.
+    t0 = dt.datetime(2024, 8, 1, 9, 0, 0, tzinfo=dt.timezone.utc)
+    heavy = [(i, "hot", 5, 5, 5, 5, t0 + dt.timedelta(milliseconds=i % 2000), None) for i in range(3000)]
+    other = [(10_000 + i, f"p{i % 7}", i % 21 * 5, 5, 5, None, t0 + dt.timedelta(seconds=i), None) for i in range(500)]
+    df = spark.createDataFrame(heavy + other, SCENARIO_DDL).repartition(5)
+    got = sorted((r[0], r[1]) for r in scenarios.resubmitted_scenarios(df).collect())
+    rows = sorted(heavy + other, key=lambda r: (r[1], r[2], r[3], r[4], -1 if r[5] is None else r[5], r[6], r[0]))
+    want = []
+    for a, b in zip(rows, rows[1:]):
+        if a[1:6] == b[1:6] and (b[6] - a[6]).total_seconds() <= 60:
+            want.append((b[0], a[0]))
+    assert got == sorted(want)
