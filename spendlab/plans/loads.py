@@ -31,8 +31,15 @@ def _load_stage(spark: SparkSession, folder: str, stage: csv.Stage, root: str |
     history = current_location(spark, "csv_load_history")
     fresh = parsed
     if history is not None:
-        done = spark.read.parquet(history).where(F.col("stage") == stage.name).select("file_name")
-        fresh = parsed.join(done, "file_name", "left_anti")
+        # Files of this landing already loaded: at most one row per landed file,
+        # so it is broadcast and the lines never shuffle by file name (one file
+        # may hold a large share of all lines).
+        landed = parsed.select("file_name").distinct()
+        done = (
+            spark.read.parquet(history).where(F.col("stage") == stage.name).select("file_name")
+            .join(landed, "file_name", "left_semi").distinct()
+        )
+        fresh = parsed.join(F.broadcast(done), "file_name", "left_anti")
     bad = fresh.where(F.col("reason").isNotNull()).select("stage", "file_name", "line_no", "line", "reason")
     append_rows(bad, tables, "csv_quarantine")
     loaded = fresh.where(F.col("reason").isNull()).select(
