@@ -1,0 +1 @@
+"""Column expressions shared by the operators (dates, channel codes, rounding, ratios, display text)."""

@@ -1,0 +1 @@
+"""Reading source tables, publishing versioned tables, and validating landed CSV lines."""
