@@ -95,3 +95,17 @@ def test_scoring_stream_writes_each_scenario_once(spark, tmp_path):
     assert got.count() == src.count() == got.select("scenario_id").distinct().count()
     want = scenarios.score(src, model, F.lit(8.0)).select(*got.columns)
     assert canonical(got.collect()) == canonical(want.collect())
+
+
+def test_dedup_stream_refuses_to_drop_late_rows(spark, tmp_path):
+    import pytest
+
+    landing, ckpt, out = str(tmp_path / "in"), str(tmp_path / "ckpt"), str(tmp_path / "clean")
+    run = StreamRun(landing, ckpt, files_per_batch=1)
+    land(spend_batch(spark, rows_part(20)), landing)
+    land(spend_batch(spark, rows_part(21)), landing)
+    run_dedup_spend(spark, run, out, lateness="1 hour")
+    # Rows landed ten days earlier arrive after the watermark has moved past them.
+    land(spend_batch(spark, rows_part(10)), landing)
+    with pytest.raises(RuntimeError, match="later than"):
+        run_dedup_spend(spark, run, out, lateness="1 hour")
