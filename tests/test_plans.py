@@ -55,3 +55,17 @@ def test_flagship_join_is_between_month_grain_aggregates(spark):
 def test_csv_parse_runs_in_the_jvm(spark):
     lines = spark.read.parquet(f"{SF}/landed_csv_lines.parquet")
     assert not PYTHON_NODES.search(plan_of(lc.bad_lines(lines)))
+
+
+def test_resubmissions_join_on_rank_without_windows_over_groups(spark):
+    plan = plan_of(scenarios.resubmitted_scenarios(spark, SF))
+    # The only window is over per-partition row counts inside the ranking.
+    assert "windowspecdefinition(planner" not in plan
+    assert re.search(r"SortMergeJoin|ShuffledHashJoin|BroadcastHashJoin", plan)
+    assert not PYTHON_NODES.search(plan)
+
+
+def test_best_budget_broadcasts_the_per_total_maxima(spark):
+    plan = plan_of(scenarios.best_budget_per_total(spark, SF))
+    assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
+    assert not PYTHON_NODES.search(plan)
