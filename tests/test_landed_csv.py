@@ -170,3 +170,14 @@ def test_reloading_skips_files_already_loaded(spark, root):
     again = loads.load_monthly_revenue_csv(spark, SF, root=root).count()
     assert first == again == loaded
     assert current_table(spark, "monthly_revenue").count() == loaded
+
+
+def test_csv_files_with_another_delimiter(spark, tmp_path):
+    folder = tmp_path / "semicolon"
+    folder.mkdir()
+    # Made-up landed file using semicolons; a quoted field keeps its semicolon.
+    (folder / "c.csv").write_text(
+        'CAMPAIGN;CHANNEL;DATE;TOTAL_CLICKS;TOTAL_COST;ADS_SERVED\n"spring; promo";video;2024-03-01;5;70;900\n'
+    )
+    rows = lc.read_csv_files(spark, str(folder), lc.CAMPAIGN_SPEND_STAGE, sep=";").collect()
+    assert [(r["campaign"], r["channel"], r["total_cost"]) for r in rows] == [("spring; promo", "video", 70)]
