@@ -13,6 +13,8 @@ from spendlab.operators.ordering import materialize
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SEED = 42
+#: The plan goes to every task if it has no more sources than this.
+BROADCAST_SOURCES = 100_000
 
 
 def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
@@ -110,7 +112,9 @@ def mix_sources(
     nothing and follow their source's whole repetitions and draw.
     """
     plan = mixing_plan(docs, id_col, text_col, source_col, weights, share, max_epochs, seed)
-    plan = plan.withColumnRenamed("source", "_source")
+    plan = materialize(plan.withColumnRenamed("source", "_source"))
+    if plan.count() <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
     own = docs.select(
         F.struct(*(docs[c] for c in docs.columns)).alias("doc"),
         docs[source_col].alias("_of"),
