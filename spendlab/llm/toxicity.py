@@ -159,7 +159,7 @@ def train(
 class _Known(dict):
     """The weighted features of each word met so far, up to a bounded number of words."""
 
-    def __init__(self, weights: dict[str, float], most: int = 500_000):
+    def __init__(self, weights: dict[str, float], most: int = 100_000):
         super().__init__()
         self.weights, self.most = weights, most
 
