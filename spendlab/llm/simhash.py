@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spendlab.llm.components import connected_components
 from spendlab.llm.golay import fingerprint_keys
+from spendlab.llm.names import free_name
 from spendlab.operators.ordering import materialize
 
 SEED = 42
@@ -167,14 +168,15 @@ def drop_near_duplicates(
     only if nothing else of their component has an id, and then as one row.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
+    kept_id, rows = free_name(docs, "kept_id"), free_name(docs, "rows")
     kept = materialize(
         groups.where(F.col(id_col).eqNullSafe(F.col("component_id")))
-        .groupBy(F.col(id_col).alias("_kept"))
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(F.col(id_col).alias(kept_id))
+        .agg(F.count(F.lit(1)).alias(rows))
     )
-    same = F.col(id_col).eqNullSafe(F.col("_kept"))
-    alone = docs.join(kept.where("_n = 1"), same, "left_semi")
-    repeated = kept.where("_n > 1")
+    same = F.col(id_col).eqNullSafe(F.col(kept_id))
+    alone = docs.join(kept.where(F.col(rows) == 1), same, "left_semi")
+    repeated = kept.where(F.col(rows) > 1)
     if repeated.isEmpty():
         return alone
     return alone.union(docs.join(repeated, same, "left_semi").dropDuplicates([id_col]))
