@@ -251,6 +251,9 @@ def remove_artifacts_written(spark: SparkSession, root: str, name: str) -> list[
         fs.delete(jpath, True)
         _WRITTEN_THIS_RUN.discard(path)
         removed.append(path)
+    if removed and spark.catalog.tableExists(f"spendlab_models.{name}"):
+        # Its files may be gone, so the catalog must not go on naming them.
+        spark.sql(f"DROP TABLE spendlab_models.{name}")
     return removed
 
 
@@ -292,13 +295,17 @@ def version_predictions(
         *VERSION_KEYS, "intercept",
         F.explode(F.arrays_zip(F.col("terms").alias("term"), F.col("coefficients").alias("coefficient"))).alias("_tc"),
     ).select(*VERSION_KEYS, "intercept", F.col("_tc.term").alias("term"), F.col("_tc.coefficient").alias("coefficient"))
+    # One more term of value 0 keeps versions that have none but the intercept.
+    constant = versions.select(*VERSION_KEYS, "intercept", F.lit("").alias("term"), F.lit(0.0).alias("coefficient"))
     names = sorted(r["term"] for r in version_terms.select("term").distinct().collect())
+    version_terms = version_terms.unionByName(constant)
     inputs = sorted({f for t in names for f in t.split("*")})
     missing = [i for i in inputs if i not in rows.columns]
     if missing:
         raise ValueError(f"registered terms use inputs {missing} that the rows do not have")
     values = {i: F.col(i).cast("double") for i in inputs}
-    per_term = F.array(*[F.struct(F.lit(t).alias("term"), term_column(t, values).alias("value")) for t in names])
+    per_term = F.array(*[F.struct(F.lit(t).alias("term"), term_column(t, values).alias("value")) for t in names],
+                       F.struct(F.lit("").alias("term"), F.lit(0.0).alias("value")))
     row_terms = rows.select(*keys, F.col(label).cast("double").alias(label), F.explode(per_term).alias("_rt")).select(
         *keys, label, F.col("_rt.term").alias("term"), F.col("_rt.value").alias("value")
     )

@@ -41,11 +41,15 @@ def merge_spend(
 
     ``all_spend`` is the spend source after the new rows landed. Months that
     newly match revenue are inserted; untouched months are kept as they are.
-    The touched-month set has one row per calendar month, so it is broadcast.
+    The touched months, one per calendar month, are listed on the driver.
     """
-    touched = F.broadcast(touched_months(new_spend))
-    keyed_spend = all_spend.withColumn("year", year_of("date")).withColumn("month", month_of("date"))
-    spend_rows = keyed_spend.join(touched, ops.MONTH_KEYS, "left_semi").drop("year", "month")
+    months = [tuple(r) for r in touched_months(new_spend).collect()]
+    touched = F.broadcast(table.sparkSession.createDataFrame(months, "year bigint, month bigint"))
+    if not set(ops.MONTH_KEYS) <= set(all_spend.columns):
+        all_spend = all_spend.withColumn("year", year_of("date")).withColumn("month", month_of("date"))
+    # Stored year and month partitions are used as they are, so the filter prunes the scan.
+    number = F.col("year") * 100 + F.col("month")
+    spend_rows = all_spend.where(number.isin([y * 100 + m for y, m in months])).drop("year", "month")
     revenue_rows = revenue.join(touched, ops.MONTH_KEYS, "left_semi")
     restated = ops.spend_and_revenue_per_month(spend_rows, revenue_rows)
     kept = table.join(touched, ops.MONTH_KEYS, "left_anti")

@@ -9,7 +9,7 @@ from spendlab.operators import spend as spend_ops
 from spendlab.operators.ordering import materialize
 from spendlab.session import workspace
 from spendlab.sources import landed_csv as csv
-from spendlab.sources.store import append_rows, current_location, publish_table
+from spendlab.sources.store import append_rows, current_location, new_version_path, publish_table
 from spendlab.sources.tables import SourceTables
 
 
@@ -17,37 +17,40 @@ def _tables(spark: SparkSession, root: str | None) -> str:
     return f"{root or workspace(spark)}/tables"
 
 
+def _not_loaded(parsed: DataFrame, tables: str, landing: str) -> DataFrame:
+    """The parsed lines of this landing's files that the load history does not list yet."""
+    history = current_location(parsed.sparkSession, tables, "csv_load_history")
+    if history is None:
+        return parsed
+    done = parsed.sparkSession.read.parquet(history).where(F.col("landing") == landing)
+    return parsed.join(done.select("stage", "file_name").distinct(), ["stage", "file_name"], "left_anti")
+
+
+def _append_loaded(fresh: DataFrame, stage: csv.Stage, tables: str, landing: str) -> None:
+    """Append valid rows to the stage's table, then record their files as loaded."""
+    rows = fresh.where(F.col("reason").isNull()).select(*[f.name for f in stage.fields])
+    if stage is csv.CAMPAIGN_SPEND_STAGE:
+        rows = rows.withColumn("loaded_at", F.current_timestamp())
+    files = materialize(fresh.select("stage", "file_name").distinct().withColumn("landing", F.lit(landing)))
+    append_rows(rows, tables, stage.name)
+    append_rows(files.withColumn("loaded_at", F.current_timestamp()), tables, "csv_load_history")
+
+
 def _load_stage(spark: SparkSession, folder: str, stage: csv.Stage, root: str | None) -> DataFrame:
     """Validate a stage's landed lines, then load the files not loaded before.
 
     Returns every valid data line of the landing. Bad lines go to the
     quarantine table and valid rows to the stage's table, but only for files
-    missing from the ``csv_load_history`` table; the loaded files are recorded
+    of this landing folder missing from the ``csv_load_history`` table; the loaded files are recorded
     there after their rows are written, so a rerun skips them.
     """
     lines = SourceTables(spark, folder).landed_csv_lines
     parsed = materialize(csv.parse_stage_lines(lines, stage))
     tables = _tables(spark, root)
-    history = current_location(spark, "csv_load_history")
-    fresh = parsed
-    if history is not None:
-        # Files of this landing already loaded: at most one row per landed file,
-        # so it is broadcast and the lines never shuffle by file name (one file
-        # may hold a large share of all lines).
-        landed = parsed.select("file_name").distinct()
-        done = (
-            spark.read.parquet(history).where(F.col("stage") == stage.name).select("file_name")
-            .join(landed, "file_name", "left_semi").distinct()
-        )
-        fresh = parsed.join(F.broadcast(done), "file_name", "left_anti")
+    fresh = _not_loaded(parsed, tables, folder)
     bad = fresh.where(F.col("reason").isNotNull()).select("stage", "file_name", "line_no", "line", "reason")
     append_rows(bad, tables, "csv_quarantine")
-    loaded = fresh.where(F.col("reason").isNull()).select(
-        *[f.name for f in stage.fields], F.current_timestamp().alias("loaded_at")
-    )
-    append_rows(loaded if stage is csv.CAMPAIGN_SPEND_STAGE else loaded.drop("loaded_at"), tables, stage.name)
-    files = fresh.select("stage", "file_name").distinct().withColumn("loaded_at", F.current_timestamp())
-    append_rows(files, tables, "csv_load_history")
+    _append_loaded(fresh, stage, tables, folder)
     return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *[f.name for f in stage.fields])
 
 
@@ -71,7 +74,8 @@ def csv_strict_load_status(spark: SparkSession, folder: str, root: str | None =
     """Load each stage all-or-nothing: a stage with any bad line leaves its table untouched.
 
     The per-stage status is a two-row aggregate; each stage that passes is
-    appended in a single write job, so its rows become visible in one commit.
+    appended to its table in a single write job. Files that were loaded before
+    are not loaded again.
     """
     lines = SourceTables(spark, folder).landed_csv_lines
     stages = list(csv.STAGES.values())
@@ -83,13 +87,34 @@ def csv_strict_load_status(spark: SparkSession, folder: str, root: str | None =
         stage = csv.STAGES.get(row["stage"])
         if stage is None:
             continue
-        rows = parsed[stage.name].select(*[f.name for f in stage.fields])
-        if stage is csv.CAMPAIGN_SPEND_STAGE:
-            rows = rows.withColumn("loaded_at", F.current_timestamp())
-        append_rows(rows, tables, f"{stage.name}_strict")
+        _append_loaded(_not_loaded(parsed[stage.name], tables, folder), stage, tables, folder)
     return status
 
 
+def csv_to_spend_and_revenue(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Monthly spend and revenue of the landed files: typed tables first, then the join of what they hold.
+
+    The typed tables are rebuilt from all landed lines, so a rerun gives the
+    same rows. Bad lines go to the quarantine table with their reason.
+    """
+    lines = SourceTables(spark, folder).landed_csv_lines
+    tables = _tables(spark, root)
+    publish_table(csv.bad_lines(lines), tables, "csv_bad_lines")
+    spend, revenue = (
+        publish_table(csv.valid_rows(lines, stage).drop("file_name", "line_no"), tables, f"{stage.name}_rebuilt")
+        for stage in (csv.CAMPAIGN_SPEND_STAGE, csv.MONTHLY_REVENUE_STAGE)
+    )
+    return publish_table(spend_ops.spend_and_revenue_per_month(spend, revenue), tables, "spend_and_revenue_from_csv")
+
+
+def exchange_campaign_spend(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write campaign spend to CSV files and read them back unchanged."""
+    spend = SourceTables(spark, folder).campaign_spend
+    path = new_version_path(f"{root or workspace(spark)}/exports", "campaign_spend_csv")
+    csv.write_exchange_files(spend, path)
+    return csv.read_exchange_files(spark, path, spend.schema)
+
+
 def export_features_parquet(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the training rows as a Parquet export and read the export back.
 

@@ -12,15 +12,20 @@ from spendlab.ml import registry as reg
 from spendlab.ml.regression import LinearModel
 from spendlab.operators import history as hist
 from spendlab.operators import scenarios as ops
-from spendlab.session import workspace
-from spendlab.sources.store import append_rows, publish_table
+from spendlab.session import fresh_workspace, workspace
+from spendlab.sources.store import append_rows, current_location, insert_values, point_table, publish_table
 from spendlab.sources.tables import SourceTables
 
 DEFAULT_MODEL = ("revenue_model", "v2")
 
 
-def registered_model(spark: SparkSession, folder: str, version: tuple[str, str] = DEFAULT_MODEL) -> LinearModel:
-    return reg.load_version(SourceTables(spark, folder).model_versions, *version)
+def registered_model(
+    spark: SparkSession, folder: str, version: tuple[str, str] = DEFAULT_MODEL, root: str | None = None
+) -> LinearModel:
+    """A version from the registry that training keeps under ``root``, else from the source registry."""
+    location = current_location(spark, f"{root}/tables", "model_versions") if root else None
+    registry = spark.read.parquet(location) if location else SourceTables(spark, folder).model_versions
+    return reg.load_version(registry, *version)
 
 
 def long_history(spark: SparkSession, folder: str, scenario_month: str = SCENARIO_MONTH) -> DataFrame:
@@ -50,10 +55,15 @@ def latest_roi(spark: SparkSession, folder: str) -> DataFrame:
     return hist.latest_roi(long_history(spark, folder))
 
 
-def scored(spark: SparkSession, folder: str, version: tuple[str, str] = DEFAULT_MODEL) -> DataFrame:
-    """Every scenario with its prediction, predicted ROI and change against the baseline."""
+def scored(
+    spark: SparkSession, folder: str, version: tuple[str, str] = DEFAULT_MODEL, root: str | None = None
+) -> DataFrame:
+    """Every scenario with its prediction, predicted ROI and change against the baseline.
+
+    With ``root``, the version may be one that training logged there.
+    """
     src = SourceTables(spark, folder)
-    model = registered_model(spark, folder, version)
+    model = registered_model(spark, folder, version, root)
     baseline = hist.latest_roi(long_history(spark, folder)).select("roi").scalar()
     return ops.score(src.budget_scenarios, model, baseline)
 
@@ -145,6 +155,36 @@ def budget_timeline(spark: SparkSession, folder: str, scenario_id: int | None =
     return hist.budget_timeline(long_history(spark, folder), chosen)
 
 
+def _working_history(spark: SparkSession, folder: str, tables: str) -> DataFrame:
+    """The budget history kept under ``tables``, copied from the source the first time."""
+    location = current_location(spark, tables, "budget_allocations_and_roi")
+    if location is None:
+        return publish_table(SourceTables(spark, folder).budget_allocations_and_roi, tables, "budget_allocations_and_roi")
+    return spark.read.parquet(location)
+
+
+#: Budgets in thousands per channel and ROI of the first half-year.
+STARTING_BUDGETS = [
+    ("January", 35, 50, 35, 85, 8.22),
+    ("February", 75, 50, 35, 85, 13.90),
+    ("March", 15, 50, 35, 15, 7.34),
+    ("April", 25, 80, 40, 90, 13.23),
+    ("May", 95, 95, 10, 95, 6.246),
+    ("June", 35, 50, 35, 85, 8.22),
+]
+
+
+def insert_starting_budgets(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Insert the starting budgets as literal rows into the working budget history."""
+    base = f"{root or fresh_workspace(spark)}/tables"
+    _working_history(spark, folder, base)
+    location = current_location(spark, base, "budget_allocations_and_roi")
+    point_table(spark, base, "budget_allocations_and_roi", location)
+    columns = ["month", "searchengine", "socialmedia", "video", "email", "roi"]
+    insert_values(spark, "budget_allocations_and_roi", columns, STARTING_BUDGETS)
+    return spark.read.parquet(location)
+
+
 def save_scenario(
     spark: SparkSession,
     folder: str,
@@ -155,11 +195,11 @@ def save_scenario(
 
     ``scenario_ids`` is a list of ids or a frame with a ``scenario_id`` column.
     Without it, the three scenarios with the highest predicted revenue are
-    saved (ties by id). Ids that are not found add nothing.
+    saved (ties by id). Ids that are not found add nothing. Saves under one
+    ``root`` add up; without ``root`` the job works on a new copy of the history.
     """
-    base = f"{root or workspace(spark)}/tables"
-    src = SourceTables(spark, folder)
-    history = publish_table(src.budget_allocations_and_roi, base, "budget_allocations_and_roi")
+    base = f"{root or fresh_workspace(spark)}/tables"
+    history = _working_history(spark, folder, base)
     all_scored = scored(spark, folder)
     if scenario_ids is None:
         chosen = all_scored.where(F.col("predicted_revenue").isNotNull()).orderBy(

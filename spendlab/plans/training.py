@@ -54,8 +54,8 @@ from spendlab.ml.split import (
 )
 from spendlab.operators.ordering import materialize
 from spendlab.plans import monthly
-from spendlab.session import workspace
-from spendlab.sources.store import append_rows, publish_table, write_version
+from spendlab.session import fresh_workspace, workspace
+from spendlab.sources.store import append_rows, current_location, publish_table, write_version
 from spendlab.sources.tables import SourceTables
 
 FEATURE_COLUMNS = [*LISTED_CHANNELS, "revenue"]
@@ -369,8 +369,11 @@ def list_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _working_registry(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """A published copy of the source registry for jobs that change it."""
-    return publish_table(_registry(spark, folder), f"{root}/tables", "model_versions")
+    """The registry kept under ``root``, copied from the source the first time."""
+    location = current_location(spark, f"{root}/tables", "model_versions")
+    if location is None:
+        return publish_table(_registry(spark, folder), f"{root}/tables", "model_versions")
+    return spark.read.parquet(location)
 
 
 def log_model_version(
@@ -384,9 +387,10 @@ def log_model_version(
     """Fit and score a new version, save its artifact and append it to the registry.
 
     A name and version that are already registered make the job fail before
-    anything is written.
+    anything is written. Versions logged under one ``root`` add up; without
+    ``root`` the job works on a new copy of the registry.
     """
-    base = _root(spark, root)
+    base = root or fresh_workspace(spark)
     registry = _working_registry(spark, folder, base)
     if reg.version_exists(registry, model_name, version_name):
         raise reg.ModelVersionExists(f"{model_name} {version_name} is already registered")
@@ -401,8 +405,12 @@ def log_model_version(
 def delete_model(
     spark: SparkSession, folder: str, root: str | None = None, model_name: str = "mix_model"
 ) -> DataFrame:
-    """Rewrite the registry without one model and remove its artifacts written by this run."""
-    base = _root(spark, root)
+    """Rewrite the registry without one model and remove its artifacts written by this run.
+
+    A model deleted under one ``root`` stays deleted there; without ``root``
+    the job works on a new copy of the registry.
+    """
+    base = root or fresh_workspace(spark)
     registry = _working_registry(spark, folder, base)
     kept = publish_table(reg.without_model(registry, model_name), f"{base}/tables", "model_versions")
     reg.remove_artifacts_written(spark, base, model_name)

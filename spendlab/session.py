@@ -8,6 +8,7 @@ it from the session and never invents a machine-local one.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -72,6 +73,11 @@ def shared_dir(spark: SparkSession) -> str:
     return ensure_checkpoint_dir(spark)
 
 
+def fresh_workspace(spark: SparkSession) -> str:
+    """A new folder under the workspace, for a run that should see no earlier one's tables."""
+    return f"{workspace(spark)}/runs/{uuid.uuid4().hex}"
+
+
 def workspace(spark: SparkSession, name: str = "spendlab") -> str:
     """Folder under the shared directory where jobs keep tables and models."""
     return f"{shared_dir(spark)}/{name}"

@@ -26,6 +26,7 @@ CSV reader with an explicit schema, one header line and FAILFAST.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,10 +36,11 @@ from pyspark.sql import types as T
 # One CSV field: a quoted field with doubled quotes inside, or an unquoted one.
 # Possessive quantifiers keep long fields from building deep backtracking state.
 FIELD_PATTERN = '"(?:[^"]++|"")*+"|[^,"]*+'
-LINE_PATTERN = f"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*$"
-INTEGER_PATTERN = "^-?[0-9]+$"
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# The same holds for lines of very many fields. \A and \z leave no line end out, as ^ and $ would.
+LINE_PATTERN = rf"\A(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+\z"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
+NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ REASONS = {"date": "bad_date", "integer": "bad_integer", "number": "bad_number"}
 def _field_value(raw: Column) -> Column:
     quoted = F.startswith(raw, F.lit('"'))
     inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(raw == F.lit(""), F.lit(None).cast("string")).when(quoted, inner).otherwise(raw)
+    return F.nullif(F.when(quoted, inner).otherwise(raw), F.lit(""))
 
 
 def _valid(value: Column, kind: str) -> Column:
@@ -203,3 +205,32 @@ def read_csv_files(
         .option("enforceSchema", True)
         .csv(path)
     )
+
+
+#: Quotes are doubled and blanks kept; NULL is an empty field, and empty text a quoted one.
+EXCHANGE_OPTIONS = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def write_exchange_files(df: DataFrame, path: str) -> None:
+    """Write a table as CSV files that ``read_exchange_files`` reads back exactly."""
+    df.write.options(**EXCHANGE_OPTIONS).csv(path)
+
+
+def read_exchange_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files with a given schema; a field or record that does not fit fails the read.
+
+    The reader turns an empty field into the null marker and the marker into
+    NULL. A marker made up for this read is equal to no text.
+    The condition is always true. It uses every column, so that a bad field
+    fails a query that selects only others, too.
+    """
+    options = {**EXCHANGE_OPTIONS, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+    rows = spark.read.schema(schema).options(**options).csv(path)
+    return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(1)) == 0)

@@ -13,6 +13,7 @@ Older version folders are kept; retention is left to the storage's own policy.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -98,12 +99,25 @@ def current_table(spark: SparkSession, name: str, database: str = DEFAULT_DATABA
     return spark.table(f"{database}.{name}")
 
 
-def current_location(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> str | None:
-    qualified = f"{database}.{name}"
-    if not spark.catalog.tableExists(qualified):
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def current_location(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder of the newest complete version of a table under ``root``, or None.
+
+    The folders themselves say which version is current, so a new process
+    finds it too, and tables under different roots never mix.
+    """
+    jvm = spark._jvm.org.apache.hadoop.fs.Path
+    folder = jvm(f"{root.rstrip('/')}/{name}")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
         return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else None
+    versions = [s.getPath() for s in files.listStatus(folder) if s.isDirectory()]
+    complete = [v for v in versions if re.match(r"v\d{20}-", v.getName()) and files.exists(jvm(v, "_SUCCESS"))]
+    return max((v.toString() for v in complete), default=None)
 
 
 def append_rows(
@@ -111,12 +125,12 @@ def append_rows(
 ) -> DataFrame:
     """Append ``df`` to table ``name`` matching columns by name; return the table.
 
-    The rows go into the current version folder in one write job, whose commit
-    makes them visible together. A table that does not exist yet is created
-    from ``df``.
+    The rows go into the current version folder in one write job. Its commit
+    moves the new files one by one, so a reader at that moment may see some of
+    them. A table that ``root`` does not have yet is created from ``df``.
     """
     spark = df.sparkSession
-    location = current_location(spark, name, database)
+    location = current_location(spark, root, name)
     if location is None:
         return publish_table(df, root, name, database)
     target = spark.read.parquet(location)
@@ -125,7 +139,7 @@ def append_rows(
         raise ValueError(f"rows to append lack columns {missing} of table {name}")
     aligned = df.select(*[df[c].cast(target.schema[c].dataType).alias(c) for c in target.columns])
     aligned.write.mode("append").parquet(location)
-    spark.catalog.refreshTable(f"{database}.{name}")
+    point_table(spark, root, name, location, database)
     return spark.read.parquet(location)
 
 

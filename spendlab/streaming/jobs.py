@@ -11,12 +11,11 @@ losing or double counting rows:
   their rows in the result table, published as a new version. Replaying a
   batch after a failure writes the same values again, so the upsert is
   idempotent.
-* ``run_dedup_spend`` drops exact repeated rows. Repeats are identical rows,
-  so they share ``loaded_at``; a watermark on ``loaded_at`` lets the state
-  forget rows once no copy can still arrive. Rows reach the clean table
-  through the file sink, whose commit log makes each batch visible exactly
-  once. Because the watermark would silently drop rows older than it, the job
-  fails loudly if the stream reports any such row.
+* ``run_dedup_spend`` drops exact repeated rows. Each micro-batch is made
+  distinct and compared with the clean rows of the same landing months, which
+  are partitions of the clean table: repeats share ``loaded_at``. There is no
+  watermark, so a row that arrives late is kept, and a replayed batch adds
+  nothing that is already there.
 * ``run_score_scenarios`` scores what-if budgets as they are submitted. It is
   a stateless projection with the model and baseline ROI fixed at start, and
   also writes through the exactly-once file sink.
@@ -24,8 +23,9 @@ losing or double counting rows:
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,11 @@ from pyspark.sql import types as T
 from spendlab.ml.regression import LinearModel
 from spendlab.operators import scenarios as scenario_ops
 from spendlab.operators import spend as spend_ops
-from spendlab.sources.store import current_location, publish_table
+from spendlab.operators.ordering import materialize
+from spendlab.sources.store import current_location, path_exists, publish_table
+
+#: Partition column of the clean spend table.
+LANDING_MONTH = "loaded_month"
 
 SPEND_SCHEMA = T.StructType(
     [
@@ -96,7 +100,7 @@ def _months_equal(left: DataFrame, right: DataFrame):
 
 def upsert_months(spark: SparkSession, changed: DataFrame, root: str, table: str) -> DataFrame:
     """Replace the rows of the changed months in ``table`` and publish the result."""
-    location = current_location(spark, table)
+    location = current_location(spark, root, table)
     if location is None:
         merged = changed
     else:
@@ -117,37 +121,36 @@ def run_spend_per_month(
     monthly = spend_ops.spend_per_month(_read(spark, run, SPEND_SCHEMA))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_months(batch.sparkSession, batch, root, table)
+        # One row per month; the merge uses it twice.
+        upsert_months(batch.sparkSession, materialize(batch), root, table)
 
     return _start(monthly.writeStream.outputMode("update").foreachBatch(apply), run)
 
 
-def _dropped_by_watermark(query) -> int:
-    dropped = 0
-    for progress in query.recentProgress:
-        report = progress if isinstance(progress, dict) else json.loads(progress.json)
-        for op in report.get("stateOperators", []):
-            dropped += int(op.get("numRowsDroppedByWatermark", 0))
-    return dropped
+def append_unseen(batch: DataFrame, output: str) -> None:
+    """Append the distinct rows of ``batch`` that the clean table at ``output`` does not have."""
+    spark, columns = batch.sparkSession, batch.columns
+    fresh = materialize(batch.distinct().withColumn(LANDING_MONTH, F.year("loaded_at") * 100 + F.month("loaded_at")))
+    # One value per calendar month of the batch, so that only those partitions are read.
+    months = [r[0] for r in fresh.select(LANDING_MONTH).distinct().collect()]
+    if not months:
+        return
+    if path_exists(spark, output):
+        clean = spark.read.schema(fresh.schema).parquet(output)
+        known = F.col(LANDING_MONTH).isin([d for d in months if d is not None])
+        clean = clean.where(known | F.col(LANDING_MONTH).isNull() if None in months else known)
+        same = reduce(and_, (fresh[c].eqNullSafe(clean[c]) for c in columns))
+        fresh = fresh.join(clean, same, "left_anti")
+    fresh.hint("rebalance", LANDING_MONTH).write.mode("append").partitionBy(LANDING_MONTH).parquet(output)
 
 
-def run_dedup_spend(
-    spark: SparkSession,
-    run: StreamRun,
-    output: str,
-    lateness: str = "1 day",
-):
-    """Write each distinct spend row once to the Parquet folder ``output``."""
-    columns = [f.name for f in SPEND_SCHEMA.fields]
-    distinct = _read(spark, run, SPEND_SCHEMA).withWatermark("loaded_at", lateness).dropDuplicates(columns)
-    query = _start(
-        distinct.writeStream.outputMode("append").format("parquet").option("path", output), run
-    )
-    if run.available_now:
-        dropped = _dropped_by_watermark(query)
-        if dropped:
-            raise RuntimeError(f"{dropped} spend rows arrived later than the {lateness} watermark")
-    return query
+def run_dedup_spend(spark: SparkSession, run: StreamRun, output: str):
+    """Write each distinct spend row once to ``output``, partitioned by landing month."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        append_unseen(batch, output)
+
+    return _start(_read(spark, run, SPEND_SCHEMA).writeStream.foreachBatch(apply), run)
 
 
 def run_score_scenarios(

@@ -4,6 +4,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import ODD, SF
 from spendlab.plans import loads
@@ -115,7 +116,7 @@ def test_edge_lines(spark):
 def test_strict_load_leaves_tables_unchanged_on_abort(spark, root):
     status = {r["stage"]: r for r in loads.csv_strict_load_status(spark, SF, root=root).collect()}
     for stage, r in status.items():
-        location = current_location(spark, f"{stage}_strict")
+        location = current_location(spark, f"{root}/tables", stage)
         if r["loaded"]:
             assert location is not None and spark.read.parquet(location).count() == r["data_lines"]
             assert r["loaded_rows"] == r["data_lines"]
@@ -123,6 +124,51 @@ def test_strict_load_leaves_tables_unchanged_on_abort(spark, root):
             assert r["loaded_rows"] == 0 and r["bad_lines"] > 0
 
 
+def landed(spark, folder, lines):
+    """A made-up landing of one revenue file."""
+    rows = [("monthly_revenue", "monthly_revenue/a.csv", i, line) for i, line in enumerate(["YEAR,MONTH,REVENUE", *lines], 1)]
+    spark.createDataFrame(rows, LINES_DDL).write.parquet(f"{folder}/landed_csv_lines.parquet")
+    return str(folder)
+
+
+def test_landings_and_roots_do_not_mix(spark, tmp_path):
+    one = landed(spark, tmp_path / "one", ["2024,1,1.5", "2024,2,2.5"])
+    two = landed(spark, tmp_path / "two", ["2024,3,3.5"])
+    counts = []
+    for landing, root in ((one, "a"), (one, "a"), (two, "a"), (two, "b")):
+        loads.csv_strict_load_status(spark, landing, root=str(tmp_path / root))
+        loads.load_monthly_revenue_csv(spark, landing, root=str(tmp_path / root))
+        counts.append(spark.read.parquet(current_location(spark, str(tmp_path / root / "tables"), "monthly_revenue")).count())
+    assert counts == [2, 2, 3, 1]
+
+
+def test_odd_lines(spark):
+    lines = ["2024,3,1.5\r", '"","",""', "," * 200_000, "2024,3,1.5"]
+    frame = spark.createDataFrame([("monthly_revenue", "f", i, x) for i, x in enumerate(lines, 2)], LINES_DDL)
+    assert {r.line_no: r.reason for r in lc.bad_lines(frame).collect()} == {2: "bad_number", 4: "field_count"}
+    empty = {r.line_no: r for r in lc.valid_rows(frame, lc.MONTHLY_REVENUE_STAGE).collect()}[3]
+    assert (empty.year, empty.month, empty.revenue) == (None, None, None)
+
+
+def test_monthly_tables_from_landed_files(spark, root):
+    out = loads.csv_to_spend_and_revenue(spark, SF, root=root)
+    stored = {n: spark.read.parquet(current_location(spark, f"{root}/tables", f"{n}_rebuilt")) for n in lc.STAGES}
+    months = {(r.year, r.month): r.revenue for r in stored["monthly_revenue"].groupBy("year", "month").agg(F.sum("revenue").alias("revenue")).collect()}
+    assert out.count() > 0
+    assert all(r.revenue == pytest.approx(months[r.year, r.month]) for r in out.collect())
+
+
+def test_exchange_files_keep_every_value(spark, tmp_path):
+    texts = ['a,"b"', "back\\slash\\", 'q\\"', "line\nbreak\r\n", "  blanks ", "", None, "null", '""', "é🙂", "#x", "\r"]
+    frame = spark.createDataFrame([(t, i, None) for i, t in enumerate(texts)] * 2, "t string, n long, d date")
+    lc.write_exchange_files(frame, str(tmp_path / "x"))
+    back = lc.read_exchange_files(spark, str(tmp_path / "x"), frame.schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, frame.collect()))
+    (tmp_path / "bad.csv").write_text("t,n,d\na,1.5,\n")
+    with pytest.raises(Exception):
+        lc.read_exchange_files(spark, str(tmp_path / "bad.csv"), frame.schema).select("t").collect()
+
+
 def test_csv_files_read_with_schema_and_failfast(spark, tmp_path):
     good = tmp_path / "good"
     good.mkdir()

@@ -10,7 +10,7 @@ from spendlab.sources.store import current_location
 
 def test_failed_write_leaves_previous_version_and_rerun_recovers(spark, root, monkeypatch):
     first = training.refresh_and_retrain(spark, SF, root=root).collect()
-    before_location = current_location(spark, "marketing_budgets_features")
+    before_location = current_location(spark, f"{root}/tables", "marketing_budgets_features")
     before_rows = canonical(spark.read.parquet(before_location).collect())
 
     real = spend.budget_features
@@ -23,11 +23,11 @@ def test_failed_write_leaves_previous_version_and_rerun_recovers(spark, root, mo
     monkeypatch.setattr(spend, "budget_features", failing)
     with pytest.raises(Exception):
         training.refresh_and_retrain(spark, SF, root=root)
-    assert current_location(spark, "marketing_budgets_features") == before_location
+    assert current_location(spark, f"{root}/tables", "marketing_budgets_features") == before_location
     assert canonical(spark.table("spendlab.marketing_budgets_features").collect()) == before_rows
 
     monkeypatch.setattr(spend, "budget_features", real)
     again = training.refresh_and_retrain(spark, SF, root=root).collect()
     assert again == first
-    assert current_location(spark, "marketing_budgets_features") != before_location
+    assert current_location(spark, f"{root}/tables", "marketing_budgets_features") != before_location
     assert canonical(spark.table("spendlab.marketing_budgets_features").collect()) == before_rows

@@ -178,7 +178,7 @@ def test_save_scenario_appends_by_name(spark, root):
     before = spark.read.parquet(f"{SF}/budget_allocations_and_roi.parquet")
     assert out.count() == before.count() + 2
     again = jobs.save_scenario(spark, SF, ids[:1], root=root)
-    assert again.count() == before.count() + 1
+    assert again.count() == before.count() + 3
     scored = {r["scenario_id"]: r["predicted_roi"] for r in jobs.scored(spark, SF).where(F.col("scenario_id").isin(ids)).collect()}
     new = [r for r in out.collect() if r not in before.collect()]
     assert sorted(r["roi"] for r in new) == sorted(scored.values())
@@ -233,10 +233,14 @@ def test_log_and_delete_versions(spark, root):
         assert coef == pytest.approx(fitted[term], rel=1e-6, abs=1e-12)
     with pytest.raises(reg.ModelVersionExists):
         training.log_model_version(spark, SF, root=root, version_name="v2")
-    kept = training.delete_model(spark, SF, root=root)
+    with pytest.raises(reg.ModelVersionExists):
+        training.log_model_version(spark, SF, root=root)
+    from_log = jobs.scored(spark, SF, ("revenue_model", "v6"), root=root)
+    assert from_log.where("predicted_revenue is not null").count() > 0
+    kept = training.delete_model(spark, SF, root=root).where("version_name <> 'v6'")
     assert canonical(kept.collect()) == canonical(registry.where("model_name <> 'mix_model'").collect())
     absent = training.delete_model(spark, SF, root=root, model_name="no such model")
-    assert absent.count() == registry.count()
+    assert absent.count() == kept.count() + 1
 
 
 def test_rescore_and_r2(spark):

@@ -8,7 +8,7 @@ def test_publish_swaps_versions_and_pins_readers(spark, root):
     second = publish_table(spark.range(5), root, "store_test")
     assert first.count() == 3 and second.count() == 5
     assert current_table(spark, "store_test").count() == 5
-    assert current_location(spark, "store_test") != first.inputFiles()[0].rsplit("/", 1)[0]
+    assert current_location(spark, root, "store_test") != first.inputFiles()[0].rsplit("/", 1)[0]
 
 
 def test_append_matches_columns_by_name(spark, root):

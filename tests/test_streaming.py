@@ -48,8 +48,9 @@ def test_monthly_stream_restarts_without_loss(spark, tmp_path):
     later = rows_part(9) + [("d", "video", dt.date(2019, 3, 1), 1, 4, 5, dt.datetime(2024, 1, 9, tzinfo=UTC))]
     land(spend_batch(spark, later), landing)
     land(spend_batch(spark, rows_part(9)[:1]), landing)
+    spark.sql("DROP TABLE spendlab.stream_test_spend")  # a new process has an empty catalog
     run_spend_per_month(spark, run, root, table="stream_test_spend")
-    got = spark.read.parquet(current_location(spark, "stream_test_spend"))
+    got = spark.read.parquet(current_location(spark, root, "stream_test_spend"))
     want = spend.spend_per_month(spend_batch(spark, first + later + rows_part(9)[:1]))
     assert canonical(got.collect()) == canonical(want.collect())
 
@@ -64,7 +65,7 @@ def test_dedup_stream_keeps_each_row_once(spark, tmp_path):
     land(spend_batch(spark, b + a[:1]), landing)
     land(spend_batch(spark, b[:1]), landing)
     run_dedup_spend(spark, run, out)
-    got = spark.read.parquet(out)
+    got = spark.read.parquet(out).drop("loaded_month")
     assert canonical(got.collect()) == canonical(spend_batch(spark, a + b).distinct().collect())
 
 
@@ -97,15 +98,13 @@ def test_scoring_stream_writes_each_scenario_once(spark, tmp_path):
     assert canonical(got.collect()) == canonical(want.collect())
 
 
-def test_dedup_stream_refuses_to_drop_late_rows(spark, tmp_path):
-    import pytest
-
+def test_dedup_stream_keeps_late_rows(spark, tmp_path):
     landing, ckpt, out = str(tmp_path / "in"), str(tmp_path / "ckpt"), str(tmp_path / "clean")
     run = StreamRun(landing, ckpt, files_per_batch=1)
     land(spend_batch(spark, rows_part(20)), landing)
     land(spend_batch(spark, rows_part(21)), landing)
-    run_dedup_spend(spark, run, out, lateness="1 hour")
-    # Rows landed ten days earlier arrive after the watermark has moved past them.
-    land(spend_batch(spark, rows_part(10)), landing)
-    with pytest.raises(RuntimeError, match="later than"):
-        run_dedup_spend(spark, run, out, lateness="1 hour")
+    run_dedup_spend(spark, run, out)
+    land(spend_batch(spark, rows_part(10) + rows_part(20)[:1]), landing)  # ten days late, and a repeat
+    run_dedup_spend(spark, run, out)
+    want = spend_batch(spark, rows_part(10) + rows_part(20) + rows_part(21)).distinct()
+    assert canonical(spark.read.parquet(out).drop("loaded_month").collect()) == canonical(want.collect())
