@@ -49,6 +49,20 @@ class LinearModel:
             out = out + F.lit(float(coef)) * term_column(term, cols)
         return out
 
+    def part_of(self, name: str) -> Column:
+        """What one input adds to the prediction; products with other inputs are shared equally.
+
+        The intercept and the parts of all inputs add up to the prediction.
+        """
+        cols = double_inputs(self.inputs)
+        out = F.lit(0.0)
+        for term, coef in zip(self.terms, self.coefficients):
+            factors = term.split("*")
+            if name in factors:
+                share = factors.count(name) / len(factors)
+                out = out + F.lit(float(coef) * share) * term_column(term, cols)
+        return out
+
     def sql_expression(self, argument_names: Sequence[str] | None = None) -> str:
         """The same prediction as Spark SQL text over named double arguments."""
         names = dict(zip(self.inputs, argument_names or self.inputs))

@@ -17,6 +17,7 @@ from spendlab.config import (
     BUDGET_COLUMNS,
     BUDGET_UNIT,
     CHANNELS,
+    LISTED_CHANNELS,
     ROI_UNIT,
     SLIDER_MAX,
     SLIDER_MIN,
@@ -78,6 +79,29 @@ def score_scenarios(scenarios: DataFrame, model: LinearModel, latest_roi: DataFr
     )
 
 
+def next_budget_step(scenarios: DataFrame, model: LinearModel, tie: float = 0.001) -> DataFrame:
+    """The slider whose next step adds most predicted revenue, with the dollars it adds.
+
+    Only steps that end within the slider's range count. Steps within ``tie``
+    dollars of the best are equal; the first in channel order is taken. Both
+    columns are NULL when a budget is NULL or no slider can move up.
+    """
+    dollars = budget_inputs(model, BUDGET_BINDING, BUDGET_UNIT)
+    after = []
+    for c in CHANNELS:
+        budget = F.col(c.budget_column) + F.lit(SLIDER_STEP)
+        raised = dollars | {c.spend_value: budget.cast("double") * F.lit(float(BUDGET_UNIT))}
+        possible = all_budgets_present() & budget.between(SLIDER_MIN, SLIDER_MAX)
+        after.append(F.when(possible, model.prediction(raised)).alias(f"_{c.spend_value}"))
+    predicted = scenarios.select("scenario_id", predicted_revenue(model).alias("_now"), *after)
+    gains = predicted.select("scenario_id", *[(F.col(f"_{c}") - F.col("_now")).alias(c) for c in LISTED_CHANNELS])
+    best = F.greatest(*LISTED_CHANNELS) - F.lit(tie)
+    chosen = F.coalesce(*[
+        F.when(F.col(c) >= best, F.struct(F.lit(c).alias("channel"), F.col(c).alias("gain"))) for c in LISTED_CHANNELS
+    ])
+    return gains.select("scenario_id", chosen.alias("_step")).select("scenario_id", "_step.channel", "_step.gain")
+
+
 def format_metrics(scored: DataFrame) -> DataFrame:
     """Display text per scenario: revenue in millions and % change vs last month."""
     return scored.select(

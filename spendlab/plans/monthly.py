@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendlab.config import LISTED_CHANNELS
 from spendlab.operators import spend as ops
+from spendlab.operators.history import budgets_and_roi
 from spendlab.operators.ordering import with_positions
 from spendlab.session import workspace
 from spendlab.sources.store import publish_table
@@ -111,6 +112,24 @@ def features(spark: SparkSession, folder: str) -> DataFrame:
     return ops.budget_features(ops.spend_and_revenue_per_month(src.campaign_spend, src.monthly_revenue))
 
 
+def spend_with_known_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Months with spend on every channel, with their revenue where any is posted."""
+    src = SourceTables(spark, folder)
+    spend = ops.spend_per_month(src.campaign_spend).dropna()
+    return spend.join(ops.revenue_by_month(src.monthly_revenue), ops.MONTH_KEYS, "left")
+
+
+def budget_history_from_actuals(
+    spark: SparkSession, folder: str, months: int = 6, root: str | None = None
+) -> DataFrame:
+    """Publish the budgets and ROI of the latest complete months as ``budget_history_from_actuals``."""
+    latest = complete_spend_and_revenue(spark, folder).orderBy(F.desc("year"), F.desc("month")).limit(months)
+    return publish_table(
+        budgets_and_roi(latest), _root(spark, root), "budget_history_from_actuals",
+        comment="Budgets in thousands and ROI of the latest complete months",
+    )
+
+
 def incomplete_months(spark: SparkSession, folder: str) -> DataFrame:
     src = SourceTables(spark, folder)
     return ops.incomplete_months(ops.spend_and_revenue_per_month(src.campaign_spend, src.monthly_revenue))

@@ -12,6 +12,7 @@ from spendlab.ml import registry as reg
 from spendlab.ml.regression import LinearModel
 from spendlab.operators import history as hist
 from spendlab.operators import scenarios as ops
+from spendlab.plans import training
 from spendlab.session import fresh_workspace, workspace
 from spendlab.sources.store import append_rows, current_location, insert_values, point_table, publish_table
 from spendlab.sources.tables import SourceTables
@@ -93,6 +94,38 @@ def sql_model_function(
     )
 
 
+def prediction_field(
+    spark: SparkSession, folder: str, function_name: str = "predict_revenue_model_v2"
+) -> DataFrame:
+    """Whole, unsigned predicted dollars, read in SQL from the struct that the model function returns."""
+    src = SourceTables(spark, folder)
+    reg.register_sql_function(spark, registered_model(spark, folder), function_name)
+    return spark.sql(
+        f"SELECT scenario_id, CAST(abs(round({function_name}(searchengine * 1000, socialmedia * 1000, "
+        f"video * 1000, email * 1000).predicted_revenue)) AS BIGINT) AS predicted_revenue FROM {{scenarios}}",
+        scenarios=src.budget_scenarios,
+    )
+
+
+def next_budget_step(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel of each scenario whose budget is best raised by a step, and what that adds."""
+    return ops.next_budget_step(SourceTables(spark, folder).budget_scenarios, registered_model(spark, folder))
+
+
+def retrain_and_score_scenarios(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Retrain the revenue model, then score every scenario with the version that is current.
+
+    A new model is logged and used only if it passes the quality gate. Versions
+    logged under one ``root`` add up; without it the job works on a new copy of
+    the registry.
+    """
+    base = root or fresh_workspace(spark)
+    version = training.retrain_and_log(spark, folder, base)
+    return scored(spark, folder, ("revenue_model", version), base).select(
+        "scenario_id", F.lit(version).alias("version_name"), "predicted_revenue", "predicted_roi", "change_pct"
+    )
+
+
 def format_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return ops.format_metrics(scored(spark, folder))
 

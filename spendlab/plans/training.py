@@ -35,6 +35,7 @@ from spendlab.ml.features import (
     standard_scale as scale,
     term_names,
 )
+from spendlab.ml.forecast import forecast_from_earlier_months
 from spendlab.ml.regression import (
     LinearModel,
     TooFewRowsError,
@@ -107,6 +108,24 @@ def fit_pipeline(spark: SparkSession, folder: str, degree: int = DEFAULT_DEGREE)
     return fitted.transform(rows).select("year", "month", "revenue", F.col("prediction").alias("fitted_revenue"))
 
 
+def channel_contribution_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each complete month's fitted revenue, split into a base and a part per channel."""
+    rows = _complete(spark, folder)
+    model = fit_linear_model(rows, LISTED_CHANNELS, "revenue", DEFAULT_DEGREE)
+    return rows.select(
+        "year", "month", "revenue", F.lit(model.intercept).alias("base_revenue"),
+        *[model.part_of(c).alias(f"{c}_part") for c in LISTED_CHANNELS],
+    )
+
+
+def forecast_next_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's revenue forecast from its spend, with a model of the earlier months only.
+
+    Months whose revenue is not posted yet are forecast too.
+    """
+    return forecast_from_earlier_months(materialize(monthly.spend_with_known_revenue(spark, folder)))
+
+
 def coefficient_rows(spark: SparkSession, model: LinearModel) -> DataFrame:
     rows = [("intercept", float(model.intercept))] + [
         (t, float(c)) for t, c in zip(model.terms, model.coefficients)
@@ -402,6 +421,38 @@ def log_model_version(
     return append_rows(row, f"{base}/tables", "model_versions")
 
 
+def next_version_name(registry: DataFrame, model_name: str) -> str:
+    """``v`` and the number after the greatest that this model's versions have."""
+    number = F.regexp_extract("version_name", r"\Av([0-9]{1,9})\z", 1)
+    last = registry.where((F.col("model_name") == model_name) & (number != "")).agg(
+        F.max(number.cast("bigint"))
+    ).first()[0]
+    return f"v{(last or 0) + 1}"
+
+
+def retrain_and_log(
+    spark: SparkSession, folder: str, root: str, model_name: str = "revenue_model"
+) -> str:
+    """Train and gate a model; log it under ``root`` if it passes. Returns the version now current.
+
+    When the new model fails the gate, the registry is unchanged and its latest
+    passing version stays current; having none is an error.
+    """
+    registry = _working_registry(spark, folder, root)
+    report = train_and_gate_rows(spark, _features(spark, folder), root, model_name=model_name)
+    if report.model_saved == "True":
+        version = next_version_name(registry, model_name)
+        row = reg.registry_row(
+            spark, report.model, model_name, version, report.train_r2, report.test_r2, "scheduled retraining"
+        )
+        append_rows(row, f"{root}/tables", "model_versions")
+        return version
+    current = reg.current_model_version(registry).where(F.col("model_name") == model_name).first()
+    if current is None:
+        raise reg.ModelVersionNotFound(f"no version of {model_name} passes the gate")
+    return current["version_name"]
+
+
 def delete_model(
     spark: SparkSession, folder: str, root: str | None = None, model_name: str = "mix_model"
 ) -> DataFrame:
