@@ -241,7 +241,9 @@ def fold_models(
     fitted on all listed folds, the model fitted on every row of ``df``). Rows
     whose fold is not listed (for example a NULL fold for held-out rows) only
     enter the last model. Each training set's sums are the listed folds' total
-    minus fold k's own.
+    minus fold k's own. With barely enough rows for the model, a fold's training
+    set may have too few; its model is then the smallest that fits them, and
+    its fold scores accordingly.
     """
     terms = _term_columns(inputs, degree)
     sc = scaling or _scaling(df, terms, label)
@@ -256,20 +258,15 @@ def fold_models(
     every = sum((_gram_from_row(r, len(vec)) for r in groups), size)
     rows = sum(int(r["_n"]) for r in per_fold.values())
 
-    def model_from(gram: np.ndarray, n: int, what: str) -> LinearModel:
-        if n < n_params:
-            raise TooFewRowsError(f"{what}: {n} rows cannot fit {n_params} parameters")
+    if rows < n_params:
+        raise TooFewRowsError(f"{rows} rows cannot fit {n_params} parameters")
+
+    def model_from(gram: np.ndarray) -> LinearModel:
         coefs, intercept = _to_raw(_solve(gram, n_params), sc)
         return LinearModel(tuple(inputs), tuple(terms), tuple(coefs), intercept, degree)
 
-    out = {}
-    for k in folds:
-        own = grams.get(k)
-        train = train_total - own if own is not None else train_total
-        train_rows = rows - (int(per_fold[k]["_n"]) if own is not None else 0)
-        out[k] = model_from(train, train_rows, f"fold {k}")
-    everyone = sum(int(r["_n"]) for r in groups)
-    return out, model_from(train_total, rows, "training folds"), model_from(every, everyone, "all rows")
+    per_training_set = {k: model_from(train_total - grams.get(k, size)) for k in folds}
+    return per_training_set, model_from(train_total), model_from(every)
 
 
 def fold_prediction(models: Mapping[int, LinearModel], fold_col: str) -> Column:

@@ -214,3 +214,12 @@ def test_contiguous_folds_follow_the_given_order(spark):
     assert folds == sorted(folds) and set(folds) == set(range(1, 11))
     sizes = [folds.count(k) for k in range(1, 11)]
     assert max(sizes) - min(sizes) <= 1
+
+
+def test_training_works_with_as_many_rows_as_coefficients(spark, root):
+    draws = np.random.default_rng(3).integers(1_000, 90_000, (19, 5)).tolist()
+    table = spark.createDataFrame(draws, "search_engine bigint, social_media bigint, video bigint, email bigint, revenue bigint")
+    report = training.train_and_gate_rows(spark, table.withColumn("revenue", F.col("revenue").cast("double")), root)
+    assert report.train_r2 == pytest.approx(1.0, abs=1e-6)
+    with pytest.raises(TooFewRowsError):
+        training.train_and_gate_rows(spark, table.limit(18), root)
