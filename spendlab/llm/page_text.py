@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import os.path
 from collections.abc import Iterator
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlab.llm.html_lines import ARTICLE, OPEN, Line, common_positions, page_lines
@@ -17,37 +16,34 @@ from spendlab.operators.ordering import materialize, with_positions
 #: Pages with lines to delete are sent to every task if there are no more of them than this.
 BROADCAST_PAGES = 50_000
 
-_OUTLINE = "id string, key bigint, host string, path string, lines array<bigint>, open array<int>"
+#: Host, without user, port and "www.", and path of a URL.
+HOST = r"(?i)^[^:/?#]+://(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
+PATH = r"^[^:/?#]+://[^/?#]*([^?#]*)"
 
+_OUTLINE = "host string, key bigint, path string, lines array<bigint>, open array<int>"
 
-def _address(url: str | None) -> tuple[str, str]:
-    try:
-        parts = urlsplit(url or "")
-        return (parts.hostname or "").removeprefix("www."), parts.path
-    except ValueError:
-        return "", url or ""
+
+def _part(url: Column, pattern: str) -> Column:
+    return F.coalesce(F.regexp_extract(url, pattern, 1), F.lit(""))
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's address, a hash per text line, and the lines whose place the markup leaves open."""
-    schema = pa.schema(
-        [("id", pa.string()), ("key", pa.int64()), ("host", pa.string()), ("path", pa.string()), ("lines", pa.list_(pa.int64())), ("open", pa.list_(pa.int32()))]
-    )
+    """A hash per text line of each page, and the lines whose place the markup leaves open."""
     for batch in batches:
-        rows = []
-        for page_id, key, url, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            lines = page_lines(page or "")
-            host, path = _address(url)
-            hashes = [xxhash.xxh64_intdigest(x.text) >> 1 for x in lines]
-            undecided = [] if any(x.place == ARTICLE for x in lines) else [i for i, x in enumerate(lines) if x.place == OPEN]
-            rows.append({"id": page_id, "key": key, "host": host, "path": path, "lines": hashes, "open": undecided})
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        hashes, undecided = [], []
+        for page in batch.column(3):
+            lines = page_lines(page.as_py() or "")
+            hashes.append([xxhash.xxh64_intdigest(x.text) >> 1 for x in lines])
+            marked = any(x.place == ARTICLE for x in lines)
+            undecided.append([] if marked else [i for i, x in enumerate(lines) if x.place == OPEN])
+        new = [pa.array(hashes, pa.list_(pa.int64())), pa.array(undecided, pa.list_(pa.int32()))]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], *new], ["host", "key", "path", "lines", "open"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The undecided lines that each page shares with the neighbour whose path is most like its own."""
     for batch in batches:
-        keys, deleted = [], []
+        hosts, keys, deleted = [], [], []
         for row in batch.to_pylist():
             near = [
                 (len(os.path.commonprefix([row["path"], row[f"{side}_path"]])), row[f"{side}_lines"])
@@ -58,11 +54,12 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             common = set(common_positions(row["lines"], max(near, key=lambda x: x[0])[1]))
             if own := [i for i in row["open"] if i in common]:
-                keys.append((row["id"], row["key"]))
+                hosts.append(row["host"])
+                keys.append(row["key"])
                 deleted.append(own)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int64()), pa.array(deleted, pa.list_(pa.int32()))],
-            ["_id", "_key", "deleted"],
+            [pa.array(hosts, pa.string()), pa.array(keys, pa.int64()), pa.array(deleted, pa.list_(pa.int32()))],
+            ["host", "key", "deleted"],
         )
 
 
@@ -87,18 +84,24 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     The pages of a host are ordered by URL path, and each is aligned, line by
     line, with the neighbour whose path is most like its own. Lines they have
     in common are the site's template and go, unless the markup says that they
-    belong to the article: two copies of an article must not delete each
-    other. Parts that the markup sets aside (menus, headers, footers, sidebars,
+    belong to the article. Copies of a page on one host count as one page, so
+    that they do not delete each other. Parts that the markup sets aside (menus, headers, footers, sidebars,
     notices, adverts, forms, reader comments) go whether shared or not.
 
     Only line hashes are sorted and joined; the pages themselves stay in place.
     A NULL page is empty and has an empty text. Pages without a readable URL
     count as one host. Repeated rows are treated alike.
     """
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    key = F.xxhash64("id", "url", "html")
-    outlines = rows.select(F.col("id").cast("string").alias("id"), key.alias("key"), "url", "html").mapInArrow(_outline, _OUTLINE)
-    placed = materialize(with_positions(outlines, [F.col("host"), F.col("path"), F.col("id"), F.col("key")]))
+    url, page = F.col(url_col), F.col(html_col)
+    host = F.lower(_part(url, HOST))
+    rows = pages.select(
+        F.col(id_col).alias("id"), url.alias("url"), page.alias("html"), host.alias("host"), F.xxhash64(page).alias("key")
+    )
+    outlines = rows.select("host", "key", _part(F.col("url"), PATH).alias("path"), "html").mapInArrow(_outline, _OUTLINE)
+    distinct = outlines.groupBy("host", "key").agg(
+        F.min("path").alias("path"), F.first("lines").alias("lines"), F.first("open").alias("open")
+    )
+    placed = materialize(with_positions(distinct, [F.col("host"), F.col("path"), F.col("key")]))
 
     def neighbour(side: str, step: int) -> DataFrame:
         return placed.select(
@@ -108,14 +111,12 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     pairs = placed.join(neighbour("before", 1), ["position", "host"], "left").join(
         neighbour("after", -1), ["position", "host"], "left"
     )
-    shared = pairs.mapInArrow(_shared, "_id string, _key bigint, deleted array<int>").groupBy("_id", "_key")
-    shared = materialize(shared.agg(F.min("deleted").alias("deleted")))
+    shared = materialize(pairs.mapInArrow(_shared, "host string, key bigint, deleted array<int>"))
     if shared.count() <= BROADCAST_PAGES:
         shared = F.broadcast(shared)
-    same = F.col("id").cast("string").eqNullSafe(F.col("_id")) & (key == F.col("_key"))
     kind = rows.schema["id"].dataType.simpleString()
     return (
-        rows.join(shared, same, "left")
+        rows.join(shared, ["host", "key"], "left")
         .select("id", "url", "html", "deleted")
         .mapInArrow(_extract, f"id {kind}, url string, text string")
         .withColumnsRenamed({"id": id_col, "url": url_col})

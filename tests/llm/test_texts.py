@@ -122,11 +122,14 @@ def test_template_lines_go_and_articles_stay(spark):
     article = "<nav>Menu</nav><article><header><h1>Same</h1></header><p>Body<div class=ad>Buy</div></article><footer>(c)</footer>"
     rows = [(i, f"http://a.example/x/{i}", site(i)) for i in range(3)]
     rows += [(10, "http://b.example/1", article), (11, "http://b.example/2", article), (12, None, None), (13, "http://[bad", "<p>only"), (13, "http://[bad", "<p>only")]
+    copies = ["http://c.example/a", "https://www.C.example:80/a?x=1", "http://me@c.example/b"]
+    rows += [(20 + i, url, site(7)) for i, url in enumerate(copies)] + [(23, "http://c.example/c", site(8))]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
     assert found[1] == "Head 1\n\nOne & two 1\n\nThree 1"
     assert found[10] == found[11] == "Same\n\nBody"
     assert found[12] == ""
+    assert found[20] == found[21] == found[22] == "Head 7\n\nOne & two 7\n\nThree 7"
     assert page_text.extract_text(pages).count() == len(rows)
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
