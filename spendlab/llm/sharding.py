@@ -30,11 +30,14 @@ def _reach(groups: DataFrame, largest: int, limits: list[int]) -> list[int]:
     return [last[x] for x in limits]
 
 
-def _cuts(groups: DataFrame, largest: int, capacities: list[int], shards: int) -> list[list[int]]:
-    """Where greedy filling ends each shard but the last: one row of ends per capacity."""
+def _cuts(groups: DataFrame, total: int, largest: int, capacities: list[int], shards: int) -> list[list[int]]:
+    """Where greedy filling ends each shard but the last: one row of ends per capacity.
+
+    Once the corpus is used up, the remaining shards end at ``total`` too.
+    """
     ends = [[0] * len(capacities)]
     for _ in range(shards - 1):
-        limits = [e + c for e, c in zip(ends[-1], capacities, strict=True)]
+        limits = [min(e + c, total) for e, c in zip(ends[-1], capacities, strict=True)]
         ends.append(_reach(groups, largest, limits))
     return [list(x) for x in zip(*ends[1:], strict=True)] or [[] for _ in capacities]
 
@@ -57,11 +60,11 @@ def shard_ends(groups: DataFrame, shards: int) -> list[int]:
     while high - low > 1:
         step = max(1, (high - low) // (TRIED_AT_ONCE + 1))
         tried = list(range(low + step, high, step))[: TRIED_AT_ONCE + 1]
-        ends = _cuts(groups, largest, tried, shards)
+        ends = _cuts(groups, total, largest, tried, shards)
         feasible = [total - (e[-1] if e else 0) <= c for e, c in zip(ends, tried, strict=True)]
         first = feasible.index(True) if True in feasible else len(tried)
         low, high = (tried[first - 1] if first else low), (tried[first] if first < len(tried) else high)
-    return _cuts(groups, largest, [high], shards)[0]
+    return _cuts(groups, total, largest, [high], shards)[0]
 
 
 def place_documents(

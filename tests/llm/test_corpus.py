@@ -52,6 +52,20 @@ def test_largest_shard_is_as_small_as_possible(spark, shards):
     assert max(filled.values()) == smallest_capacity([sizes[i] for i in sorted(sizes)], shards)
 
 
+@pytest.mark.parametrize(
+    "sizes", [[10, 10, 10], [7], [100, *[5] * 40], [*[5] * 20, 100, *[5] * 20], [*[3, 8] * 9, 50], [400, 1, 1, 1]]
+)
+def test_few_or_large_texts_are_cut_evenly(spark, sizes):
+    rows = [(i, chr(97 + i % 26) * (size - 1 - i // 26) + "-" * (i // 26), "s") for i, size in enumerate(sizes)]
+    filled, slots = Counter(), defaultdict(list)
+    for row in sharding.place_documents(documents(spark, rows), shards=8).collect():
+        filled[row.shard] += row["size"]
+        slots[row.shard].append(row.slot)
+    assert sum(filled.values()) == sum(sizes)
+    assert all(sorted(x) == list(range(len(x))) for x in slots.values())
+    assert max(filled.values()) == smallest_capacity(sizes, 8)
+
+
 def test_sharded_documents_keep_their_columns(spark):
     docs = documents(spark, [(1, "a", "s"), (1, "a", "s"), (1, "b", None), (None, None, "s"), (4, "", "s")])
     out = sharding.shard_documents(docs, shards=2, name="part")
