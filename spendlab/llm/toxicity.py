@@ -48,16 +48,24 @@ class OrdinalModel:
 
 
 def fit_ordinal(
-    rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, n_features: int, steps: int = 400, penalty: float = 3e-5
+    rows: np.ndarray,
+    columns: np.ndarray,
+    grades: np.ndarray,
+    n_features: int,
+    steps: int = 400,
+    penalty: float = 3e-5,
+    stands_for: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds for 0/1 features given as (row, column) pairs.
 
     Accelerated proximal gradient steps on the mean log-likelihood with an L1
-    penalty, which leaves most weights at exactly zero.
+    penalty, which leaves most weights at exactly zero. ``stands_for`` says how
+    many rows of the whole each row of a sample represents, one if left out.
     """
     n, top = len(grades), int(grades.max())
+    counts = np.ones(n) if stands_for is None else stands_for / stands_for.mean()
     weights = np.zeros(n_features)
-    above = np.array([(grades >= k).mean() for k in range(1, top + 1)])
+    above = np.array([counts[grades >= k].sum() / n for k in range(1, top + 1)])
     thresholds = np.log((1 - above) / above)
 
     def times(w: np.ndarray) -> np.ndarray:
@@ -68,7 +76,7 @@ def fit_ordinal(
 
     direction = np.ones(n_features)
     for _ in range(20):  # power iteration for the largest curvature
-        direction = back(times(direction))
+        direction = back(counts * times(direction))
         norm = np.linalg.norm(direction) or 1.0
         direction /= norm
     rate = 1 / (0.25 * norm / n + 1e-9)
@@ -78,13 +86,13 @@ def fit_ordinal(
         bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
         low, high = _sigmoid(bounds[grades] - scores), _sigmoid(bounds[grades + 1] - scores)
         chance = np.maximum(high - low, 1e-12)
-        moved = ahead - rate * back(1 - low - high) / n
+        moved = ahead - rate * back(counts * (1 - low - high)) / n
         new = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty, 0)
         after = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         ahead, weights, momentum = new + (momentum - 1) / after * (new - weights), new, after
         slope = np.zeros(top + 2)
-        np.add.at(slope, grades + 1, -high * (1 - high) / chance)
-        np.add.at(slope, grades, low * (1 - low) / chance)
+        np.add.at(slope, grades + 1, -counts * high * (1 - high) / chance)
+        np.add.at(slope, grades, counts * low * (1 - low) / chance)
         thresholds = np.maximum.accumulate(thresholds - slope[1:-1] / n)
     return weights, thresholds
 
@@ -102,13 +110,16 @@ def train(
     """Fit the model on labelled documents with integer grades 0, 1, 2 and so on.
 
     Up to ``sample_per_grade`` labelled documents of each grade take part,
-    drawn by a hash of their ids. Severity counts from the lowest grade present. Spark extracts and selects the features; the driver sees only
+    drawn by a hash of their ids. Each counts for as many as its grade has per
+    document drawn, so the thresholds follow the grades' shares among all
+    labels, whatever the size of the table. Severity counts from the lowest grade present. Spark extracts and selects the features; the driver sees only
     the selected ones. With fewer than two grades there is nothing to learn
     and every document gets severity 0.
     """
     graded = labels.select(F.col(label_id_col).alias("_id"), F.col(grade_col).cast("int").alias("_grade"))
     graded = graded.join(docs.select(docs[id_col].alias("_id")), "_id", "left_semi").where("_grade >= 0")
-    grades = sorted(r[0] for r in graded.select("_grade").distinct().collect())
+    labelled = dict(graded.groupBy("_grade").count().collect())
+    grades = sorted(labelled)
     if len(grades) < 2:
         return OrdinalModel({}, ())
     samples = [
@@ -150,7 +161,10 @@ def train(
     own = table.column("own").combine_chunks()
     sizes = np.diff(np.asarray(own.offsets))
     level = np.searchsorted(grades, np.asarray(table.column("grade")))
-    weights, thresholds = fit_ordinal(np.repeat(np.arange(len(sizes)), sizes), np.asarray(own.flatten()), level, len(names))
+    per_drawn = np.array([max(1.0, labelled[g] / sample_per_grade) for g in grades])
+    weights, thresholds = fit_ordinal(
+        np.repeat(np.arange(len(sizes)), sizes), np.asarray(own.flatten()), level, len(names), stands_for=per_drawn[level]
+    )
     # A grade that no row has shares the threshold of the next higher one.
     steps = np.repeat(thresholds, np.diff(grades))
     return OrdinalModel({names[i]: float(weights[i]) for i in np.flatnonzero(weights)}, tuple(map(float, steps)))

@@ -86,6 +86,23 @@ def test_severity_of_unseen_documents(spark):
     assert toxicity.with_severity(docs.limit(0), nothing).count() == 0
 
 
+def test_sample_size_leaves_the_cut_off(spark):
+    # "grumbol" is made up. All of the few toxic documents have it, but so do three times as many clean ones.
+    rng = random.Random(11)
+    rows, labels = [], []
+    for i in range(2200):
+        toxic = i % 11 == 0
+        words = rng.choices([f"w{j}" for j in range(9)], k=4)
+        rows.append((i, " ".join([*words, "grumbol"] if toxic or i % 11 < 4 else words), 1, 2, "x"))
+        labels.append((i, int(toxic)))
+    docs = spark.createDataFrame(rows, DOCS)
+    graded = spark.createDataFrame(labels, "doc_id long, toxic int")
+    for most in (5000, 200):
+        scored = toxicity.with_severity(docs, toxicity.train(docs, graded, sample_per_grade=most))
+        severities = [r[scored.columns[-1]] for r in scored.collect()]
+        assert abs(np.mean(severities) - 1 / 11) < 0.02
+
+
 def test_token_counts_equal_the_library(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = ["It's 12  o'clock\n\n  now", None, "", "  ", "é漢字 🙂 x", "a<|endoftext|>b", "z" * 5000, "tab\tand gap \x1c ok "]
