@@ -45,18 +45,24 @@ def simhash(text: bytes | None, shingle_words: int) -> int:
     return int(np.packbits(2 * set_bits > total, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """(id, fingerprint BIGINT) for every row, computed where the text is read."""
+def _signing(text_at: int, kept: list[str], name: str, shingle_words: int) -> object:
+    """An Arrow function that emits the first columns, named ``kept``, and each text's fingerprint."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
+            texts = batch.column(text_at).cast(pa.binary())
             values = np.fromiter((simhash(t.as_py(), shingle_words) for t in texts), np.uint64, len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["id", "fingerprint"])
+            own = pa.array(values.view(np.int64))
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], own], [*kept, name])
+
+    return run
+
 
+def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
+    """(id, fingerprint BIGINT) for every row, computed where the text is read."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, fingerprint bigint")
+    return rows.mapInArrow(_signing(1, ["id"], "fingerprint", shingle_words), f"id {kind}, fingerprint bigint")
 
 
 def _pairs(name: str, make) -> object:
@@ -118,6 +124,25 @@ def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     return direct.union(through).distinct()
 
 
+def _components(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """(id, fingerprint, component_id, root) for every row; ``root`` is one fingerprint of the component."""
+    signed = materialize(fingerprints(docs, id_col, text_col, shingle_words))
+    distinct = signed.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    grouped = materialize(
+        rooted.where("n > 1 or root is not null").withColumn("root", F.coalesce("root", "fingerprint"))
+    )
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
+    found = grouped.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return signed.join(found, "fingerprint", "left").select(
+        "id",
+        "fingerprint",
+        F.coalesce("component_id", "id").alias("component_id"),
+        F.coalesce("root", "fingerprint").alias("root"),
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -134,20 +159,8 @@ def near_duplicates(
     fingerprint 0. Repeated rows each give a row; rows with a NULL id take the
     smallest id of their component, or NULL if it has none.
     """
-    signed = materialize(fingerprints(docs, id_col, text_col, shingle_words))
-    distinct = signed.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
-    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    grouped = materialize(
-        rooted.where("n > 1 or root is not null").withColumn("root", F.coalesce("root", "fingerprint"))
-    )
-    smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    found = grouped.join(smallest, "root").select("fingerprint", "component_id")
-    return signed.join(found, "fingerprint", "left").select(
-        F.col("id").alias(id_col),
-        "fingerprint",
-        F.coalesce("component_id", "id").alias("component_id"),
-    )
+    found = _components(docs, id_col, text_col, shingle_words, max_distance)
+    return found.select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def fingerprint_text(fingerprint: Column) -> Column:
@@ -164,19 +177,33 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest id.
 
-    Of rows that repeat the kept id, one stays. Rows whose id is NULL stay
-    only if nothing else of their component has an id, and then as one row.
+    Exactly one row of each component stays, also where ids are NULL or repeat,
+    within a component or across unrelated texts. A row without an id stays
+    only if nothing else of its component has one.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
-    kept_id, rows = free_name(docs, "kept_id"), free_name(docs, "rows")
-    kept = materialize(
-        groups.where(F.col(id_col).eqNullSafe(F.col("component_id")))
-        .groupBy(F.col(id_col).alias(kept_id))
-        .agg(F.count(F.lit(1)).alias(rows))
+    groups = _components(docs, id_col, text_col, shingle_words, max_distance)
+    kept_id, kept_print = free_name(docs, "kept_id"), free_name(docs, "kept_print")
+    smallest = F.col("id").eqNullSafe(F.col("component_id"))
+    per_id = materialize(
+        groups.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.max(smallest).alias("smallest")).where("smallest")
     )
-    same = F.col(id_col).eqNullSafe(F.col(kept_id))
-    alone = docs.join(kept.where(F.col(rows) == 1), same, "left_semi")
-    repeated = kept.where(F.col(rows) > 1)
-    if repeated.isEmpty():
+    known = per_id.where("n = 1 and id is not null").select(F.col("id").alias(kept_id))
+    alone = docs.join(known, F.col(id_col) == F.col(kept_id), "left_semi")
+    unclear = per_id.where("n > 1 or id is null")
+    if unclear.isEmpty():
         return alone
-    return alone.union(docs.join(repeated, same, "left_semi").dropDuplicates([id_col]))
+    # These ids do not tell rows apart, so one fingerprint of each component does.
+    # Rows without an id take no part in the join, where they would all meet in one task.
+    repeated = groups.where(smallest).join(unclear.select("id"), "id", "left_semi")
+    chosen = (
+        repeated.union(groups.where(smallest).where("id is null").select(*repeated.columns))
+        .groupBy("root")
+        .agg(F.min("id").alias(kept_id), F.min("fingerprint").alias(kept_print))
+    )
+    own_print = free_name(docs, "own_print")
+    signed = docs.mapInArrow(
+        _signing(docs.columns.index(text_col), docs.columns, own_print, shingle_words),
+        docs.withColumn(own_print, F.lit(0).cast("bigint")).schema,
+    )
+    same = (F.col(own_print) == F.col(kept_print)) & F.col(id_col).eqNullSafe(F.col(kept_id))
+    return alone.union(signed.join(chosen, same, "left_semi").dropDuplicates([own_print]).drop(own_print))
