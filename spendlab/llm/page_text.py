@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import os.path
 from collections.abc import Iterator
 
@@ -16,28 +17,71 @@ from spendlab.operators.ordering import materialize, with_positions
 #: Pages with lines to delete are sent to every task if there are no more of them than this.
 BROADCAST_PAGES = 50_000
 
+#: A page's undecided text is compared by the smallest hashes of its word triples, at most this many.
+SKETCH = 128
+#: Pages next to each other hold the same article if they share at least this part of their word triples.
+SAME_ARTICLE = 0.7
+
 #: Host, without user, port and "www.", and path of a URL.
 HOST = r"(?i)^[^:/?#]+://(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 PATH = r"^[^:/?#]+://[^/?#]*([^?#]*)"
 
-_OUTLINE = "host string, key bigint, path string, lines array<bigint>, open array<int>"
+_OUTLINE = "host string, key bigint, path string, lines array<bigint>, open array<int>, sketch array<bigint>"
 
 
 def _part(url: Column, pattern: str) -> Column:
     return F.coalesce(F.regexp_extract(url, pattern, 1), F.lit(""))
 
 
+def _sketch(texts: list[str]) -> list[int]:
+    words = " ".join(texts).split()
+    triples = {" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+    return heapq.nsmallest(SKETCH, {xxhash.xxh64_intdigest(x) >> 1 for x in triples})
+
+
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash per text line of each page, and the lines whose place the markup leaves open."""
+    """A hash per text line of each page, the lines whose place the markup leaves open, and a sketch of these."""
     for batch in batches:
-        hashes, undecided = [], []
+        hashes, undecided, sketches = [], [], []
         for page in batch.column(3):
             lines = page_lines(page.as_py() or "")
             hashes.append([xxhash.xxh64_intdigest(x.text) >> 1 for x in lines])
             marked = any(x.place == ARTICLE for x in lines)
             undecided.append([] if marked else [i for i, x in enumerate(lines) if x.place == OPEN])
-        new = [pa.array(hashes, pa.list_(pa.int64())), pa.array(undecided, pa.list_(pa.int32()))]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], *new], ["host", "key", "path", "lines", "open"])
+            sketches.append(_sketch([lines[i].text for i in undecided[-1]]))
+        new = [
+            pa.array(hashes, pa.list_(pa.int64())),
+            pa.array(undecided, pa.list_(pa.int32())),
+            pa.array(sketches, pa.list_(pa.int64())),
+        ]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], *new], ["host", "key", "path", "lines", "open", "sketch"])
+
+
+def _with_neighbours(placed: DataFrame) -> DataFrame:
+    """Add the positions ``before`` and ``after`` of the nearest pages that hold another article.
+
+    Pages next to each other with nearly the same undecided text form a run,
+    whose members all look past its two ends.
+    """
+    pages = placed.where(F.size("sketch") > 0).select("position", "host", "sketch")
+    previous = pages.select((F.col("position") + 1).alias("position"), "host", F.col("sketch").alias("other"))
+    smallest = F.slice(F.array_sort(F.array_union("sketch", "other")), 1, SKETCH)
+    both = F.size(F.array_intersect(F.array_intersect(smallest, F.col("sketch")), F.col("other")))
+    copies = materialize(
+        pages.join(previous, ["position", "host"]).where(both >= SAME_ARTICLE * F.size(smallest)).select("position")
+    )
+    before, after = F.col("position") - 1, F.col("position") + 1
+    if copies.isEmpty():
+        return placed.withColumns({"before": before, "after": after})
+    # Within a run, position and rank grow alike, so their difference names the run.
+    ranked = with_positions(copies, [F.col("position")], "rank")
+    ranked = materialize(ranked.select("position", (F.col("position") - F.col("rank")).alias("run")))
+    runs = ranked.groupBy("run").agg((F.min("position") - 1).alias("first"), F.max("position").alias("last"))
+    members = ranked.join(runs, "run").select("position", "first", "last")
+    members = members.union(runs.select(F.col("first").alias("position"), "first", "last"))
+    return placed.join(members, "position", "left").withColumns(
+        {"before": F.coalesce(F.col("first") - 1, before), "after": F.coalesce(F.col("last") + 1, after)}
+    )
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,8 +128,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     The pages of a host are ordered by URL path, and each is aligned, line by
     line, with the neighbour whose path is most like its own. Lines they have
     in common are the site's template and go, unless the markup says that they
-    belong to the article. Copies of a page on one host count as one page, so
-    that they do not delete each other. Parts that the markup sets aside (menus, headers, footers, sidebars,
+    belong to the article. Copies of a page on one host count as one page, and
+    near copies are aligned with the nearest page of another article, so that
+    they do not delete each other; without such a page they keep all lines.
+    Parts that the markup sets aside (menus, headers, footers, sidebars,
     notices, adverts, forms, reader comments) go whether shared or not.
 
     Only line hashes are sorted and joined; the pages themselves stay in place.
@@ -99,18 +145,18 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     )
     outlines = rows.select("host", "key", _part(F.col("url"), PATH).alias("path"), "html").mapInArrow(_outline, _OUTLINE)
     distinct = outlines.groupBy("host", "key").agg(
-        F.min("path").alias("path"), F.first("lines").alias("lines"), F.first("open").alias("open")
+        F.min("path").alias("path"), F.first("lines").alias("lines"), F.first("open").alias("open"), F.first("sketch").alias("sketch")
     )
     placed = materialize(with_positions(distinct, [F.col("host"), F.col("path"), F.col("key")]))
 
-    def neighbour(side: str, step: int) -> DataFrame:
+    def neighbour(side: str) -> DataFrame:
         return placed.select(
-            (F.col("position") + step).alias("position"), "host", F.col("path").alias(f"{side}_path"), F.col("lines").alias(f"{side}_lines")
+            F.col("position").alias(side), "host", F.col("path").alias(f"{side}_path"), F.col("lines").alias(f"{side}_lines")
         )
 
-    pairs = placed.join(neighbour("before", 1), ["position", "host"], "left").join(
-        neighbour("after", -1), ["position", "host"], "left"
-    )
+    pairs = _with_neighbours(placed).drop("sketch")
+    for side in ("before", "after"):
+        pairs = pairs.join(neighbour(side), [side, "host"], "left")
     shared = materialize(pairs.mapInArrow(_shared, "host string, key bigint, deleted array<int>"))
     if shared.count() <= BROADCAST_PAGES:
         shared = F.broadcast(shared)

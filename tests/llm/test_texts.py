@@ -151,6 +151,25 @@ def test_template_lines_go_and_articles_stay(spark):
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_near_copies_keep_their_article(spark):
+    rng = random.Random(12)
+    stories = [[" ".join(rng.choices([f"w{i}" for i in range(300)], k=40)) for _ in range(4)] for _ in range(3)]
+
+    def page(story, day):
+        lines = ["Home News", f"Printed on day {day}", *stories[story][:3], f"{stories[story][3]} ref{day}", "All rights reserved"]
+        return "".join(f"<p>{x}</p>" for x in lines)
+
+    urls = [("a.example/a", 0), ("a.example/b", 1), ("a.example/c", 1), ("a.example/d", 1), ("a.example/e", 1), ("a.example/f", 2), ("b.example/a", 0), ("b.example/b", 0)]
+    rows = [(i, f"http://{url}", page(story, i)) for i, (url, story) in enumerate(urls)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        story = stories[urls[row.page_id][1]]
+        own = [f"Printed on day {row.page_id}", *story[:3], f"{story[3]} ref{row.page_id}"]
+        # The second site has no other article that would show its template.
+        assert row.text.split("\n\n") == (own if row.page_id < 6 else ["Home News", *own, "All rights reserved"])
+
+
 def test_trigrams_are_mandatory():
     assert trigram_query(r"[0-9a-f]{32,}") == frozenset()
     assert trigram_query(r"(foo|bar)_?[xy]") == frozenset({frozenset({frozenset({"foo", "oox"}), frozenset({"foo", "ooy"}), frozenset({"foo", "oo_", "o_x"}), frozenset({"foo", "oo_", "o_y"}), frozenset({"bar", "arx"}), frozenset({"bar", "ary"}), frozenset({"bar", "ar_", "r_x"}), frozenset({"bar", "ar_", "r_y"})})})
