@@ -7,7 +7,19 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlab.llm import decontaminate, mixing, page_text, secret_scan, sharding, simhash, token_counts, toxicity, vector_links, warc
+from spendlab.llm import (
+    decontaminate,
+    fill_in_middle,
+    mixing,
+    page_text,
+    secret_scan,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+    vector_links,
+    warc,
+)
 from spendlab.session import workspace
 from spendlab.sources.tables import read_table
 
@@ -106,3 +118,19 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(secret_scan.span_text(base, rules).cast("binary"), 256).alias("base_sha256"),
         secret_scan.span_text(F.col("spans"), rules).alias("spans"),
     )
+
+
+def middles_filled_in(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How every document is rearranged to train filling in its middle, and the text found back from the result."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    written = fill_in_middle.fill_in_middle(docs)
+    back = fill_in_middle.restore(written, F.col("fim.form"))
+    return back.select(
+        "doc_id",
+        F.col("fim.n_tokens").alias("n"),
+        "fim.form",
+        "fim.prefix_chars",
+        "fim.middle_chars",
+        F.col("fim.sha256").alias("output_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("restored_sha256"),
+    )
