@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlab.llm import (
     decontaminate,
+    exact_copies,
     fill_in_middle,
     mixing,
     page_text,
@@ -134,3 +135,9 @@ def middles_filled_in(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("fim.sha256").alias("output_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("restored_sha256"),
     )
+
+
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, how many have its text and which of them stays."""
+    found = exact_copies.find_copies(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
