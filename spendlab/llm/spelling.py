@@ -2,9 +2,9 @@
 
 Near words are found through grams of variable length. A gram grows while it
 is frequent, so even common beginnings and endings have short lists of words.
-One changed letter can only spoil the grams that hold it. Their number is
-known for each word, so among one gram more than that, at least one also
-stands in the near word.
+One changed letter affects only the grams that hold it. If a word has more
+chosen grams than one letter can affect, at least one of them also stands in
+the near word, and merging their lists finds it.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from spendlab.operators.ordering import materialize
 
 #: A run of Latin letters. Texts are matched after A-Z have become lower case.
 WORD = re.compile("[a-zÀ-ÿ]+")
-#: Grams have so many code points, less where a word ends.
-SHORTEST, LONGEST = 3, 5
+#: Grams have so many code points.
+SHORTEST, LONGEST = 2, 5
 #: The dictionary holds at most this many frequent grams of each length, which bounds what is broadcast.
 MOST_FREQUENT = 100_000
 #: A gram on fewer words than this is never frequent.
@@ -70,54 +70,73 @@ def gram_dictionary(words: DataFrame) -> dict[str, int]:
     return dict(counts.where(F.col("n") > max(LEAST_FREQUENT, total // MOST_FREQUENT)).collect())
 
 
-def variable_grams(word: str, frequent: dict[str, int]) -> list[str]:
-    """For each place of the framed word, the gram from there: the first that is not frequent, or the longest."""
-    framed, grams = f"^{word}$", []
-    for at in range(len(framed) - 1):
+def variable_grams(word: str, frequent: dict[str, int]) -> list[tuple[int, str]]:
+    """(place, gram) for the grams that begin or end at each place of the framed word.
+
+    Each grows from its place until it is not frequent, so it depends on its own letters alone.
+    """
+    framed = f"^{word}$"
+    found = set()
+    for place in range(SHORTEST, len(framed) + 1):
+        start, size = place - SHORTEST, SHORTEST
+        while size < LONGEST and start + size < len(framed) and framed[start : start + size] in frequent:
+            size += 1
+        found.add((start, framed[start : start + size]))
         size = SHORTEST
-        while size < LONGEST and framed[at : at + size] in frequent:
+        while size < LONGEST and place > size and framed[place - size : place] in frequent:
             size += 1
-        grams.append(framed[at : at + size])
-    return grams
+        found.add((place - size, framed[place - size : place]))
+    return sorted(found)
 
 
-def most_affected(grams: list[str]) -> int:
-    """The greatest number of a word's grams that one inserted, deleted or replaced letter can change.
+def most_affected(grams: list[tuple[int, str]]) -> int:
+    """The greatest number of these grams that one inserted, deleted or replaced letter can change: all over one place."""
+    return max((sum(at <= place < at + len(gram) for at, gram in grams) for place, _ in grams), default=0)
 
-    A gram depends on its own letters alone, so these are the grams over one letter.
-    """
-    return max(sum(at + len(grams[at]) > i for at in range(max(0, i - LONGEST + 1), i + 1)) for i in range(1, len(grams)))
 
+def asking_grams(grams: list[tuple[int, str]], frequent: dict[str, int]) -> list[tuple[int, str]]:
+    """The grams with the shortest lists of which one change cannot affect all: two that do not overlap."""
+    first = best = None
+    ends = sorted((at + len(gram), frequent.get(gram, 0), at, gram) for at, gram in grams)
+    done = 0
+    for at, gram in grams:
+        while ends[done][0] <= at:
+            _, n, *left = ends[done]
+            first = min(first or (n, left), (n, left))
+            done += 1
+        if first:
+            n = first[0] + frequent.get(gram, 0)
+            best = min(best or (n, first[1], [at, gram]), (n, first[1], [at, gram]))
+    return [tuple(x) for x in best[1:]]
 
-def _index(dictionary) -> object:
-    """Every gram of every word with its place; ``asks`` marks those whose lists find all near words."""
+
+def _index(dictionary):
+    """Every gram of every word with its place; ``asks`` marks those whose lists are merged for the word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = dictionary.value
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                rows = []
-                for word in batch.column(0).slice(start, 2000).to_pylist():
-                    grams = variable_grams(word, frequent)
-                    rarest = sorted(range(len(grams)), key=lambda at: frequent.get(grams[at], 0))
-                    asking = set(rarest[: most_affected(grams) + 1])
-                    rows += [(word, gram, at, len(word), at in asking) for at, gram in enumerate(grams)]
-                names = ["word", "gram", "at", "length", "asks"]
-                yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], schema=_INDEX)
+            columns = [[], [], [], [], []]
+            for word in batch.column(0).to_pylist():
+                grams = variable_grams(word, frequent)
+                asking = asking_grams(grams, frequent)
+                places, texts = zip(*grams)
+                asks = [gram in asking for gram in grams]
+                for column, values in zip(columns, ([word] * len(grams), texts, places, [len(word)] * len(grams), asks)):
+                    column.extend(values)
+            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int32(), pa.bool_()))]
+            yield pa.RecordBatch.from_arrays(arrays, ["word", "gram", "at", "length", "asks"])
 
     return run
 
 
-_INDEX = pa.schema([("word", pa.string()), ("gram", pa.string()), ("at", pa.int32()), ("length", pa.int32()), ("asks", pa.bool_())])
-
-
 def near_words(words: DataFrame) -> DataFrame:
     """Each pair (word, other) of ``words`` that differ by one inserted, deleted or replaced letter, once.
 
-    ``words`` are distinct and have at least ``LONGEST`` letters, so that a
-    word always has more grams than one change can spoil. A shared gram stands
-    at the same place from the start of both words or from their end. The
-    shorter word asks for the longer, and of two equally long ones each asks.
+    ``words`` are distinct and have at least ``LONGEST`` letters, so that each
+    has two grams that do not overlap. A shared gram stands at the same place
+    from the start of both words or from their end. The shorter word asks for
+    the longer, and of two equally long ones the smaller for the other.
     """
     dictionary = words.sparkSession.sparkContext.broadcast(gram_dictionary(words))
     index = words.select("word").mapInArrow(_index(dictionary), "word string, gram string, at int, length int, asks boolean")

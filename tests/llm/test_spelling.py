@@ -31,6 +31,10 @@ def expected_rows(counts):
     return rows
 
 
+def list_sizes(grams, frequent):
+    return sum(frequent.get(gram, 0) for _, gram in grams)
+
+
 def found_rows(frame):
     return {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in frame.collect()}
 
@@ -56,6 +60,19 @@ def test_all_near_words_are_found(spark, monkeypatch):
         assert found_rows(spelling.group_spellings(table)) == expected
 
 
+def test_one_change_spares_an_asking_gram():
+    rng = random.Random(42)
+    for _ in range(3000):
+        word = "".join(rng.choices("ab", k=rng.randrange(5, 12)))
+        frequent = {g: rng.randrange(1, 99) for n in (2, 3, 4) for g in ("".join(rng.choices("^ab$", k=n)) for _ in range(20))}
+        grams = spelling.variable_grams(word, frequent)
+        asking = spelling.asking_grams(grams, frequent)
+        assert set(asking) <= set(grams)
+        assert spelling.most_affected(asking) < len(asking)
+        apart = [(a, b) for a in grams for b in grams if a[0] + len(a[1]) <= b[0]]
+        assert list_sizes(asking, frequent) == min(list_sizes(pair, frequent) for pair in apart)
+
+
 def test_chains_lead_to_their_last_form(spark):
     # Each made-up word is one letter from the next, and half as frequent.
     chain = ["a" * i + "b" * (12 - i) for i in range(13)]
