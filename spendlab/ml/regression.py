@@ -154,17 +154,16 @@ def _gram_aggs(vec: list[Column]) -> list[Column]:
     ]
 
 
-def _gram_sums(df: DataFrame, vec: list[Column], group: str | None = None) -> list:
-    """Rows of ``_n`` and the upper-triangle sums of products, overall or per ``group``.
+def _gram_sums(df: DataFrame, vec: list[Column], *groups: str) -> list:
+    """Rows of ``_n`` and the upper-triangle sums of products, overall or per combination of ``groups``.
 
     The standardized vector is projected once so every product is of two plain
     columns, which keeps the generated aggregate small.
     """
-    keep = [F.col(group)] if group else []
-    z = df.select(*keep, *[v.alias(f"_z{i}") for i, v in enumerate(vec)])
+    z = df.select(*groups, *[v.alias(f"_z{i}") for i, v in enumerate(vec)])
     cols = [F.col(f"_z{i}") for i in range(len(vec))]
     aggs = [F.count(F.lit(1)).alias("_n"), *_gram_aggs(cols)]
-    return (z.groupBy(group).agg(*aggs) if group else z.agg(*aggs)).collect()
+    return (z.groupBy(*groups).agg(*aggs) if groups else z.agg(*aggs)).collect()
 
 
 def _gram_from_row(row, m: int) -> np.ndarray:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlab.operators import spend as spend_ops
 from spendlab.operators.ordering import materialize
 from spendlab.session import workspace
+from spendlab.sources import declared
 from spendlab.sources import landed_csv as csv
-from spendlab.sources.store import append_rows, current_location, new_version_path, publish_table
+from spendlab.sources.stage_tables import append_load, load_report, new_files
+from spendlab.sources.store import new_version_path, publish_table
 from spendlab.sources.tables import SourceTables
 
 
@@ -17,43 +21,46 @@ def _tables(spark: SparkSession, root: str | None) -> str:
     return f"{root or workspace(spark)}/tables"
 
 
-def _not_loaded(parsed: DataFrame, tables: str, landing: str) -> DataFrame:
-    """The parsed lines of this landing's files that the load history does not list yet."""
-    history = current_location(parsed.sparkSession, tables, "csv_load_history")
-    if history is None:
-        return parsed
-    done = parsed.sparkSession.read.parquet(history).where(F.col("landing") == landing)
-    return parsed.join(done.select("stage", "file_name").distinct(), ["stage", "file_name"], "left_anti")
-
-
-def _append_loaded(fresh: DataFrame, stage: csv.Stage, tables: str, landing: str) -> None:
-    """Append valid rows to the stage's table, then record their files as loaded."""
-    rows = fresh.where(F.col("reason").isNull()).select(*[f.name for f in stage.fields])
-    if stage is csv.CAMPAIGN_SPEND_STAGE:
-        rows = rows.withColumn("loaded_at", F.current_timestamp())
-    files = materialize(fresh.select("stage", "file_name").distinct().withColumn("landing", F.lit(landing)))
-    append_rows(rows, tables, stage.name)
-    append_rows(files.withColumn("loaded_at", F.current_timestamp()), tables, "csv_load_history")
+def _append(parsed: DataFrame, files: DataFrame, stage: csv.Stage, tables: str, landing: str) -> None:
+    """Load the parsed lines of those files that this landing has not loaded yet, as one commit."""
+    fresh = materialize(new_files(files, tables, stage, landing))
+    append_load(parsed.join(fresh.select("file_name"), "file_name", "left_semi"), fresh, tables, stage, landing)
 
 
 def _load_stage(spark: SparkSession, folder: str, stage: csv.Stage, root: str | None) -> DataFrame:
     """Validate a stage's landed lines, then load the files not loaded before.
 
-    Returns every valid data line of the landing. Bad lines go to the
-    quarantine table and valid rows to the stage's table, but only for files
-    of this landing folder missing from the ``csv_load_history`` table; the loaded files are recorded
-    there after their rows are written, so a rerun skips them.
+    Returns every valid data line of the landing. Valid rows, bad lines and the
+    names of the files enter the stage's table together, so a stopped load
+    loses nothing and a rerun repeats nothing.
     """
     lines = SourceTables(spark, folder).landed_csv_lines
     parsed = materialize(csv.parse_stage_lines(lines, stage))
-    tables = _tables(spark, root)
-    fresh = _not_loaded(parsed, tables, folder)
-    bad = fresh.where(F.col("reason").isNotNull()).select("stage", "file_name", "line_no", "line", "reason")
-    append_rows(bad, tables, "csv_quarantine")
-    _append_loaded(fresh, stage, tables, folder)
+    _append(parsed, _files_of(lines, stage), stage, _tables(spark, root), folder)
     return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *[f.name for f in stage.fields])
 
 
+def _files_of(lines: DataFrame, stage: csv.Stage) -> DataFrame:
+    return lines.where(F.col("stage") == stage.name).select("file_name").distinct()
+
+
+def load_csv_folder(spark: SparkSession, folder: str, stage: csv.Stage, root: str | None = None) -> DataFrame:
+    """Load the CSV files below ``folder`` that are new, and report on every file loaded from there so far.
+
+    Each file is loaded exactly once, however often the job runs or wherever it
+    stops. Bad lines are set aside with their file and reason, and do not stop
+    the load. Only the names of new files reach the driver, which also lists
+    them for Spark's reader.
+    """
+    tables = _tables(spark, root)
+    fresh = materialize(new_files(csv.list_files(spark, folder), tables, stage, folder))
+    paths = [row["path"] for row in fresh.select("path").collect()]
+    if paths:
+        parsed = csv.parse_lines(csv.data_lines_of_files(spark, paths, stage), stage)
+        append_load(materialize(parsed), fresh, tables, stage, folder)
+    return load_report(spark, tables, stage, folder)
+
+
 def load_campaign_spend_csv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Validate landed campaign-spend lines, quarantine the bad ones, append the valid rows."""
     return _load_stage(spark, folder, csv.CAMPAIGN_SPEND_STAGE, root)
@@ -74,7 +81,7 @@ def csv_strict_load_status(spark: SparkSession, folder: str, root: str | None =
     """Load each stage all-or-nothing: a stage with any bad line leaves its table untouched.
 
     The per-stage status is a two-row aggregate; each stage that passes is
-    appended to its table in a single write job. Files that were loaded before
+    appended to its table in one commit. Files that were loaded before
     are not loaded again.
     """
     lines = SourceTables(spark, folder).landed_csv_lines
@@ -87,7 +94,7 @@ def csv_strict_load_status(spark: SparkSession, folder: str, root: str | None =
         stage = csv.STAGES.get(row["stage"])
         if stage is None:
             continue
-        _append_loaded(_not_loaded(parsed[stage.name], tables, folder), stage, tables, folder)
+        _append(parsed[stage.name], _files_of(lines, stage), stage, tables, folder)
     return status
 
 
@@ -130,3 +137,35 @@ def export_features_parquet(spark: SparkSession, folder: str, root: str | None =
     )
     base = root or workspace(spark)
     return publish_table(features, f"{base}/exports", "marketing_budgets_features", database="spendlab_exports")
+
+
+def create_base_tables(
+    spark: SparkSession, folder: str, root: str | None = None, database: str = "spendlab_base"
+) -> DataFrame:
+    """Create the base tables with declared types, fill them, and count the rows of each.
+
+    Rows with too long a text go to the table ``<name>_too_long``, whole.
+    """
+    tables = _tables(spark, root)
+    counts = []
+    for table in declared.BASE_TABLES:
+        rows, long_rows = declared.split_by_length(SourceTables(spark, folder).get(table.name), table)
+        stored = declared.replace_table(rows, tables, table, database)
+        set_aside = publish_table(long_rows, tables, f"{table.name}_too_long", database)
+        count = F.count(F.lit(1))
+        counts.append(
+            stored.agg(count.alias("rows"))
+            .crossJoin(set_aside.agg(count.alias("too_long_rows")))
+            .select(F.lit(table.name).alias("table_name"), "rows", "too_long_rows")
+        )
+    return reduce(DataFrame.union, counts)
+
+
+# Reference SQL (DuckDB dialect) for ``create_base_tables``, used by the tests.
+CREATE_BASE_TABLES_SQL = """
+SELECT 'campaign_spend' AS table_name, count(*) - count_if(length(campaign) > 60 OR length(channel) > 60) AS rows,
+       count_if(length(campaign) > 60 OR length(channel) > 60) AS too_long_rows FROM campaign_spend
+UNION ALL SELECT 'monthly_revenue', count(*), 0 FROM monthly_revenue
+UNION ALL SELECT 'budget_allocations_and_roi', count(*) - count_if(length(month) > 30), count_if(length(month) > 30)
+FROM budget_allocations_and_roi
+"""

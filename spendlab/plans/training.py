@@ -232,7 +232,6 @@ class TrainingReport:
     model_saved: str
     model: LinearModel  # fitted on the training rows; the one that is gated and saved
     mean_cv_r2: float
-    all_rows_model: LinearModel  # fitted on every row, as fit_revenue_model does
 
     def as_dict(self) -> dict:
         def num(x: float):
@@ -279,8 +278,8 @@ def train_and_gate_rows(
         raise TooFewRowsError(f"{n - k} training rows cannot fit {n_params} parameters")
     train = split.where(~F.col("is_test"))
     scaling = term_moments(train, LISTED_CHANNELS, "revenue", degree)
-    # Held-out rows have no fold: they enter only the all-rows fit of the same pass.
-    models, model, everything = fold_models(
+    # Held-out rows have no fold, so no model sees them.
+    models, model, _ = fold_models(
         split, "fold", range(1, folds + 1), LISTED_CHANNELS, "revenue", degree, scaling
     )
     y = F.col("revenue")
@@ -302,7 +301,7 @@ def train_and_gate_rows(
         reg.save_model(spark, model, root, model_name)
     report = TrainingReport(
         train_r2, float(train_threshold), test_r2, float(test_threshold),
-        "True" if passed else "False", model, mean_cv, everything,
+        "True" if passed else "False", model, mean_cv,
     )
     reports = spark.createDataFrame([(report.to_json(),)], "report string")
     write_version(reports.coalesce(1), f"{root}/reports", "train_and_gate", database=None)
@@ -401,10 +400,12 @@ def log_model_version(
     root: str | None = None,
     model_name: str = "revenue_model",
     version_name: str = "v6",
-    comment: str = "degree 2, ten folds, refit on all complete months",
+    comment: str = "degree 2, ten folds, fitted on the training months",
 ) -> DataFrame:
     """Fit and score a new version, save its artifact and append it to the registry.
 
+    The logged model is the one that the logged scores belong to: it is fitted
+    on the training months and scored on them and on the test months.
     A name and version that are already registered make the job fail before
     anything is written. Versions logged under one ``root`` add up; without
     ``root`` the job works on a new copy of the registry.
@@ -415,7 +416,7 @@ def log_model_version(
         raise reg.ModelVersionExists(f"{model_name} {version_name} is already registered")
     features = _features(spark, folder)
     report = train_and_gate_rows(spark, features, base, save=False)
-    model = report.all_rows_model
+    model = report.model
     reg.save_version_artifact(spark, model, base, model_name, version_name)
     row = reg.registry_row(spark, model, model_name, version_name, report.train_r2, report.test_r2, comment)
     return append_rows(row, f"{base}/tables", "model_versions")

@@ -20,8 +20,9 @@ Rules, shared by the loaders and the quarantine:
   digits and an optional point followed by digits;
 * fields are not trimmed and an empty field is NULL.
 
-Files that already sit in storage are read with ``read_csv_files``, Spark's
-CSV reader with an explicit schema, one header line and FAILFAST.
+CSV files in storage are split into such lines by ``data_lines_of_files``. Where
+one bad line should fail the whole read, ``read_csv_files`` uses Spark's CSV
+reader with an explicit schema, one header line and FAILFAST.
 """
 
 from __future__ import annotations
@@ -120,9 +121,13 @@ def parse_stage_lines(lines: DataFrame, stage: Stage) -> DataFrame:
 
     Headers and empty lines are dropped here: they are never loaded and never bad.
     """
-    data = lines.where(
-        (F.col("stage") == F.lit(stage.name)) & (F.col("line_no") != 1) & (F.col("line") != F.lit(""))
+    return parse_lines(
+        lines.where((F.col("stage") == F.lit(stage.name)) & (F.col("line_no") != 1) & (F.col("line") != F.lit(""))), stage
     )
+
+
+def parse_lines(data: DataFrame, stage: Stage) -> DataFrame:
+    """Typed fields and reason of data lines (stage, file_name, line_no, line), headers and empty lines left out."""
     # Prefixing a comma makes every field follow exactly one comma, so the
     # extraction never has to match an empty string.
     raw = F.regexp_extract_all(
@@ -193,6 +198,30 @@ def status_of(lines: DataFrame, parsed: list[DataFrame]) -> DataFrame:
     )
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, file_name) of every file below a folder that has at least one byte. Contents are not read."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return found.select("path", F.col("_metadata.file_path").alias("file_name"))
+
+
+def data_lines_of_files(spark: SparkSession, paths: list[str], stage: Stage) -> DataFrame:
+    """Data lines (stage, file_name, line_no, line) of CSV files: every line that is not empty but each file's first.
+
+    Large files are split over tasks, so lines have no number; ``line_no`` is NULL.
+    """
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    # A task reads a split from front to back, so the first line has the least place of the split at byte 0.
+    headers = lines.where("start = 0").groupBy("file_name").agg(F.min("place").alias("place"))
+    return lines.join(headers, ["file_name", "place"], "left_anti").where(F.col("line") != "").select(
+        F.lit(stage.name).alias("stage"), "file_name", F.lit(None).cast("bigint").alias("line_no"), "line"
+    )
+
+
 def read_csv_files(
     spark: SparkSession, path: str, stage: Stage, sep: str = ",", header: bool = True
 ) -> DataFrame:

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULT_DATABASE = "spendlab"
 
 
-def _quote(text: str) -> str:
+def sql_text(text: str) -> str:
+    """``text`` as a SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -34,7 +35,7 @@ def new_version_path(root: str, name: str) -> str:
 
 def ensure_database(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> None:
     location = f"{root.rstrip('/')}/_catalog/{database}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quote(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(location)}")
 
 
 def point_table(
@@ -52,15 +53,15 @@ def point_table(
         current = spark.table(qualified).schema
         fresh = spark.read.parquet(path).schema
         if current.simpleString() == fresh.simpleString():
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_quote(path)}")
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION {sql_text(path)}")
             if comment is not None:
-                spark.sql(f"COMMENT ON TABLE {qualified} IS {_quote(comment)}")
+                spark.sql(f"COMMENT ON TABLE {qualified} IS {sql_text(comment)}")
             spark.catalog.refreshTable(qualified)
             return
         # A changed schema cannot be swapped by location alone.
         spark.sql(f"DROP TABLE {qualified}")
-    described = f" COMMENT {_quote(comment)}" if comment is not None else ""
-    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION {_quote(path)}{described}")
+    described = f" COMMENT {sql_text(comment)}" if comment is not None else ""
+    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION {sql_text(path)}{described}")
 
 
 def publish_table(

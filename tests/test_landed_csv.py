@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import ODD, SF
 from spendlab.plans import loads
 from spendlab.sources import landed_csv as lc
+from spendlab.sources import stage_tables
 from spendlab.sources.store import current_location
 
 LINES_DDL = "stage string, file_name string, line_no bigint, line string"
@@ -116,11 +117,11 @@ def test_edge_lines(spark):
 def test_strict_load_leaves_tables_unchanged_on_abort(spark, root):
     status = {r["stage"]: r for r in loads.csv_strict_load_status(spark, SF, root=root).collect()}
     for stage, r in status.items():
-        location = current_location(spark, f"{root}/tables", stage)
+        rows = stage_tables.stored(spark, f"{root}/tables", lc.STAGES[stage], stage_tables.ROWS).count()
         if r["loaded"]:
-            assert location is not None and spark.read.parquet(location).count() == r["data_lines"]
-            assert r["loaded_rows"] == r["data_lines"]
+            assert rows == r["data_lines"] == r["loaded_rows"]
         else:
+            assert rows == 0
             assert r["loaded_rows"] == 0 and r["bad_lines"] > 0
 
 
@@ -138,7 +139,7 @@ def test_landings_and_roots_do_not_mix(spark, tmp_path):
     for landing, root in ((one, "a"), (one, "a"), (two, "a"), (two, "b")):
         loads.csv_strict_load_status(spark, landing, root=str(tmp_path / root))
         loads.load_monthly_revenue_csv(spark, landing, root=str(tmp_path / root))
-        counts.append(spark.read.parquet(current_location(spark, str(tmp_path / root / "tables"), "monthly_revenue")).count())
+        counts.append(stage_tables.stored(spark, str(tmp_path / root / "tables"), lc.MONTHLY_REVENUE_STAGE, stage_tables.ROWS).count())
     assert counts == [2, 2, 3, 1]
 
 

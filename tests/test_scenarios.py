@@ -227,10 +227,15 @@ def test_log_and_delete_versions(spark, root):
     assert logged.count() == registry.count() + 1
     new = logged.where("version_name = 'v6'").first()
     assert new["model_name"] == "revenue_model" and len(new["coefficients"]) == 14 and new["logged_at"] is not None
-    fitted = {r["term"]: r["coefficient"] for r in training.fit_revenue_model(spark, SF, root=root).collect()}
-    assert new["intercept"] == pytest.approx(fitted["intercept"], rel=1e-6)
-    for term, coef in zip(new["terms"], new["coefficients"]):
-        assert coef == pytest.approx(fitted[term], rel=1e-6, abs=1e-12)
+    # The logged coefficients give the logged scores on the months they were fitted on and on the others.
+    months = training.holdout_split(spark, SF).toPandas()
+    for is_test, logged_r2 in ((False, new["train_r2"]), (True, new["test_r2"])):
+        side = months[months.is_test == is_test]
+        predicted = new["intercept"] + sum(
+            c * math.prod(side[f] for f in t.split("*")) for t, c in zip(new["terms"], new["coefficients"])
+        )
+        error, spread = ((side.revenue - predicted) ** 2).sum(), ((side.revenue - side.revenue.mean()) ** 2).sum()
+        assert 1 - error / spread == pytest.approx(logged_r2, rel=1e-9)
     with pytest.raises(reg.ModelVersionExists):
         training.log_model_version(spark, SF, root=root, version_name="v2")
     with pytest.raises(reg.ModelVersionExists):
