@@ -148,6 +148,17 @@ def current_model_version(
     )
 
 
+def passing_versions(
+    registry: DataFrame,
+    model_name: str,
+    train_threshold: float = DEFAULT_TRAIN_THRESHOLD,
+    test_threshold: float = DEFAULT_TEST_THRESHOLD,
+) -> DataFrame:
+    """The versions of one model that pass the gate, repeated log rows once."""
+    passes = passes_gate("train_r2", train_threshold) & passes_gate("test_r2", test_threshold)
+    return distinct_versions(registry.where((F.col("model_name") == model_name) & passes))
+
+
 def list_models(registry: DataFrame) -> DataFrame:
     """Per model: number of distinct versions and the latest one."""
     latest = F.max(F.struct("logged_at", "version_name")).alias("latest")
@@ -316,6 +327,16 @@ def version_predictions(
     )
 
 
+def prediction_by(version: Column, term_list: Sequence[str], inputs: Mapping[str, Column]) -> Column:
+    """Prediction by the model that each row carries in ``version`` (terms, coefficients, intercept).
+
+    ``term_list`` names every term that a version may use.
+    """
+    values = F.create_map(*(x for t in term_list for x in (F.lit(t), term_column(t, inputs)))) if term_list else F.lit(None)
+    pairs = F.arrays_zip(version["terms"].alias("term"), version["coefficients"].alias("coefficient"))
+    return F.aggregate(pairs, version["intercept"], lambda total, x: total + x["coefficient"] * values[x["term"]])
+
+
 def score_registry(rows: DataFrame, registry: DataFrame, label: str = "revenue") -> DataFrame:
     """Rows used, R² and recorded test R² of every registered version over ``rows``."""
     preds = version_predictions(rows, registry, label=label)

@@ -135,7 +135,7 @@ def _scaling(df: DataFrame, terms: Mapping[str, Column], label: str) -> _Scaling
     return _Scaling(names, means, sds, float(row["ym"]), ysd, n)
 
 
-def _standardized(terms: Mapping[str, Column], label: str, sc: _Scaling) -> list[Column]:
+def standardized(terms: Mapping[str, Column], label: str, sc: _Scaling) -> list[Column]:
     """[1, z_1..z_p, y_std] as columns."""
     out = [F.lit(1.0)]
     for i, t in enumerate(sc.names):
@@ -154,7 +154,7 @@ def _gram_aggs(vec: list[Column]) -> list[Column]:
     ]
 
 
-def _gram_sums(df: DataFrame, vec: list[Column], *groups: str) -> list:
+def gram_sums(df: DataFrame, vec: list[Column], *groups: str) -> list:
     """Rows of ``_n`` and the upper-triangle sums of products, overall or per combination of ``groups``.
 
     The standardized vector is projected once so every product is of two plain
@@ -166,7 +166,7 @@ def _gram_sums(df: DataFrame, vec: list[Column], *groups: str) -> list:
     return (z.groupBy(*groups).agg(*aggs) if groups else z.agg(*aggs)).collect()
 
 
-def _gram_from_row(row, m: int) -> np.ndarray:
+def gram_from_row(row, m: int) -> np.ndarray:
     g = np.zeros((m, m))
     for i in range(m):
         for j in range(i, m):
@@ -175,7 +175,7 @@ def _gram_from_row(row, m: int) -> np.ndarray:
     return g
 
 
-def _solve(gram: np.ndarray, n_params: int) -> np.ndarray:
+def least_squares(gram: np.ndarray, n_params: int) -> np.ndarray:
     """Minimum-norm least-squares solution from the augmented Gram matrix."""
     a = gram[:n_params, :n_params]
     b = gram[:n_params, n_params]
@@ -185,7 +185,7 @@ def _solve(gram: np.ndarray, n_params: int) -> np.ndarray:
     return v @ (inv * (v.T @ b))
 
 
-def _to_raw(beta: np.ndarray, sc: _Scaling) -> tuple[list[float], float]:
+def to_raw_units(beta: np.ndarray, sc: _Scaling) -> tuple[list[float], float]:
     coefs = []
     shift = 0.0
     for i in range(len(sc.names)):
@@ -216,12 +216,12 @@ def fit_linear_model(
     terms = _term_columns(inputs, degree, input_scale)
     sc = scaling or _scaling(df, terms, label)
     n_params = len(terms) + 1
-    vec = _standardized(terms, label, sc)
-    row = _gram_sums(df, vec)[0]
+    vec = standardized(terms, label, sc)
+    row = gram_sums(df, vec)[0]
     if int(row["_n"]) < n_params:
         raise TooFewRowsError(f"{int(row['_n'])} rows cannot fit {n_params} parameters")
-    beta = _solve(_gram_from_row(row, len(vec)), n_params)
-    coefs, intercept = _to_raw(beta, sc)
+    beta = least_squares(gram_from_row(row, len(vec)), n_params)
+    coefs, intercept = to_raw_units(beta, sc)
     return LinearModel(tuple(inputs), tuple(terms), tuple(coefs), intercept, degree)
 
 
@@ -247,21 +247,21 @@ def fold_models(
     terms = _term_columns(inputs, degree)
     sc = scaling or _scaling(df, terms, label)
     n_params = len(terms) + 1
-    vec = _standardized(terms, label, sc)
-    groups = _gram_sums(df, vec, fold_col)
+    vec = standardized(terms, label, sc)
+    groups = gram_sums(df, vec, fold_col)
     listed = set(folds)
     per_fold = {int(r[fold_col]): r for r in groups if r[fold_col] is not None and int(r[fold_col]) in listed}
-    grams = {k: _gram_from_row(r, len(vec)) for k, r in per_fold.items()}
+    grams = {k: gram_from_row(r, len(vec)) for k, r in per_fold.items()}
     size = np.zeros((len(vec), len(vec)))
     train_total = sum(grams.values(), size)
-    every = sum((_gram_from_row(r, len(vec)) for r in groups), size)
+    every = sum((gram_from_row(r, len(vec)) for r in groups), size)
     rows = sum(int(r["_n"]) for r in per_fold.values())
 
     if rows < n_params:
         raise TooFewRowsError(f"{rows} rows cannot fit {n_params} parameters")
 
     def model_from(gram: np.ndarray) -> LinearModel:
-        coefs, intercept = _to_raw(_solve(gram, n_params), sc)
+        coefs, intercept = to_raw_units(least_squares(gram, n_params), sc)
         return LinearModel(tuple(inputs), tuple(terms), tuple(coefs), intercept, degree)
 
     per_training_set = {k: model_from(train_total - grams.get(k, size)) for k in folds}

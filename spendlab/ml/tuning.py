@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spendlab.config import LISTED_CHANNELS
 from spendlab.ml.features import double_inputs, term_column, term_names
-from spendlab.ml.regression import LinearModel, _gram_from_row, _gram_sums, r2_value
+from spendlab.ml.regression import LinearModel, gram_from_row, gram_sums, r2_value
 
 #: What is below this share of a standard deviation of 1 counts as constant.
 _CONSTANT = 1e-12
@@ -63,8 +63,8 @@ def fold_sums(rows: DataFrame, group: str, fold: str, label: str = "revenue", de
 
     vector = [F.lit(1.0), *map(scaled, values)]
     out: dict[int, dict[int, np.ndarray]] = {}
-    for row in _gram_sums(projected, vector, group, fold):
-        out.setdefault(row[group], {})[row[fold]] = _gram_from_row(row, len(vector))
+    for row in gram_sums(projected, vector, group, fold):
+        out.setdefault(row[group], {})[row[fold]] = gram_from_row(row, len(vector))
     return out
 
 
@@ -112,7 +112,7 @@ def fit_ridge(rows: DataFrame, penalty: float, label: str = "revenue", degree: i
     means = np.array([moments[f"m{i}"] for i in range(len(values))])
     spread = np.array([moments[f"s{i}"] or 1.0 for i in range(len(values))])
     scaled = [F.lit(1.0), *((v - float(m)) / float(s) for v, m, s in zip(values, means, spread))]
-    solution = ridge_path(_gram_from_row(_gram_sums(rows, scaled)[0], len(scaled)), [penalty])[0]
+    solution = ridge_path(gram_from_row(gram_sums(rows, scaled)[0], len(scaled)), [penalty])[0]
     coefficients = solution[1:] * spread[-1] / spread[:-1]
     intercept = means[-1] + solution[0] * spread[-1] - coefficients @ means[:-1]
     return LinearModel(tuple(LISTED_CHANNELS), tuple(terms), tuple(map(float, coefficients)), float(intercept), degree)

@@ -34,6 +34,33 @@ def campaign_month_spend(spend: DataFrame) -> DataFrame:
     )
 
 
+def revenue_per_campaign(
+    spend: DataFrame, parts: DataFrame, channels: Sequence[str] = LISTED_CHANNELS
+) -> DataFrame:
+    """Spend, credited revenue and revenue per dollar of each campaign; NULL is one campaign.
+
+    ``parts`` has a row per month with each channel's part of the revenue in
+    ``<channel>_part``. The part is shared out over the channel's rows of that
+    month by cost; a channel without net spend credits nothing.
+    """
+    keys = ["year", "month", "channel"]
+    costs = (
+        listed_rows(spend, channels)
+        .where(F.col("total_cost").isNotNull() & F.col("date").isNotNull())
+        .groupBy("campaign", year_of("date").alias("year"), month_of("date").alias("month"), "channel")
+        .agg(F.sum("total_cost").alias("cost"))
+    )
+    by_channel = F.inline(F.array(*(F.struct(F.lit(c).alias("channel"), F.col(f"{c}_part").alias("part")) for c in channels)))
+    totals = costs.groupBy(*keys).agg(F.sum("cost").alias("channel_cost"))
+    # One row per month and channel, however many campaigns there are.
+    rates = parts.select("year", "month", by_channel).join(totals, keys).select(
+        *keys, F.coalesce(safe_ratio("part", "channel_cost"), F.lit(0.0)).alias("rate")
+    )
+    return costs.join(F.broadcast(rates), keys).groupBy("campaign").agg(
+        F.sum("cost").alias("spend"), F.sum(F.col("rate") * F.col("cost")).alias("revenue")
+    ).select("campaign", "spend", "revenue", safe_ratio("revenue", "spend").alias("revenue_per_dollar"))
+
+
 def channel_efficiency_per_month(spend: DataFrame, channels: Sequence[str] = LISTED_CHANNELS) -> DataFrame:
     """Cost per click and clicks per thousand impressions per listed channel and month."""
     sums = listed_rows(spend, channels).where(F.col("date").isNotNull()).groupBy(

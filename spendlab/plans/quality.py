@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlab.operators import audit
+from spendlab.operators import audit, repair
 from spendlab.operators.ordering import materialize
 from spendlab.session import workspace
 from spendlab.sources.store import publish_table
@@ -52,3 +52,10 @@ def validate_monthly_revenue(spark: SparkSession, folder: str, root: str | None
     counts, quarantined, _ = audit.validate_monthly_revenue(SourceTables(spark, folder).monthly_revenue)
     publish_table(quarantined, _tables(spark, root), "monthly_revenue_quarantine")
     return counts
+
+
+def repaired_spend_per_month(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish campaign spend with channels and repeats repaired, and show what this does to each month's spend."""
+    repaired = repair.repaired_spend(SourceTables(spark, folder).campaign_spend)
+    stored = publish_table(repaired, _tables(spark, root), "campaign_spend_repaired")
+    return repair.repair_per_month(stored)

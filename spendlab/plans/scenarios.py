@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlab.config import BASELINE_MONTH, SCENARIO_MONTH
+from spendlab.config import BASELINE_MONTH, BUDGET_COLUMNS, BUDGET_UNIT, CHANNELS, SCENARIO_MONTH
 from spendlab.ml import registry as reg
 from spendlab.ml.regression import LinearModel
 from spendlab.operators import history as hist
+from spendlab.operators import reallocation
 from spendlab.operators import scenarios as ops
+from spendlab.operators.as_of import join_as_of
 from spendlab.plans import training
 from spendlab.session import fresh_workspace, workspace
 from spendlab.sources.store import append_rows, current_location, insert_values, point_table, publish_table
@@ -245,3 +247,27 @@ def save_scenario(
     rows = hist.scenario_rows(chosen, SCENARIO_MONTH)
     appended = append_rows(rows, base, "budget_allocations_and_roi")
     return appended.select(*history.columns)
+
+
+def reallocate_budget(spark: SparkSession, folder: str, version: tuple[str, str] = DEFAULT_MODEL) -> DataFrame:
+    """For every what-if budget, the split of the same total that brings the highest predicted revenue."""
+    model = registered_model(spark, folder, version)
+    return reallocation.reallocate(SourceTables(spark, folder).budget_scenarios, model)
+
+
+def score_as_submitted(spark: SparkSession, folder: str, model_name: str = "revenue_model") -> DataFrame:
+    """Every what-if budget scored by the model version that was current when it was submitted."""
+    src = SourceTables(spark, folder)
+    versions = reg.passing_versions(src.model_versions, model_name).select(
+        "version_name", "logged_at", "terms", "coefficients", "intercept"
+    )
+    # Term names are bounded by the products of the inputs, however many versions there are.
+    terms = sorted(r["term"] for r in versions.select(F.explode("terms").alias("term")).distinct().collect())
+    budgets = {c.spend_value: F.col(c.budget_column).cast("double") * BUDGET_UNIT for c in CHANNELS}
+    submitted = src.budget_scenarios.select("scenario_id", *BUDGET_COLUMNS, "submitted_at")
+    found = join_as_of(submitted, versions, "submitted_at", "logged_at", ties=["version_name"])
+    predicted = reg.prediction_by(F.col("change"), terms, budgets)
+    return found.select(
+        "scenario_id", "change.version_name", "change.logged_at",
+        F.when(ops.all_budgets_present(), predicted).alias("predicted_revenue"),
+    )

@@ -53,6 +53,7 @@ from spendlab.ml.split import (
     holdout_with_folds,
     weighted_split as weighted,
 )
+from spendlab.operators.metrics import revenue_per_campaign
 from spendlab.operators.ordering import materialize
 from spendlab.plans import monthly
 from spendlab.session import fresh_workspace, workspace
@@ -118,6 +119,12 @@ def channel_contribution_per_month(spark: SparkSession, folder: str) -> DataFram
     )
 
 
+def campaign_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue that each campaign brought in per dollar spent, by its share of each channel's monthly part."""
+    parts = materialize(channel_contribution_per_month(spark, folder))
+    return revenue_per_campaign(SourceTables(spark, folder).campaign_spend, parts)
+
+
 def forecast_next_month(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's revenue forecast from its spend, with a model of the earlier months only.
 
