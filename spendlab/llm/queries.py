@@ -56,13 +56,17 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     def number(name: str) -> Column:
         return F.regexp_extract(warc.header_field(F.col("header"), name), r"(-?\d+)>$", 1)
 
-    return warc.read_archive(spark, folder).select(
+    # Each payload is measured once, and only the two values are joined to the records that have it.
+    measured = warc.stored_payloads(spark, folder).select(
+        "digest", F.octet_length("payload").cast("bigint").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
+    )
+    described = warc.stored_headers(spark, folder).select(
+        "digest",
         number("WARC-Record-ID").try_cast("bigint").alias("page_id"),
-        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-        F.sha1("payload").alias("payload_digest"),
         warc.header_field(F.col("header"), "WARC-Type").alias("record_type"),
         number("WARC-Refers-To").try_cast("bigint").alias("refers_to"),
     )
+    return described.join(measured, "digest").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

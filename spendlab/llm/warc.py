@@ -48,6 +48,8 @@ def warc_records(
         payload.alias("payload"),
         F.octet_length(payload).cast("bigint").alias("bytes"),
         F.unhex(F.sha2(payload, 256)).alias("digest"),
+        # Taken here, so that headers need no payload bytes in the join below.
+        F.sha1(payload).alias("sha1"),
     )
     # Only repeated payloads have a row here, and none of them carries its bytes.
     shared = (
@@ -66,7 +68,7 @@ def warc_records(
         _line("WARC-Record-ID", _uri(F.col("id"))),
         _line("WARC-Date", F.lit(captured_at)),
         F.coalesce(_line("WARC-Target-URI", F.col("url")), F.lit("")),
-        _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1("payload"))),
+        _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         F.when(revisit, F.concat(_line("WARC-Refers-To", _uri(of)), _line("WARC-Profile", F.lit(REVISIT_PROFILE)))).otherwise(""),
         _line("Content-Type", F.lit("application/http;msgtype=response")),
         _line("Content-Length", length.cast("string")),
@@ -82,14 +84,23 @@ def write_archive(records: DataFrame, folder: str) -> None:
     records.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{folder}/payloads")
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """(header, payload) of every archived record, each payload checked against its digest."""
+def stored_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """(digest, payload) of every distinct payload, each checked against its digest."""
     stored = spark.read.parquet(f"{folder}/payloads")
     intact = F.unhex(F.sha2("payload", 256)) == F.col("digest")
-    checked = stored.withColumn(
+    return stored.withColumn(
         "payload", F.when(intact, F.col("payload")).otherwise(F.raise_error(F.lit("archived payload differs from its digest")))
     )
-    return spark.read.parquet(f"{folder}/headers").join(checked, "digest").select("header", "payload")
+
+
+def stored_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """(header, digest) of every record."""
+    return spark.read.parquet(f"{folder}/headers")
+
+
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """(header, payload) of every archived record."""
+    return stored_headers(spark, folder).join(stored_payloads(spark, folder), "digest").select("header", "payload")
 
 
 def header_field(header: Column, name: str) -> Column:
