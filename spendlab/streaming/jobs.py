@@ -144,6 +144,13 @@ def append_unseen(batch: DataFrame, output: str) -> None:
     fresh.hint("rebalance", LANDING_MONTH).write.mode("append").partitionBy(LANDING_MONTH).parquet(output)
 
 
+def clean_spend(spark: SparkSession, output: str) -> DataFrame:
+    """The distinct spend rows that ``run_dedup_spend`` has written; none if no row has landed yet."""
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], SPEND_SCHEMA)
+    return spark.read.schema(SPEND_SCHEMA).parquet(output).drop(LANDING_MONTH)
+
+
 def run_dedup_spend(spark: SparkSession, run: StreamRun, output: str):
     """Write each distinct spend row once to ``output``, partitioned by landing month."""
 

@@ -11,6 +11,7 @@ from spendlab.streaming.jobs import (
     SCENARIO_SCHEMA,
     SPEND_SCHEMA,
     StreamRun,
+    clean_spend,
     run_dedup_spend,
     run_score_scenarios,
     run_spend_per_month,
@@ -108,3 +109,14 @@ def test_dedup_stream_keeps_late_rows(spark, tmp_path):
     run_dedup_spend(spark, run, out)
     want = spend_batch(spark, rows_part(10) + rows_part(20) + rows_part(21)).distinct()
     assert canonical(spark.read.parquet(out).drop("loaded_month").collect()) == canonical(want.collect())
+
+
+def test_dedup_stream_without_rows(spark, tmp_path):
+    landing, out = str(tmp_path / "in"), str(tmp_path / "clean")
+    land(spend_batch(spark, []), landing)
+    run = StreamRun(landing, str(tmp_path / "ckpt"), files_per_batch=1)
+    run_dedup_spend(spark, run, out)
+    assert clean_spend(spark, out).schema == SPEND_SCHEMA and clean_spend(spark, out).count() == 0
+    land(spend_batch(spark, rows_part(3)), landing)
+    run_dedup_spend(spark, run, out)
+    assert canonical(clean_spend(spark, out).collect()) == canonical(spend_batch(spark, rows_part(3)).collect())
