@@ -108,7 +108,8 @@ def mix_sources(
     document is taken as often as its source's target holds the whole source,
     and once more if a seeded draw puts it into the remaining part, so a
     source's words miss its target by half a document at most. Reruns draw
-    alike. Repeated rows are drawn alike too. Documents without words count
+    alike. Rows with the same id and text are drawn alike too, so where such
+    rows repeat, the miss is up to half the words of all of them. Documents without words count
     nothing and follow their source's whole repetitions and draw.
     """
     plan = mixing_plan(docs, id_col, text_col, source_col, weights, share, max_epochs, seed)

@@ -74,12 +74,14 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     marked, n_words, spans, items = decontaminate.mark_passages(docs, read_table(spark, sf_dir, "benchmark"))
     n_hit = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
-    names = F.array_sort(F.transform(items, lambda x: x.cast("string")))
+    # An item without an id has no name to list, so it does not count as one.
+    named = F.filter(items, lambda x: x.isNotNull())
+    names = F.array_sort(F.transform(named, lambda x: x.cast("string")))
     return marked.select(
         "doc_id",
         F.col(n_words).alias("n_words"),
         n_hit.alias("n_hit"),
-        F.size(items).cast("bigint").alias("n_items"),
+        F.size(named).cast("bigint").alias("n_items"),
         F.sha2(F.array_join(names, ",").cast("binary"), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )

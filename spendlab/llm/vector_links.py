@@ -140,7 +140,9 @@ def link_vectors(
     links to other rows; ``component_id`` is the smallest id that links lead
     to, the row's own included; ``kept`` marks the row that has it. NULL, empty
     and zero vectors, and vectors that hold NULL or non-finite numbers, link
-    with nothing. Equal vectors are compared once, with their number.
+    with nothing. Equal vectors are compared once, with their number. Rows that
+    repeat an id are rows of their own. A row without an id takes the smallest
+    id of its component, or NULL if there is none.
     """
     vector = F.col("vector")
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))

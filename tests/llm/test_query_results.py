@@ -34,7 +34,7 @@ def items(texts):
 def folder(spark, tmp_path_factory, texts, items):
     path = str(tmp_path_factory.mktemp("tables"))
     spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{path}/documents.parquet")
-    spark.createDataFrame(list(items.items()), "item_id string, text string").write.parquet(f"{path}/benchmark.parquet")
+    spark.createDataFrame([*items.items(), (None, "w3")], "item_id string, text string").write.parquet(f"{path}/benchmark.parquet")
     return path
 
 
@@ -44,7 +44,8 @@ def test_benchmark_passages(spark, folder, texts, items):
 
     for row in queries.benchmark_passages(spark, folder).collect():
         own, hit, found = words(texts[row.doc_id]), set(), set()
-        for item, text in items.items():
+        # The item without an id is found, but not listed.
+        for item, text in [*items.items(), (None, "w3")]:
             wanted = words(text)
             size = min(10, len(wanted))
             windows = {tuple(wanted[i : i + size]) for i in range(len(wanted) - size + 1)} if wanted else set()
@@ -52,6 +53,7 @@ def test_benchmark_passages(spark, folder, texts, items):
                 if tuple(own[at : at + size]) in windows:
                     hit |= set(range(at, at + size))
                     found.add(item)
+        found -= {None}
         assert list(row)[1:] == [len(own), len(hit), len(found), sha256(",".join(sorted(found))), bool(hit)]
 
 
