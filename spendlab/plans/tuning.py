@@ -10,6 +10,7 @@ from spendlab.functions.columns import passes_gate
 from spendlab.ml import registry as reg
 from spendlab.ml import tuning
 from spendlab.ml.intervals import fit_interval_model
+from spendlab.ml.orthogonal import coefficient_report
 from spendlab.ml.regression import TooFewRowsError, fit_linear_model, fold_models, fold_prediction, r2_score
 from spendlab.ml.split import consecutive_folds
 from spendlab.operators import spend as spend_ops
@@ -104,3 +105,8 @@ def score_with_interval(spark: SparkSession, folder: str) -> DataFrame:
     return fitted.with_interval(scenarios, inputs).select(
         "scenario_id", "predicted_revenue", "low", "high", in_range.alias("in_range")
     )
+
+
+def coefficient_certainty(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the complete months determine each coefficient of the revenue model."""
+    return coefficient_report(materialize(monthly.features(spark, folder)))

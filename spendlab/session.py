@@ -1,8 +1,8 @@
 """Session construction and the shared working folder.
 
 Jobs that write tables or models need a folder every executor can reach. On a
-cluster that is the folder named by ``spark.checkpoint.dir``; this module reads
-it from the session and never invents a machine-local one.
+cluster that is the folder named by ``spark.checkpoint.dir``, read from the
+session. Only a session in local mode may do without it and gets a temporary one.
 """
 
 from __future__ import annotations
