@@ -89,13 +89,12 @@ def variable_grams(word: str, frequent: dict[str, int]) -> list[tuple[int, str]]
     return sorted(found)
 
 
-def most_affected(grams: list[tuple[int, str]]) -> int:
-    """The greatest number of these grams that one inserted, deleted or replaced letter can change: all over one place."""
-    return max((sum(at <= place < at + len(gram) for at, gram in grams) for place, _ in grams), default=0)
-
-
 def asking_grams(grams: list[tuple[int, str]], frequent: dict[str, int]) -> list[tuple[int, str]]:
-    """The grams with the shortest lists of which one change cannot affect all: two that do not overlap."""
+    """The grams with the shortest lists of which one change cannot affect all.
+
+    A change affects the grams over one letter, so at most one of two that do
+    not overlap. The lists of two such grams are therefore enough.
+    """
     first = best = None
     ends = sorted((at + len(gram), frequent.get(gram, 0), at, gram) for at, gram in grams)
     done = 0

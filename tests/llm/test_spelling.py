@@ -31,6 +31,11 @@ def expected_rows(counts):
     return rows
 
 
+def most_affected(grams):
+    """The greatest number of these grams that one inserted, deleted or replaced letter can change: all over one place."""
+    return max((sum(at <= place < at + len(gram) for at, gram in grams) for place, _ in grams), default=0)
+
+
 def list_sizes(grams, frequent):
     return sum(frequent.get(gram, 0) for _, gram in grams)
 
@@ -68,7 +73,7 @@ def test_one_change_spares_an_asking_gram():
         grams = spelling.variable_grams(word, frequent)
         asking = spelling.asking_grams(grams, frequent)
         assert set(asking) <= set(grams)
-        assert spelling.most_affected(asking) < len(asking)
+        assert most_affected(asking) < len(asking)
         apart = [(a, b) for a in grams for b in grams if a[0] + len(a[1]) <= b[0]]
         assert list_sizes(asking, frequent) == min(list_sizes(pair, frequent) for pair in apart)
 
