@@ -5,7 +5,9 @@
 
 ``refresh`` rebuilds the monthly tables, retrains and gates the model, and
 prints the training report as JSON; any error ends the run with a non-zero
-exit status. ``score`` writes every scenario's prediction as Parquet.
+exit status. With ``--changed-only`` it rebuilds only months whose source rows
+changed since the last such run, and retrains only if that changed the training
+rows. ``score`` writes every scenario's prediction as Parquet.
 """
 
 from __future__ import annotations
@@ -23,13 +25,22 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh", help="rebuild the monthly tables, then retrain and gate the model")
     refresh.add_argument("--data", required=True, help="folder holding the source tables")
     refresh.add_argument("--root", help="output folder (default: under spark.checkpoint.dir)")
+    refresh.add_argument("--changed-only", action="store_true", help="rebuild only what changed since the last such run")
     score = sub.add_parser("score", help="score every what-if budget with the registered model")
     score.add_argument("--data", required=True, help="folder holding the source tables")
     score.add_argument("--output", required=True, help="new folder for the scored scenarios")
     args = parser.parse_args(argv)
 
     spark = build_session()
-    if args.command == "refresh":
+    if args.command == "refresh" and args.changed_only:
+        from spendlab.plans.refresh import current_report, refresh_changed
+        from spendlab.session import workspace
+        from spendlab.sources.tables import SourceTables
+
+        root, tables = args.root or workspace(spark), SourceTables(spark, args.data)
+        refresh_changed(spark, tables.campaign_spend, tables.monthly_revenue, root)
+        print(json.dumps(current_report(spark, root)))
+    elif args.command == "refresh":
         from spendlab.plans.training import refresh_and_retrain
 
         report = refresh_and_retrain(spark, args.data, root=args.root).first().asDict()
