@@ -40,19 +40,31 @@ ASIDE_WORDS = set(
 OUTER_WORDS = {"header", "masthead", "banner", "topbar", "toolbar"}
 #: Words of class and id values that name the page's main text.
 MAIN_WORDS = set("article content main post entry story body text page wrapper container layout".split())
+#: Elements that can hold a box of template text inside an article.
+BOXES = {"div", "section", "ul", "ol", "dl", "table", "details"}
 
 
 class Line(NamedTuple):
     text: str
     place: int
+    #: Number of the innermost box inside the article whose name does not say what it holds; 0 if none.
+    box: int = 0
+
+
+def _names(values: dict[str, str]) -> set[str]:
+    return set(re.findall(r"[a-z]+", f"{values.get('class', '')} {values.get('id', '')}"))
+
+
+def _values(attributes: str) -> dict[str, str]:
+    return {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)} if attributes else {}
 
 
 def _place(name: str, attributes: str, around: int) -> int:
     """Where text inside an element stands, given where the element stands."""
     if around == ASIDE or name in ASIDE_ELEMENTS or name == "header" and around != ARTICLE:
         return ASIDE
-    values = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)} if attributes else {}
-    words = set(re.findall(r"[a-z]+", f"{values.get('class', '')} {values.get('id', '')}"))
+    values = _values(attributes)
+    words = _names(values)
     role = values.get("role", "")
     if "hidden" in values or role in ASIDE_ROLES:
         return ASIDE
@@ -69,22 +81,22 @@ def page_lines(page: str) -> list[Line]:
     """The page's blocks of text in order, references decoded and white space made single."""
     lines: list[Line] = []
     parts: list[str] = []
-    open_elements: list[tuple[str, int]] = []
-    place = OPEN
+    open_elements: list[tuple[str, int, int]] = []
+    place, box, boxes = OPEN, 0, 0
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append(Line(text, place))
+            lines.append(Line(text, place, box))
         parts.clear()
 
     def close(names: set[str], within: set[str]) -> None:
         """Close the innermost open element of ``names``, if none of ``within`` stands in between."""
-        nonlocal place
+        nonlocal place, box
         for i in range(len(open_elements) - 1, -1, -1):
             if open_elements[i][0] in names:
                 end_line() if open_elements[i][0] in BLOCKS or open_elements[i][1] != place else None
-                place = open_elements[i][1]
+                _, place, box = open_elements[i]
                 del open_elements[i:]
                 return
             if open_elements[i][0] in within:
@@ -116,7 +128,10 @@ def page_lines(page: str) -> list[Line]:
         if block or inner != place:
             if inner != place:
                 end_line()
-            open_elements.append((name, place))
+            open_elements.append((name, place, box))
+            if place == inner == ARTICLE and name in BOXES and (named := _names(_values(tag["attributes"]))):
+                boxes += 1
+                box = 0 if named & MAIN_WORDS else boxes
             place = inner
     parts.append(page[at:])
     end_line()

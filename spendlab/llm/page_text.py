@@ -39,16 +39,38 @@ def _sketch(texts: list[str]) -> list[int]:
     return heapq.nsmallest(SKETCH, {xxhash.xxh64_intdigest(x) >> 1 for x in triples})
 
 
+def line_hashes(lines: list[Line]) -> list[int]:
+    """A hash per line. Lines of a box are equal only if their whole boxes are."""
+    boxes: dict[int, xxhash.xxh64] = {}
+    for x in lines:
+        if x.box:
+            boxes.setdefault(x.box, xxhash.xxh64()).update(x.text + "\n")
+    return [xxhash.xxh64_intdigest(x.text, boxes[x.box].intdigest() if x.box else 0) >> 1 for x in lines]
+
+
+def undecided_lines(lines: list[Line]) -> tuple[list[int], list[str]]:
+    """Positions of the lines that only a comparison can place, and the text that tells articles apart.
+
+    Where the markup shows the article, these are the lines of its boxes whose
+    names say nothing; elsewhere all lines that are not set aside.
+    """
+    if any(x.place == ARTICLE for x in lines):
+        own = [i for i, x in enumerate(lines) if x.place == ARTICLE and x.box]
+        return own, [x.text for x in lines if x.place == ARTICLE] if own else []
+    own = [i for i, x in enumerate(lines) if x.place == OPEN]
+    return own, [lines[i].text for i in own]
+
+
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash per text line of each page, the lines whose place the markup leaves open, and a sketch of these."""
+    """A hash per text line of each page, the lines whose place the markup leaves open, and a sketch of its text."""
     for batch in batches:
         hashes, undecided, sketches = [], [], []
         for page in batch.column(3):
             lines = page_lines(page.as_py() or "")
-            hashes.append([xxhash.xxh64_intdigest(x.text) >> 1 for x in lines])
-            marked = any(x.place == ARTICLE for x in lines)
-            undecided.append([] if marked else [i for i, x in enumerate(lines) if x.place == OPEN])
-            sketches.append(_sketch([lines[i].text for i in undecided[-1]]))
+            own, texts = undecided_lines(lines)
+            hashes.append(line_hashes(lines))
+            undecided.append(own)
+            sketches.append(_sketch(texts))
         new = [
             pa.array(hashes, pa.list_(pa.int64())),
             pa.array(undecided, pa.list_(pa.int32())),
@@ -108,9 +130,14 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def main_lines(lines: list[Line], deleted: set[int]) -> list[str]:
-    """The article's lines; where no markup shows one, all that are neither aside nor deleted."""
-    wanted = ARTICLE if any(x.place == ARTICLE for x in lines) else OPEN
-    return [x.text for i, x in enumerate(lines) if x.place == wanted and i not in deleted]
+    """The article's lines without deleted ones; where no markup shows one, all that are neither aside nor deleted.
+
+    An article that would lose all its lines keeps them.
+    """
+    article = [i for i, x in enumerate(lines) if x.place == ARTICLE]
+    if article:
+        return [lines[i].text for i in article if i not in deleted] or [lines[i].text for i in article]
+    return [x.text for i, x in enumerate(lines) if x.place == OPEN and i not in deleted]
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

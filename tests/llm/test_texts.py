@@ -151,6 +151,33 @@ def test_template_lines_go_and_articles_stay(spark):
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_repeated_boxes_inside_articles_go(spark):
+    rng = random.Random(5)
+
+    def words(n):
+        return " ".join(rng.choices([f"w{i}" for i in range(500)], k=n))
+
+    passage, follow, quoted = words(30), "Follow us", words(12)
+    own = [[words(60), words(40), words(9)] for _ in range(4)]
+
+    def page(i):
+        text, more, boxed = own[i]
+        return (
+            f"<div class=q1>Home</div><article><h1>Summary</h1><p>{text}<div class=x7><p>{follow}</p><ul class=z><li>A<li>B</ul></div>"
+            f"<p>{passage}</p><div class='post-body'><p>{quoted}</p></div><div class=x9><p>{follow}</p><p>{boxed}</p></div>{more}</article>"
+        )
+
+    only = f"<article><div class=x7>{follow}</div></article>"
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(4)]
+    rows += [(10, "http://b.example/1", only), (11, "http://b.example/2", only + "<p>"), (12, "http://b.example/3", f"{only[:-10]}<p>{own[0][0]}</article>")]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    texts = {r.page_id: r.text.split("\n\n") for r in found.collect()}
+    for i, (text, more, boxed) in enumerate(own):
+        # The heading, the shared passage and the named part stay, and so does a box with a line of its own.
+        assert texts[i] == ["Summary", text, passage, quoted, follow, boxed, more]
+    assert texts[10] == texts[11] == [follow]
+
+
 def test_near_copies_keep_their_article(spark):
     rng = random.Random(12)
     stories = [[" ".join(rng.choices([f"w{i}" for i in range(300)], k=40)) for _ in range(4)] for _ in range(3)]
