@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,6 +18,8 @@ from spendlab.llm.suffix_automaton import SuffixAutomaton
 WINDOW = 10
 #: Items go into one automaton until they have this many words, which bounds what a worker holds.
 BLOCK_WORDS = 200_000
+#: With several blocks, a worker takes documents of about this many bytes through all of them at a time.
+GROUP_BYTES = 64 << 20
 #: A word is a run of digits, ASCII letters and non-ASCII characters; A-Z count as lower case.
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _NORMAL = bytes(b if WORD.match(bytes([b])) else 0x20 for b in range(256)).lower()
@@ -41,40 +45,67 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list
         yield block
 
 
-_WORKER: dict[str, SuffixAutomaton] = {}
+#: The automaton that a worker used last.
+_WORKER: dict[tuple[str, int], SuffixAutomaton] = {}
 
 
-def _merged(spans: list[dict]) -> list[dict]:
+def _merged(spans: list[tuple[int, int]]) -> list[dict]:
     out: list[dict] = []
-    for span in sorted(spans, key=lambda x: x["start"]):
-        if out and span["start"] <= out[-1]["end"]:
-            out[-1]["end"] = max(out[-1]["end"], span["end"])
+    for start, end in sorted(spans):
+        if out and start <= out[-1]["end"]:
+            out[-1]["end"] = max(out[-1]["end"], end)
         else:
-            out.append(dict(span))
+            out.append({"start": start, "end": end})
     return out
 
 
-def _scan(block, text_at: int, window: int):
-    """Add one block's results to the last three columns: word count, spans and items."""
+def _groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """Batches together until they have ``size`` bytes."""
+    group: list[pa.RecordBatch] = []
+    for batch in batches:
+        group.append(batch)
+        if sum(x.nbytes for x in group) >= size:
+            yield group
+            group = []
+    if group:
+        yield group
+
+
+def _scan(blocks: list, text_at: int, window: int):
+    """Fill the last three columns: word count, spans and items."""
     key = uuid.uuid4().hex
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _WORKER:
+    def automaton(number: int) -> SuffixAutomaton:
+        if (key, number) not in _WORKER:
             _WORKER.clear()
-            _WORKER[key] = SuffixAutomaton(block.value, window)
-        automaton = _WORKER[key]
-        for batch in batches:
-            *kept, _, spans, items = batch.columns
-            counts, all_spans, all_items = [], spans.to_pylist(), items.to_pylist()
-            for i, text in enumerate(batch.column(text_at).cast(pa.binary())):
-                words = normal_words(text.as_py() or b"")
-                counts.append(len(words))
-                own, found = automaton.occurrences(words)
-                if own:
-                    all_spans[i] = _merged(all_spans[i] + [{"start": s, "end": e} for s, e in own])
-                    all_items[i] = list({*all_items[i], *found})
-            new = [pa.array(counts, pa.int64()), pa.array(all_spans, spans.type), pa.array(all_items, items.type)]
-            yield pa.RecordBatch.from_arrays([*kept, *new], names=batch.schema.names)
+            _WORKER[key, number] = SuffixAutomaton(pickle.loads(zlib.decompress(blocks[number].value)), window)
+        return _WORKER[key, number]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, GROUP_BYTES if len(blocks) > 1 else 0):
+            counts = [[0] * batch.num_rows for batch in group]
+            spans: dict[tuple[int, int], list[tuple[int, int]]] = {}
+            items: dict[tuple[int, int], set] = {}
+            # The block at hand comes first, so that its automaton is not built again.
+            for number in sorted(range(len(blocks)), key=lambda n: (key, n) not in _WORKER):
+                current = automaton(number)
+                for b, batch in enumerate(group):
+                    for i, text in enumerate(batch.column(text_at).cast(pa.binary())):
+                        words = normal_words(text.as_py() or b"")
+                        counts[b][i] = len(words)
+                        own, found = current.occurrences(words)
+                        if own:
+                            spans.setdefault((b, i), []).extend(own)
+                            items.setdefault((b, i), set()).update(found)
+            for b, batch in enumerate(group):
+                *kept, n_words, hit, names = batch.columns
+                rows = range(batch.num_rows)
+                new = [
+                    pa.array(counts[b], n_words.type),
+                    pa.array([_merged(spans.get((b, i), [])) for i in rows], hit.type),
+                    pa.array([list(items.get((b, i), ())) for i in rows], names.type),
+                ]
+                yield pa.RecordBatch.from_arrays([*kept, *new], names=batch.schema.names)
 
     return run
 
@@ -91,9 +122,11 @@ def mark_passages(
 
     A passage is ``window`` consecutive words of an item, or a whole shorter
     item. Every occurrence of a passage is hit; spans (start, end) count words
-    from 0, end exclusive, and do not touch. Each block of items becomes one
-    suffix automaton per worker, and the documents stream through the blocks
-    in turn, so neither the benchmark nor a document has to meet a shuffle.
+    from 0, end exclusive, and do not touch. Each block of items becomes a
+    suffix automaton. A worker holds one automaton at a time, and takes its
+    documents through block after block, so neither the benchmark nor a
+    document has to meet a shuffle. The benchmark reaches the workers
+    compressed, read by the driver one block at a time.
     NULL texts have no words; items without words never occur; repeated items
     count once per id.
     """
@@ -107,10 +140,10 @@ def mark_passages(
         }
     )
     context = docs.sparkSession.sparkContext
-    for block in _blocks(benchmark, item_col, item_text_col):
-        run = _scan(context.broadcast(block), docs.columns.index(text_col), window)
-        marked = marked.mapInArrow(run, marked.schema)
-    return marked, *names
+    blocks = [
+        context.broadcast(zlib.compress(pickle.dumps(block), 1)) for block in _blocks(benchmark, item_col, item_text_col)
+    ]
+    return marked.mapInArrow(_scan(blocks, docs.columns.index(text_col), window), marked.schema), *names
 
 
 def _without(text: bytes, spans: list[dict]) -> bytes:

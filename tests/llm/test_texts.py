@@ -51,6 +51,25 @@ def test_passages_are_cut_out(spark, monkeypatch):
     assert decontaminate.remove_passages(docs.limit(0), items).count() == 0
 
 
+def test_blocks_share_one_pass_over_the_documents(spark, monkeypatch):
+    rng = random.Random(8)
+    items = [(i, " ".join(rng.choices("abcd", k=rng.randrange(1, 14)))) for i in range(40)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices("abcde", k=60)), 1, 2, "x") for i in range(50)], DOCS).repartition(3)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+
+    def marked():
+        frame, n_words, spans, names = decontaminate.mark_passages(docs, benchmark, window=5)
+        assert frame._jdf.queryExecution().toString().count("MapInArrow") == single
+        return sorted((r.doc_id, r[n_words], r[spans], sorted(r[names])) for r in frame.collect())
+
+    single = decontaminate.mark_passages(docs, benchmark.limit(1))[0]._jdf.queryExecution().toString().count("MapInArrow")
+    whole = marked()
+    assert any(spans for _, _, spans, _ in whole)
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 30)
+    monkeypatch.setattr(decontaminate, "GROUP_BYTES", 2_000)
+    assert marked() == whole
+
+
 def test_ordinal_fit_orders_grades():
     rng = np.random.default_rng(3)
     grades = rng.integers(0, 4, 600)
