@@ -247,9 +247,13 @@ EXCHANGE_OPTIONS = {
 }
 
 
+#: A record may span lines, so one task reads a whole file; files of so many records keep its share small.
+RECORDS_PER_FILE = 500_000
+
+
 def write_exchange_files(df: DataFrame, path: str) -> None:
     """Write a table as CSV files that ``read_exchange_files`` reads back exactly."""
-    df.write.options(**EXCHANGE_OPTIONS).csv(path)
+    df.write.options(**EXCHANGE_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
 def read_exchange_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

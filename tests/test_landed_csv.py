@@ -170,6 +170,14 @@ def test_exchange_files_keep_every_value(spark, tmp_path):
         lc.read_exchange_files(spark, str(tmp_path / "bad.csv"), frame.schema).select("t").collect()
 
 
+def test_exchange_files_stay_small(spark, tmp_path):
+    rows = spark.range(2 * lc.RECORDS_PER_FILE + 1).coalesce(1)
+    lc.write_exchange_files(rows, str(tmp_path / "x"))
+    back = lc.read_exchange_files(spark, str(tmp_path / "x"), rows.schema)
+    per_file = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sorted(per_file) == [1, lc.RECORDS_PER_FILE, lc.RECORDS_PER_FILE]
+
+
 def test_csv_files_read_with_schema_and_failfast(spark, tmp_path):
     good = tmp_path / "good"
     good.mkdir()
