@@ -13,7 +13,8 @@ losing or double counting rows:
   idempotent.
 * ``run_dedup_spend`` drops exact repeated rows. Each micro-batch is made
   distinct and compared with the clean rows of the same landing months, which
-  are partitions of the clean table: repeats share ``loaded_at``. There is no
+  are partitions of the clean table, and of these only with rows loaded between
+  the batch's first and last: repeats share ``loaded_at``. There is no
   watermark, so a row that arrives late is kept, and a replayed batch adds
   nothing that is already there.
 * ``run_score_scenarios`` scores what-if budgets as they are submitted. It is
@@ -127,18 +128,28 @@ def run_spend_per_month(
     return _start(monthly.writeStream.outputMode("update").foreachBatch(apply), run)
 
 
+def possible_repeats(clean: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The rows of ``clean`` that rows of ``fresh`` may repeat: same landing months, and loaded in the same span."""
+    at = F.unix_micros("loaded_at")
+    # One row per calendar month of the batch, so that only those partitions are read.
+    spans = fresh.groupBy(LANDING_MONTH).agg(F.min(at).alias("first"), F.max(at).alias("last")).collect()
+    dated = [s for s in spans if s[LANDING_MONTH] is not None]
+    wanted = F.col(LANDING_MONTH).isNull() if len(dated) < len(spans) else F.lit(False)
+    if dated:
+        first, last = min(s["first"] for s in dated), max(s["last"] for s in dated)
+        in_span = F.col("loaded_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        wanted = wanted | (F.col(LANDING_MONTH).isin([s[LANDING_MONTH] for s in dated]) & in_span)
+    return clean.where(wanted)
+
+
 def append_unseen(batch: DataFrame, output: str) -> None:
     """Append the distinct rows of ``batch`` that the clean table at ``output`` does not have."""
     spark, columns = batch.sparkSession, batch.columns
     fresh = materialize(batch.distinct().withColumn(LANDING_MONTH, F.year("loaded_at") * 100 + F.month("loaded_at")))
-    # One value per calendar month of the batch, so that only those partitions are read.
-    months = [r[0] for r in fresh.select(LANDING_MONTH).distinct().collect()]
-    if not months:
+    if fresh.isEmpty():
         return
     if path_exists(spark, output):
-        clean = spark.read.schema(fresh.schema).parquet(output)
-        known = F.col(LANDING_MONTH).isin([d for d in months if d is not None])
-        clean = clean.where(known | F.col(LANDING_MONTH).isNull() if None in months else known)
+        clean = possible_repeats(spark.read.schema(fresh.schema).parquet(output), fresh)
         same = reduce(and_, (fresh[c].eqNullSafe(clean[c]) for c in columns))
         fresh = fresh.join(clean, same, "left_anti")
     fresh.hint("rebalance", LANDING_MONTH).write.mode("append").partitionBy(LANDING_MONTH).parquet(output)

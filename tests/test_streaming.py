@@ -8,10 +8,12 @@ from spendlab.ml import registry as reg
 from spendlab.operators import scenarios, spend
 from spendlab.sources.store import current_location
 from spendlab.streaming.jobs import (
+    LANDING_MONTH,
     SCENARIO_SCHEMA,
     SPEND_SCHEMA,
     StreamRun,
     clean_spend,
+    possible_repeats,
     run_dedup_spend,
     run_score_scenarios,
     run_spend_per_month,
@@ -120,3 +122,18 @@ def test_dedup_stream_without_rows(spark, tmp_path):
     land(spend_batch(spark, rows_part(3)), landing)
     run_dedup_spend(spark, run, out)
     assert canonical(clean_spend(spark, out).collect()) == canonical(spend_batch(spark, rows_part(3)).collect())
+
+
+def test_batch_is_compared_only_with_rows_loaded_in_its_span(spark):
+    """Made-up rows: of the same month, only those loaded in the batch's span can be repeated."""
+
+    def dated(rows):
+        return spend_batch(spark, rows).withColumn(LANDING_MONTH, F.date_format("loaded_at", "yyyyMM").cast("int"))
+
+    undated = [("u", "video", None, 1, 3, 5, None)]
+    clean = dated(rows_part(3) + rows_part(10) + rows_part(12) + rows_part(20) + undated)
+    found = possible_repeats(clean, dated(rows_part(10) + rows_part(12)))
+    assert canonical(found.collect()) == canonical(dated(rows_part(10) + rows_part(12)).collect())
+    found = possible_repeats(clean, dated(rows_part(20) + undated))
+    assert canonical(found.collect()) == canonical(dated(rows_part(20) + undated).collect())
+    assert canonical(possible_repeats(clean, dated(undated)).collect()) == canonical(dated(undated).collect())
